@@ -1,0 +1,42 @@
+"""Deleted-estimation model from fold counts.
+
+The class table is derived from ``counts`` in one small aggregation; the
+corpus total is read off the class table (``N`` is the sum of ``r * n_r`` over
+both folds), so scoring scans the counts only for the joins.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tristat.operators.counting import class_stats
+from tristat.operators.estimation import deleted_estimate, wide_stats
+from tristat.operators.joins import BROADCAST_MAX_ROWS
+
+
+def total_from_stats(stats: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Corpus total ``n`` from class statistics: ``sum(r * n_r)`` over both folds."""
+    agg = F.coalesce(F.sum(F.col("r") * F.col("n_r")), F.lit(0)).cast("bigint").alias("n")
+    return stats.groupBy(*keys).agg(agg) if keys else stats.agg(agg)
+
+
+def score_counts(
+    counts: DataFrame,
+    stats: DataFrame | None = None,
+    total: DataFrame | None = None,
+    broadcast_stats: bool | None = None,
+) -> DataFrame:
+    """``counts`` plus ``nr0, nr1, tr01, tr10, n, probability`` per trigram.
+
+    ``broadcast_stats`` says whether the class table may be shipped to every
+    task; when it is ``None`` the table is counted first (pass a materialized
+    ``counts`` so counting it is cheap).
+    """
+    stats = class_stats(counts) if stats is None else stats
+    if broadcast_stats is None:
+        broadcast_stats = stats.count() <= BROADCAST_MAX_ROWS
+    hint = F.broadcast if broadcast_stats else None
+    wide = wide_stats(counts, stats, hint=hint)
+    total = total_from_stats(stats) if total is None else total
+    return deleted_estimate(wide, total)
