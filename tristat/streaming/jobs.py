@@ -103,7 +103,7 @@ def stream_trigram_model(spark: SparkSession, base_dir: str, out: str | None = N
     """Republish the whole sorted model after every batch of landing records.
 
     Each batch adds its count delta, rebuilds the model from all deltas into a
-    new version folder and then switches the one-line ``_published`` pointer,
+    new version folder and then switches the one-line ``PUBLISHED`` pointer,
     so readers always see a complete model.
     """
     out = out or new_work_dir(spark, "stream-model")
@@ -116,10 +116,10 @@ def stream_trigram_model(spark: SparkSession, base_dir: str, out: str | None = N
         stage = model_jobs.counts_stage_from_counts(counts, version)
         model = model_jobs.positioned_model(model_jobs.score_stage(stage), version)
         model.write.mode("errorifexists").parquet(f"{version}/model.parquet")
-        publish(spark, f"{out}/_published", f"{version}/model.parquet")
+        publish(spark, f"{out}/PUBLISHED", f"{version}/model.parquet")
 
     run_batches(accepted_stream(stream_table(spark, base_dir, "gram_lines")), out, handle)
-    current = published(spark, f"{out}/_published")
+    current = published(spark, f"{out}/PUBLISHED")
     if current is None:
         return spark.createDataFrame([], "position bigint, ngram string, context string, w3 string, probability double")
     return spark.read.parquet(current)
