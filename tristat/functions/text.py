@@ -111,9 +111,18 @@ def comma_pieces(line: Column | str) -> Column:
     )
 
 
+# Separator runs between tokens.
+SEPARATOR_PATTERN = r"[ \t\n\r\f]+"
+
+
 def whitespace_tokens(line: Column | str) -> Column:
-    """Maximal runs of characters other than space, tab, LF, CR and form feed."""
-    return F.regexp_extract_all(_col(line), F.lit(TOKEN_PATTERN), 0)
+    """Maximal runs of characters other than space, tab, LF, CR and form feed.
+
+    Splitting on separator runs and dropping the empty pieces at either end
+    gives the same tokens as extracting every match of ``TOKEN_PATTERN``, at
+    a fraction of the cost.
+    """
+    return F.filter(F.split(_col(line), SEPARATOR_PATTERN), lambda t: t != "")
 
 
 def tail_tokens(line: Column | str) -> Column:

@@ -11,17 +11,17 @@ from tristat.functions.text import whitespace_tokens
 def trigrams_from_documents(documents: DataFrame) -> DataFrame:
     """Every window of three consecutive whitespace tokens: ``doc_id, pos, ngram``.
 
-    Tokens run across line breaks and are numbered from 1.  The windows are
-    generated per document by a higher-order function, so the work stays in
-    the JVM and splits by document.
+    Tokens run across line breaks and are numbered from 1.  Each token is
+    exploded with its place and joined to the next two tokens of its own
+    document's array, so the work splits by document and stays in generated
+    code (no shuffle, no window).
     """
     toks = documents.select("doc_id", whitespace_tokens("text").alias("w")).where(F.size("w") >= 3)
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size("w") - 2),
-        lambda i: F.array_join(F.slice("w", i, 3), " "),
-    )
-    return toks.select("doc_id", F.posexplode(windows).alias("pos", "ngram")).select(
-        "doc_id", (F.col("pos") + 1).cast("int").alias("pos"), "ngram"
+    starts = toks.select("doc_id", "w", F.posexplode("w").alias("i", "t")).where(F.col("i") < F.size("w") - 2)
+    return starts.select(
+        "doc_id",
+        (F.col("i") + 1).cast("int").alias("pos"),
+        F.concat_ws(" ", "t", F.get("w", F.col("i") + 1), F.get("w", F.col("i") + 2)).alias("ngram"),
     )
 
 

@@ -67,6 +67,27 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Natural keys of the large tables.  When a scan yields fewer splits than the
+# cluster has cores (one big row group, a handful of files), the rows are hash
+# partitioned on this key so per-row work runs on every core.  For landed
+# records the key is the record id, so the same exchange also serves the
+# de-duplication that follows.  Large inputs with many splits are left as read.
+SPREAD_KEYS: dict[str, list[str]] = {
+    "gram_lines": ["shard", "record_id"],
+    "documents": ["doc_id"],
+    "term_lines": ["line_no"],
+}
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(df, SPREAD_KEYS[name]) if name in SPREAD_KEYS else df
