@@ -29,12 +29,26 @@ from tristat.sources.tables import SCHEMAS
 from tristat.workspace import new_work_dir
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``base_dir`` with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Stream table ``name`` of ``base_dir`` with its declared schema.
+
+    The table is either a folder of Parquet files (new files are picked up as
+    they land) or a single ``<name>.parquet`` file.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(base_dir)
+    folder = f"{base_dir.rstrip('/')}/{name}.parquet"
+    if _is_dir(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
 def run_batches(stream: DataFrame, out: str, handle: Callable[[DataFrame, int], None]) -> None:
