@@ -13,9 +13,11 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_checked(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``small`` with a broadcast hint when it holds at most ``max_rows`` rows.
 
-    Call this on a materialized or cheap-to-count frame.  Above the limit the
-    frame is returned unhinted and the planner falls back to a shuffle join
-    (with adaptive skew handling).
+    The frame is persisted before it is counted, so the join reuses the rows
+    that were counted instead of computing them again (lost blocks are
+    recomputed from lineage).  Above the limit the frame is returned unhinted
+    and the planner falls back to a shuffle join (with adaptive skew handling).
     """
+    small = small.persist()
     n = small.count()
     return F.broadcast(small) if n <= max_rows else small

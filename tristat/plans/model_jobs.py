@@ -30,7 +30,6 @@ from tristat.operators.estimation import (
     wide_stats,
 )
 from tristat.operators.joins import BROADCAST_MAX_ROWS
-from tristat.operators.model import total_from_stats
 from tristat.operators.ordering import lookup_order, number_rows, sort_keys
 from tristat.operators.records import accepted_records
 from tristat.sources.tsv import read_stage, read_total, write_sorted_model, write_total, write_tsv
@@ -56,8 +55,10 @@ def counts_stage_from_counts(counts: DataFrame, work: str) -> CountsStage:
     """Write ``counts`` and its class table under ``work``; read ``N`` off the class table."""
     counts = materialize(counts, f"{work}/counts.parquet")
     stats = materialize(class_stats(counts), f"{work}/stats.parquet")
-    n = total_from_stats(stats).first()["n"]
-    return CountsStage(counts, stats, int(n), stats.count() <= BROADCAST_MAX_ROWS)
+    summary = stats.agg(
+        F.coalesce(F.sum(F.col("r") * F.col("n_r")), F.lit(0)).alias("n"), F.count("*").alias("classes")
+    ).first()
+    return CountsStage(counts, stats, int(summary["n"]), summary["classes"] <= BROADCAST_MAX_ROWS)
 
 
 def score_stage(stage: CountsStage, check_complete: bool = True) -> DataFrame:
