@@ -32,11 +32,13 @@ def filter_trigrams(ngrams: DataFrame) -> DataFrame:
 def dedupe_records(lines: DataFrame) -> DataFrame:
     """One row per ``(shard, record_id)``.
 
-    Copies are exact, so keeping any one of them is exact.  The aggregation
-    hash-partitions on the record key, which spreads evenly whatever the keys'
-    trigram frequencies are.
+    Repeated deliveries are exact copies, so a ``distinct`` over the carried
+    columns keeps exactly one row per record.  It runs as a hash aggregate
+    keyed on those columns (``dropDuplicates`` on the key alone would need a
+    sort-based ``first``), and any hash partitioning on the record key already
+    satisfies it, so it spreads evenly whatever the trigram frequencies are.
     """
-    return lines.dropDuplicates(RECORD_KEY)
+    return lines.distinct()
 
 
 def assign_folds(records: DataFrame, seed=42, id_cols=("shard", "record_id")) -> DataFrame:

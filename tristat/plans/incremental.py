@@ -33,7 +33,7 @@ def committed_days(spark: SparkSession, table_dir: str, days: list) -> list:
 def merge_batch(records: DataFrame, table_dir: str, day, done: list) -> None:
     """Count one day's records that no committed earlier batch has counted."""
     spark = records.sparkSession
-    batch = records.dropDuplicates(RECORD_KEY)
+    batch = records
     if done:
         seen = spark.read.parquet(*[f"{table_dir}/records/day={d}" for d in done]).select(*RECORD_KEY)
         batch = batch.join(seen, RECORD_KEY, "left_anti")

@@ -311,8 +311,8 @@ def held_out_log_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def record_field_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tail-token counts of distinct landed records."""
-    lines = records.dedupe_records(_gram_lines(spark, base_dir).where(F.col("line").isNotNull()))
-    return terms.record_field_tokens(lines.select("shard", "record_id", "line"))
+    lines = _gram_lines(spark, base_dir).where(F.col("line").isNotNull()).select("shard", "record_id", "line")
+    return terms.record_field_tokens(records.dedupe_records(lines))
 
 
 def _gram_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
