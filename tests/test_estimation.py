@@ -116,3 +116,17 @@ def test_swapping_folds_changes_no_score(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k] == pytest.approx(b[k], rel=1e-15)
+
+
+def test_hot_contexts_rank_like_cold_ones(spark):
+    import tempfile
+
+    rows = [(f"c{i % 3} x", f"w{i % 17}", float((i * 37) % 11) / 10.0) for i in range(300)]
+    df = spark.createDataFrame(rows, "context string, w3 string, probability double")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for ties in (True, False):
+        cold = {tuple(r) for r in ordering.rank_in_context(df, work + f"/a{ties}", ties).collect()}
+        hot = {tuple(r) for r in ordering.rank_in_context(df, work + f"/b{ties}", ties, hot_rows=0).collect()}
+        assert cold == hot
+    ranked = ordering.rank_in_context(df, work + "/c", True, hot_rows=50).collect()
+    assert {r.n_in_context for r in ranked} == {100}

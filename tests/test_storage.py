@@ -99,3 +99,17 @@ def test_sequence_file_records(spark):
     spark.sparkContext.parallelize(pairs, 2).saveAsSequenceFile(path)
     got = sorted(tuple(r) for r in tsv.read_records(spark, path).collect())
     assert got == sorted(pairs)
+
+
+def test_shards_read_in_name_order_are_sorted(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    rows = [(f"a{i:04d}", i) for i in range(400)] + [(f"b{i:03d}", i) for i in range(50)]
+    freqs = terms.with_initial(spark.createDataFrame(rows, "term string, n bigint"))
+    out = os.path.join(_tmp(), "many")
+    tsv.write_by_initial(freqs, out)
+    got = []
+    for part in sorted(glob.glob(os.path.join(out, "initial=a", "part-*"))):
+        with open(part) as f:
+            got += [line.split("\t")[0] for line in f.read().splitlines()]
+    assert got == [f"a{i:04d}" for i in range(400)]
+    spark.conf.set("spark.sql.shuffle.partitions", "8")

@@ -70,18 +70,62 @@ def number_rows(df: DataFrame, order: list, path: str, name: str = "position") -
     return tagged.join(F.broadcast(offsets), "_part").select(pos, *cols)
 
 
-def rank_in_context(model: DataFrame, dense_ties: bool = True) -> DataFrame:
+def rank_by_position(positioned: DataFrame, ties_share_rank: bool = True) -> DataFrame:
+    """Add ``rank`` within each context and ``n_in_context`` from global positions.
+
+    ``positioned`` carries ``position`` in lookup order, so the rows of one
+    context are consecutive: a row's rank is its position minus the context's
+    first position, plus one.  With ``ties_share_rank`` identical rows (same
+    context, probability and next word) take the rank of the first of them.
+    Both lookups are aggregations joined back on their keys, which adaptive
+    execution splits when one context is very large; no task ever holds a
+    whole context.
+    """
+    ctx = positioned.groupBy("context").agg(
+        F.min("position").alias("_ctx_first"), F.count("*").cast("bigint").alias("n_in_context")
+    )
+    out = positioned.join(ctx, "context")
+    first = F.col("position")
+    if ties_share_rank:
+        ties = positioned.groupBy("context", "probability", "w3").agg(F.min("position").alias("_tie_first"))
+        out = out.join(ties, ["context", "probability", "w3"])
+        first = F.col("_tie_first")
+    return out.withColumn("rank", (first - F.col("_ctx_first") + 1).cast("bigint"))
+
+
+# Contexts with more rows than this are ranked through global positions
+# rather than a per-context window, so no task ever holds a larger group.
+HOT_CONTEXT_ROWS = 1_000_000
+
+
+def rank_in_context(
+    model: DataFrame, work: str, ties_share_rank: bool = True, hot_rows: int = HOT_CONTEXT_ROWS
+) -> DataFrame:
     """Add ``rank`` within each context (probability desc, w3 asc) and ``n_in_context``.
 
-    Identical rows share a rank (SQL ``rank``).  Rows of one context number
-    its distinct continuations, which the vocabulary bounds; record-level skew
-    is removed by the aggregations upstream.
+    With ``ties_share_rank`` identical rows share a rank (SQL ``rank``), else
+    rows are numbered (``row_number``).  Contexts of at most ``hot_rows`` rows
+    are ranked by a window partitioned by context, so each window group is
+    bounded.  Larger contexts -- at most ``rows / hot_rows`` of them, so their
+    list is small by construction and is broadcast -- are ranked from global
+    positions of a range-partitioned sort, which spreads one context over many
+    tasks (see ``rank_by_position``).
     """
+    sizes = model.groupBy("context").agg(F.count("*").alias("_rows"))
+    hot = sizes.where(F.col("_rows") > hot_rows).select("context").persist()
+    n_hot = hot.count()
     w = Window.partitionBy("context").orderBy(F.col("probability").desc(), F.col("w3").asc())
-    fn = F.rank() if dense_ties else F.row_number()
-    return model.withColumn("rank", fn.over(w).cast("bigint")).withColumn(
+    fn = F.rank() if ties_share_rank else F.row_number()
+    cold = model if n_hot == 0 else model.join(F.broadcast(hot), "context", "left_anti")
+    cold = cold.withColumn("rank", fn.over(w).cast("bigint")).withColumn(
         "n_in_context", F.count("*").over(Window.partitionBy("context")).cast("bigint")
     )
+    if n_hot == 0:
+        return cold
+    hot_part = model.join(F.broadcast(hot), "context", "left_semi")
+    positioned = number_rows(hot_part, lookup_order(), f"{work}/hot-contexts.parquet")
+    ranked = rank_by_position(positioned, ties_share_rank)
+    return cold.unionByName(ranked.select(*cold.columns))
 
 
 def best_per_pair(model: DataFrame) -> DataFrame:

@@ -221,8 +221,8 @@ def sort_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_row_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every model row with its rank inside its context and the context's size."""
-    model, _ = _model(spark, base_dir, "row-rank")
-    ranked = ordering.rank_in_context(ordering.sort_keys(model))
+    model, work = _model(spark, base_dir, "row-rank")
+    ranked = ordering.rank_in_context(ordering.sort_keys(model), work)
     return ranked.select("ngram", "context", "w3", "probability", "rank", "n_in_context")
 
 
@@ -386,7 +386,8 @@ def document_trigram_model(spark: SparkSession, base_dir: str) -> DataFrame:
     folded = records.assign_folds(grams, 42, id_cols=("doc_id", "pos"))
     stage = model_jobs.counts_stage(folded, work)
     model = ordering.split_context(model_jobs.score_stage(stage).select("ngram", "probability"))
-    return ordering.rank_in_context(model, dense_ties=False).select("ngram", "context", "w3", "probability", "rank")
+    ranked = ordering.rank_in_context(model, work, ties_share_rank=False)
+    return ranked.select("ngram", "context", "w3", "probability", "rank")
 
 
 def document_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -119,13 +119,14 @@ def write_sorted_model(sorted_model: DataFrame, path: str, single_file: bool = F
 def write_by_initial(freqs: DataFrame, path: str) -> None:
     """Shard token counts into one folder per first character, sorted by term inside.
 
-    Rows are hash partitioned by initial, so each folder is written by one
-    task, and sorted by term within it.
+    Rows are range partitioned on ``(initial, term)`` and each task writes its
+    slice into the folders of the initials it holds, so the files of one
+    folder, read in name order, give that shard's terms in order, and a very
+    common initial is written by many tasks.
     """
     (
-        freqs.select("initial", tsv_line("term", "n").alias("value"), "term")
-        .repartition("initial")
-        .sortWithinPartitions("initial", "term")
+        freqs.select("initial", "term", tsv_line("term", "n").alias("value"))
+        .orderBy("initial", "term")
         .select("initial", "value")
         .write.mode("errorifexists")
         .partitionBy("initial")

@@ -193,7 +193,7 @@ def stream_next_word_answers(spark: SparkSession, base_dir: str, out: str | None
     gram_lines = spark.read.schema(SCHEMAS["gram_lines"]).parquet(f"{base_dir.rstrip('/')}/gram_lines.parquet")
     stage = model_jobs.counts_stage(records.accepted_records(gram_lines, 42), f"{out}/model")
     pairs = ordering.best_per_pair(ordering.sort_keys(model_jobs.score_stage(stage)))
-    ranked = ordering.top_k_per_context(pairs, 1 << 30)
+    ranked = ordering.rank_in_context(pairs, f"{out}/model", ties_share_rank=False)
     ranked.write.parquet(f"{out}/model/ranked.parquet")
     ranked = spark.read.parquet(f"{out}/model/ranked.parquet")
 
