@@ -60,6 +60,7 @@ CASES = [
     ("split_context", q.split_context, sql.SPLIT_CONTEXT),
     ("sort_model", q.sort_model, sql.SORT_MODEL),
     ("next_word_lookup", q.next_word_lookup, sql.NEXT_WORD_LOOKUP),
+    ("next_word_entropy", q.next_word_entropy, sql.NEXT_WORD_ENTROPY),
     ("context_top_k", q.context_top_k, sql.CONTEXT_TOP_K),
     ("normalized_next_word", q.normalized_next_word, sql.NORMALIZED_NEXT_WORD),
     ("lookup_request_stats", q.lookup_request_stats, sql.LOOKUP_REQUEST_STATS),

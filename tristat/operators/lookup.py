@@ -76,3 +76,19 @@ def lookup_request_stats(requests: DataFrame, model_contexts: DataFrame) -> Data
             )
         )["c"].alias("top_context"),
     )
+
+
+def next_word_entropy(conditional: DataFrame) -> DataFrame:
+    """Per context: continuations and the entropy (bits) of its next-word distribution.
+
+    ``conditional`` is the output of ``normalized_next_word``; contexts whose
+    scores sum to 0 have no distribution and get a null entropy.  A low
+    entropy marks a context whose next word is nearly certain, a high one a
+    context where a lookup must return many candidates.
+    """
+    term = F.when(F.col("p") > 0, -F.col("p") * F.log2("p")).otherwise(F.lit(0.0))
+    return conditional.groupBy("context").agg(
+        F.count("*").alias("continuations"),
+        F.when(F.count("p") > 0, F.sum(term)).alias("entropy_bits"),
+        F.max("p").alias("top_p"),
+    )

@@ -247,6 +247,14 @@ s AS (SELECT context, sum(probability) AS total FROM pairs GROUP BY context)
 SELECT context, w3, probability, CASE WHEN total > 0 THEN probability / total END AS p
 FROM pairs JOIN s USING (context)"""
 
+NEXT_WORD_ENTROPY = "WITH " + MODEL + """,
+s AS (SELECT context, sum(probability) AS total FROM pairs GROUP BY context),
+c AS (SELECT context, CASE WHEN total > 0 THEN probability / total END AS p FROM pairs JOIN s USING (context))
+SELECT context, count(*)::BIGINT AS continuations,
+       CASE WHEN count(p) > 0 THEN sum(CASE WHEN p > 0 THEN -p * log2(p) ELSE 0.0 END) END AS entropy_bits,
+       max(p) AS top_p
+FROM c GROUP BY context"""
+
 NEXT_WORD_LOOKUP = "WITH " + MODEL + """,
 r AS (SELECT *, row_number() OVER (PARTITION BY context ORDER BY probability DESC, w3) AS rank FROM pairs)
 SELECT request_id, rank::INTEGER AS rank, w3, probability

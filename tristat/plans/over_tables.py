@@ -238,6 +238,12 @@ def normalized_next_word(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookup.normalized_next_word(ordering.sort_keys(model))
 
 
+def next_word_entropy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per context: continuations, next-word entropy in bits and the top conditional probability."""
+    model, _ = _model(spark, base_dir, "entropy")
+    return lookup.next_word_entropy(lookup.normalized_next_word(ordering.sort_keys(model)))
+
+
 def next_word_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answers to every lookup request: its k best next words."""
     model, _ = _model(spark, base_dir, "lookup")
