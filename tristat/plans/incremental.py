@@ -1,57 +1,45 @@
 """Fold counts kept current by merging one landing day at a time.
 
-The stored table is a folder of committed batches, one sub-folder per UTC
-landing day, each holding the day's newly counted records and its count
-delta per trigram.  Current counts are the per-trigram sum of the deltas
-(merge on read), so a batch writes only its own rows instead of rewriting the
-whole table.  A batch is committed when its delta folder carries Spark's
-success marker; a restarted run skips committed days and redoes the rest, so
-nothing is counted twice.
+The stored table is a folder of committed batches, one per UTC landing day:
+each holds the day's newly counted records and its count delta per trigram.
+Current counts are the per-trigram sum of the committed deltas (merge on
+read), so a batch writes only its own rows instead of rewriting the whole
+table.  Batches commit through append-only markers (see
+``tristat.sources.commits``): a restarted run skips committed days and
+redoes the rest, so nothing is counted twice and nothing is deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tristat.functions.text import utc_day
 from tristat.operators.counting import fold_counts
 from tristat.operators.records import RECORD_KEY, accepted_records
+from tristat.sources.commits import commit_batch, committed
 
+COUNTS_SCHEMA = "ngram string, r0 bigint, r1 bigint, day date"
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
-
-def committed_days(spark: SparkSession, table_dir: str, days: list) -> list:
-    """The batch days whose delta folder was fully written."""
-    return [d for d in days if _exists(spark, f"{table_dir}/delta/day={d}/_SUCCESS")]
-
-
-def merge_batch(records: DataFrame, table_dir: str, day, done: list) -> None:
+def merge_batch(records: DataFrame, table_dir: str, day: str, seen_paths: list[str]) -> None:
     """Count one day's records that no committed earlier batch has counted."""
     spark = records.sparkSession
     batch = records
-    if done:
-        seen = spark.read.parquet(*[f"{table_dir}/records/day={d}" for d in done]).select(*RECORD_KEY)
+    if seen_paths:
+        seen = spark.read.parquet(*seen_paths).select(*RECORD_KEY)
         batch = batch.join(seen, RECORD_KEY, "left_anti")
-    batch.select(*RECORD_KEY, "ngram", "fold").write.mode("overwrite").parquet(f"{table_dir}/records/day={day}")
-    fresh = spark.read.parquet(f"{table_dir}/records/day={day}")
-    fold_counts(fresh).write.mode("overwrite").parquet(f"{table_dir}/delta/day={day}")
+    kept = commit_batch(batch.select(*RECORD_KEY, "ngram", "fold"), f"{table_dir}/records", f"day={day}")
+    delta = fold_counts(spark.read.parquet(kept)).withColumn("day", F.lit(day).cast("date"))
+    commit_batch(delta, f"{table_dir}/delta", f"day={day}")
 
 
-def current_counts(spark: SparkSession, table_dir: str, days: list) -> DataFrame:
+def current_counts(spark, table_dir: str) -> DataFrame:
     """Counts over all committed batches, with the latest day that changed each trigram."""
-    parts = [
-        spark.read.parquet(f"{table_dir}/delta/day={d}").withColumn("day", F.lit(d).cast("date")) for d in days
-    ]
-    if not parts:
+    paths = list(committed(spark, f"{table_dir}/delta").values())
+    if not paths:
         return spark.createDataFrame([], "ngram string, r0 bigint, r1 bigint, last_day date")
-    deltas = parts[0]
-    for p in parts[1:]:
-        deltas = deltas.unionByName(p)
+    deltas = spark.read.schema(COUNTS_SCHEMA).parquet(*paths)
     return deltas.groupBy("ngram").agg(
         F.sum("r0").cast("bigint").alias("r0"), F.sum("r1").cast("bigint").alias("r1"), F.max("day").alias("last_day")
     )
@@ -69,8 +57,9 @@ def run_daily_batches(gram_lines: DataFrame, table_dir: str, seed: int = 42) ->
     spark = gram_lines.sparkSession
     days = sorted(str(r[0]) for r in gram_lines.select(utc_day("landed_at")).distinct().collect())
     for day in days:
-        if _exists(spark, f"{table_dir}/delta/day={day}/_SUCCESS"):
+        if f"day={day}" in committed(spark, f"{table_dir}/delta"):
             continue
-        done = committed_days(spark, table_dir, [d for d in days if d < day])
-        merge_batch(accepted_records(day_rows(gram_lines, day), seed), table_dir, day, done)
-    return current_counts(spark, table_dir, committed_days(spark, table_dir, days))
+        records_done = committed(spark, f"{table_dir}/records")
+        seen = [records_done[f"day={d}"] for d in days if d < day and f"day={d}" in records_done]
+        merge_batch(accepted_records(day_rows(gram_lines, day), seed), table_dir, day, seen)
+    return current_counts(spark, table_dir)

@@ -3,15 +3,17 @@
 All jobs share one shape: a file stream source with a declared schema, the
 per-record logic as streaming transformations (repeated deliveries dropped by
 a keyed, checkpointed ``dropDuplicates``), and a ``foreachBatch`` sink that
-writes each micro-batch into a folder named by its batch id.  Rewriting a
-batch folder is idempotent, and the checkpoint records which input files and
-batches are done, so a restarted query neither loses nor double counts
-records.  Count tables are kept as per-batch deltas and summed by key when
+commits each micro-batch once under its batch id, and the checkpoint records
+which input files and batches are done, so a restarted query neither loses
+nor double counts records.  Count tables are kept as per-batch deltas and summed by key when
 read (merge on read).
 
 The de-duplication state holds one key per record ever seen.  On a cluster,
 use the RocksDB state store provider so that state lives on local disk
 rather than in executor heap.
+
+Sinks never overwrite or delete: each micro-batch is written as a fresh
+attempt and committed by an append-only marker (``tristat.sources.commits``).
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from tristat.functions.text import fold_of, is_trigram, ngram_of
 from tristat.operators import counting, landing, lookup, ordering, records, terms
 from tristat.plans import model_jobs
+from tristat.sources.commits import commit_batch, create_once, list_names, read_committed, read_text
 from tristat.sources.tables import SCHEMAS
 from tristat.workspace import new_work_dir
 
@@ -62,15 +65,8 @@ def run_batches(stream: DataFrame, out: str, handle: Callable[[DataFrame, int],
     q.awaitTermination()
 
 
-def _batch_dir(out: str, table: str, batch_id: int) -> str:
-    return f"{out}/{table}/batch={batch_id}"
-
-
-def _read_batches(spark: SparkSession, out: str, table: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out}/{table}").drop("batch")
-    except Exception:  # no batch was written
-        return spark.createDataFrame([], schema)
+def _batch(batch_id: int) -> str:
+    return f"batch={batch_id:012d}"
 
 
 def accepted_stream(lines: DataFrame, seed: int = 42) -> DataFrame:
@@ -84,7 +80,7 @@ def accepted_stream(lines: DataFrame, seed: int = 42) -> DataFrame:
 
 def _write_delta(table: str, out: str, build: Callable[[DataFrame], DataFrame]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(_batch_dir(out, table, batch_id))
+        commit_batch(build(batch), f"{out}/{table}", _batch(batch_id))
 
     return handle
 
@@ -93,7 +89,7 @@ def stream_fold_counts(spark: SparkSession, base_dir: str, out: str | None = Non
     """Per-trigram fold counts kept current while records land."""
     out = out or new_work_dir(spark, "stream-fold-counts")
     run_batches(accepted_stream(stream_table(spark, base_dir, "gram_lines")), out, _write_delta("delta", out, counting.fold_counts))
-    deltas = _read_batches(spark, out, "delta", "ngram string, r0 bigint, r1 bigint")
+    deltas = read_committed(spark, f"{out}/delta", "ngram string, r0 bigint, r1 bigint")
     return deltas.groupBy("ngram").agg(F.sum("r0").cast("bigint").alias("r0"), F.sum("r1").cast("bigint").alias("r1"))
 
 
@@ -109,59 +105,44 @@ def stream_corpus_total(spark: SparkSession, base_dir: str, out: str | None = No
         )
 
     run_batches(accepted_stream(stream_table(spark, base_dir, "gram_lines")), out, _write_delta("delta", out, sizes))
-    deltas = _read_batches(spark, out, "delta", "n bigint, n0 bigint, n1 bigint")
+    deltas = read_committed(spark, f"{out}/delta", "n bigint, n0 bigint, n1 bigint")
     return deltas.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("n", "n0", "n1")])
 
 
 def stream_trigram_model(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Republish the whole sorted model after every batch of landing records.
 
-    Each batch adds its count delta, rebuilds the model from all deltas into a
-    new version folder and then switches the one-line ``PUBLISHED`` pointer,
-    so readers always see a complete model.
+    Each batch commits its count delta, rebuilds the model from all committed
+    deltas into a new version folder and then adds a pointer to it, so readers
+    always see a complete model.
     """
     out = out or new_work_dir(spark, "stream-model")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counting.fold_counts(batch).write.mode("overwrite").parquet(_batch_dir(out, "delta", batch_id))
-        deltas = spark.read.parquet(f"{out}/delta").drop("batch")
+        commit_batch(counting.fold_counts(batch), f"{out}/delta", _batch(batch_id))
+        deltas = read_committed(spark, f"{out}/delta", "ngram string, r0 bigint, r1 bigint")
         counts = deltas.groupBy("ngram").agg(F.sum("r0").alias("r0"), F.sum("r1").alias("r1"))
-        version = f"{out}/models/v={batch_id}-{uuid.uuid4().hex[:8]}"
+        version = f"{out}/models/v={batch_id:012d}-{uuid.uuid4().hex[:8]}"
         stage = model_jobs.counts_stage_from_counts(counts, version)
         model = model_jobs.positioned_model(model_jobs.score_stage(stage), version)
         model.write.mode("errorifexists").parquet(f"{version}/model.parquet")
-        publish(spark, f"{out}/PUBLISHED", f"{version}/model.parquet")
+        create_once(spark, f"{out}/published/{_batch(batch_id)}", f"{version}/model.parquet")
 
     run_batches(accepted_stream(stream_table(spark, base_dir, "gram_lines")), out, handle)
-    current = published(spark, f"{out}/PUBLISHED")
+    current = published(spark, f"{out}/published")
     if current is None:
         return spark.createDataFrame([], "position bigint, ngram string, context string, w3 string, probability double")
     return spark.read.parquet(current)
 
 
-def publish(spark: SparkSession, pointer: str, target: str) -> None:
-    """Atomically point ``pointer`` at ``target`` (write a new file, then rename over)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    final = jvm.org.apache.hadoop.fs.Path(pointer)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{pointer}.{uuid.uuid4().hex[:8]}.tmp")
-    fs = final.getFileSystem(conf)
-    stream = fs.create(tmp, True)
-    try:
-        stream.write(bytearray(target.encode("utf-8")))
-    finally:
-        stream.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
-
-
-def published(spark: SparkSession, pointer: str) -> str | None:
-    """The target that ``pointer`` names, or None before the first publication."""
-    try:
-        return spark.read.option("wholetext", "true").text(pointer).first()[0]
-    except Exception:
-        return None
+def published(spark: SparkSession, folder: str) -> str | None:
+    """The model named by the newest publication in ``folder``, or None before the first.
+
+    Each batch adds one pointer file, created atomically and never replaced;
+    readers take the newest, so they always see a complete model.
+    """
+    names = [n for n in list_names(spark, folder) if n.startswith("batch=")]
+    return read_text(spark, f"{folder}/{names[-1]}") if names else None
 
 
 def stream_term_counts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -169,7 +150,7 @@ def stream_term_counts(spark: SparkSession, base_dir: str, out: str | None = Non
     out = out or new_work_dir(spark, "stream-terms")
     lines = stream_table(spark, base_dir, "term_lines").dropDuplicates(["line_no"])
     run_batches(lines, out, _write_delta("delta", out, terms.term_counts))
-    deltas = _read_batches(spark, out, "delta", "term string, n bigint")
+    deltas = read_committed(spark, f"{out}/delta", "term string, n bigint")
     return deltas.groupBy("term").agg(F.sum("n").cast("bigint").alias("n"))
 
 
@@ -184,7 +165,7 @@ def stream_quarantine(spark: SparkSession, base_dir: str, out: str | None = None
         .dropDuplicates(records.RECORD_KEY)
     )
     run_batches(bad, out, _write_delta("quarantine", out, lambda b: b))
-    return _read_batches(spark, out, "quarantine", "shard string, record_id bigint, line string, reason string")
+    return read_committed(spark, f"{out}/quarantine", "shard string, record_id bigint, line string, reason string")
 
 
 def stream_next_word_answers(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -202,12 +183,11 @@ def stream_next_word_answers(spark: SparkSession, base_dir: str, out: str | None
             "request_id", "context", F.coalesce("k", F.lit(lookup.DEFAULT_K)).alias("k")
         )
         got = reqs.join(ranked, "context").where(F.col("rank") <= F.col("k"))
-        got.select("request_id", F.col("rank").cast("int").alias("rank"), "w3", "probability").write.mode(
-            "overwrite"
-        ).parquet(_batch_dir(out, "answers", batch_id))
+        answers = got.select("request_id", F.col("rank").cast("int").alias("rank"), "w3", "probability")
+        commit_batch(answers, f"{out}/answers", _batch(batch_id))
 
     run_batches(stream_table(spark, base_dir, "lookup_requests"), out, answer)
-    return _read_batches(spark, out, "answers", "request_id bigint, rank int, w3 string, probability double")
+    return read_committed(spark, f"{out}/answers", "request_id bigint, rank int, w3 string, probability double")
 
 
 def hourly_landing(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -219,5 +199,5 @@ def hourly_landing(spark: SparkSession, base_dir: str, out: str | None = None) -
     out = out or new_work_dir(spark, "hourly-landing")
     rows = stream_table(spark, base_dir, "gram_lines").select("shard", "record_id", "landed_at")
     run_batches(rows, out, _write_delta("landed", out, lambda b: b))
-    landed = _read_batches(spark, out, "landed", "shard string, record_id bigint, landed_at timestamp")
+    landed = read_committed(spark, f"{out}/landed", "shard string, record_id bigint, landed_at timestamp")
     return landing.hourly_landing(landed, f"{out}/report")
