@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tristat.functions.text import utc_day
+from tristat.operators.joins import broadcast_checked
 from tristat.operators.ordering import best_per_pair, top_k_per_context
 
 DEFAULT_K = 10
@@ -56,13 +57,14 @@ def lookup_request_stats(requests: DataFrame, model_contexts: DataFrame) -> Data
     """Per UTC day: requests, requests whose context is in the model, null contexts, top context.
 
     Requests are first reduced to one row per (day, context), so a context
-    asked very often is a single row in the join with the model's contexts.
+    asked very often is a single row.  The distinct asked contexts (counted,
+    then broadcast when small) are matched against the model's contexts with
+    an inner join that leaves the model side unshuffled.
     """
-    per_ctx = requests.groupBy(utc_day("asked_at").alias("day"), "context").agg(
-        F.count("*").alias("n")
-    )
-    known = model_contexts.select("context").distinct().withColumn("_known", F.lit(True))
-    marked = per_ctx.join(known, "context", "left")
+    per_ctx = requests.groupBy(utc_day("asked_at").alias("day"), "context").agg(F.count("*").alias("n"))
+    asked = broadcast_checked(per_ctx.where(F.col("context").isNotNull()).select("context").distinct())
+    known = model_contexts.select("context").join(asked, "context").distinct().withColumn("_known", F.lit(True))
+    marked = per_ctx.join(broadcast_checked(known), "context", "left")
     return marked.groupBy("day").agg(
         F.sum("n").cast("bigint").alias("requests"),
         F.coalesce(F.sum(F.when(F.col("_known"), F.col("n"))), F.lit(0)).cast("bigint").alias("matched"),
