@@ -58,3 +58,14 @@ def test_latest_score_wins_and_nan_only_when_alone(spark):
     got = {r.ngram: (r.probability, r.run_id) for r in runs.upsert_latest_scores(scores).collect()}
     assert got["a b c"] == (0.25, 2) and got["a b d"] == (0.1, 1) and got["a b e"] == (0.3, 3)
     assert got["a b f"][1] == 4 and got["a b f"][0] != got["a b f"][0]
+
+
+def test_zero_total_scores_like_double_arithmetic(spark):
+    import math
+
+    tags = _saved(spark, {1: ["g h i\t1\tNR0", "g h i\t2\tNR1", "g h i\t3\tTR01", "g h i\t5\tTR10",
+                              "z z z\t1\tNR0", "z z z\t2\tNR1", "z z z\t0\tTR01", "z z z\t0\tTR10"]})
+    totals = spark.createDataFrame([(1, "0")], "run_id bigint, text string")
+    scores, _ = runs.score_tagged_runs(runs.parse_tags(tags), totals)
+    got = {r.ngram: r.probability for r in scores.collect()}
+    assert got["g h i"] == float("inf") and math.isnan(got["z z z"])

@@ -141,3 +141,17 @@ def utc_day(ts: Column | str) -> Column:
 def utc_hour(ts: Column | str) -> Column:
     """An instant truncated to its UTC hour."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)
+
+
+def ieee_divide(num: Column, den: Column) -> Column:
+    """``num / den`` on doubles with IEEE 754 results for a zero divisor.
+
+    ANSI mode raises on division by zero; a saved total of 0 must instead
+    give Infinity (or NaN for 0/0), as double arithmetic does.
+    """
+    return (
+        F.when(den != 0, num / den)
+        .when(num > 0, F.lit(float("inf")))
+        .when(num < 0, F.lit(float("-inf")))
+        .otherwise(F.lit(float("nan")))
+    )

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tristat.functions.text import ieee_divide
+
 TAGS = ["NR0", "NR1", "TR01", "TR10"]
 # Older stages wrote the held-out tags under these names.
 TAG_ALIASES = {"TR0": "TR01", "TR1": "TR10"}
@@ -48,7 +50,7 @@ def probability(tr01="tr01", tr10="tr10", n="n", nr0="nr0", nr1="nr1") -> Column
     def d(c: str) -> Column:
         return F.col(c).cast("double")
 
-    return (d(tr01) + d(tr10)) / (d(n) * (d(nr0) + d(nr1)))
+    return ieee_divide(d(tr01) + d(tr10), d(n) * (d(nr0) + d(nr1)))
 
 
 def deleted_estimate(wide: DataFrame, total: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tristat.functions.text import cut_trigram, strict_double, strict_long
-from tristat.operators.estimation import canonical_tag
+from tristat.operators.estimation import canonical_tag, probability
 from tristat.operators.joins import broadcast_checked
 from tristat.sources.tsv import parse_total
 
@@ -161,8 +161,7 @@ def score_tagged_runs(parsed_tags: DataFrame, totals: DataFrame) -> tuple[DataFr
     )
     ok_runs = status.where("readable").select("run_id", "n")
     scores = wide.join(broadcast_checked(ok_runs), "run_id").select(
-        "run_id", "ngram", ((F.col("tr01").cast("double") + F.col("tr10").cast("double"))
-                           / (F.col("n").cast("double") * (F.col("nr0").cast("double") + F.col("nr1").cast("double")))).alias("probability")
+        "run_id", "ngram", probability().alias("probability")
     )
     return scores, status
 
