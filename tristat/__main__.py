@@ -30,8 +30,9 @@ def table_queries() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "base_dir"]:
+            params = inspect.signature(fn).parameters
+            required = [p for p, v in params.items() if v.default is inspect.Parameter.empty]
+            if required == ["spark", "base_dir"]:
                 found[name] = fn
     return found
 
