@@ -113,3 +113,15 @@ def test_shards_read_in_name_order_are_sorted(spark):
             got += [line.split("\t")[0] for line in f.read().splitlines()]
     assert got == [f"a{i:04d}" for i in range(400)]
     spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_written_model_lines_follow_sorted_model(spark):
+    from tests.conftest import data_dir
+    from tristat.plans import over_tables
+
+    lines = over_tables.write_sorted_model(spark, data_dir("odd")).orderBy("position").collect()
+    model = over_tables.sort_model(spark, data_dir("odd")).orderBy("position").collect()
+    assert [r.position for r in lines] == [r.position for r in model] == list(range(1, len(model) + 1))
+    for written, row in zip(lines, model):
+        ngram, prob = written.line.split("\t")
+        assert ngram == row.ngram and float(prob) == row.probability

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tristat.functions.text import context_of, cut_trigram, fold_of, hash_bucket, third_piece
+from tristat.functions.text import context_of, fold_of, hash_bucket, third_piece
 from tristat.operators.estimation import probability
 from tristat.operators.joins import broadcast_checked
 
@@ -101,7 +101,3 @@ def held_out_log_likelihood(test_records: DataFrame, model: DataFrame) -> DataFr
         F.when(F.col("scored") > 0, F.col("_sum_log") / F.col("scored").cast("double")).alias("mean_log2_p"),
     )
 
-
-def cut(model: DataFrame) -> DataFrame:
-    """Model keys cut to three pieces (helper for reports on lookup keys)."""
-    return model.withColumn("ngram", cut_trigram("ngram"))
