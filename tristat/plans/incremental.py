@@ -22,8 +22,11 @@ from tristat.sources.commits import commit_batch, committed
 COUNTS_SCHEMA = "ngram string, r0 bigint, r1 bigint, day date"
 
 
-def merge_batch(records: DataFrame, table_dir: str, day: str, seen_paths: list[str]) -> None:
-    """Count one day's records that no committed earlier batch has counted."""
+def merge_batch(records: DataFrame, table_dir: str, day: str, seen_paths: list[str]) -> tuple[str, str]:
+    """Count one day's records that no committed earlier batch has counted.
+
+    Returns the committed folders of the day's records and of its delta.
+    """
     spark = records.sparkSession
     batch = records
     if seen_paths:
@@ -31,7 +34,7 @@ def merge_batch(records: DataFrame, table_dir: str, day: str, seen_paths: list[s
         batch = batch.join(seen, RECORD_KEY, "left_anti")
     kept = commit_batch(batch.select(*RECORD_KEY, "ngram", "fold"), f"{table_dir}/records", f"day={day}")
     delta = fold_counts(spark.read.parquet(kept)).withColumn("day", F.lit(day).cast("date"))
-    commit_batch(delta, f"{table_dir}/delta", f"day={day}")
+    return kept, commit_batch(delta, f"{table_dir}/delta", f"day={day}")
 
 
 def current_counts(spark, table_dir: str) -> DataFrame:
@@ -56,10 +59,13 @@ def run_daily_batches(gram_lines: DataFrame, table_dir: str, seed: int = 42) ->
     """Apply every landing day in order, skipping days already committed under ``table_dir``."""
     spark = gram_lines.sparkSession
     days = sorted(str(r[0]) for r in gram_lines.select(utc_day("landed_at")).distinct().collect())
+    deltas_done = committed(spark, f"{table_dir}/delta")
+    records_done = committed(spark, f"{table_dir}/records")
     for day in days:
-        if f"day={day}" in committed(spark, f"{table_dir}/delta"):
+        batch = f"day={day}"
+        if batch in deltas_done:
             continue
-        records_done = committed(spark, f"{table_dir}/records")
         seen = [records_done[f"day={d}"] for d in days if d < day and f"day={d}" in records_done]
-        merge_batch(accepted_records(day_rows(gram_lines, day), seed), table_dir, day, seen)
+        kept, delta = merge_batch(accepted_records(day_rows(gram_lines, day), seed), table_dir, day, seen)
+        records_done[batch], deltas_done[batch] = kept, delta
     return current_counts(spark, table_dir)
