@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tristat.operators import counting, records
 
-# Raw records and whether the counting job keeps them.
+# Raw records (made up for the test, several deliberately malformed) and whether the counting job keeps them.
 RAW = [
     ("a b c\t1999\t7\t5\t3", "a b c", True),
     ("a b c", "a b c", True),

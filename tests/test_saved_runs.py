@@ -9,6 +9,7 @@ from tristat.plans import saved_jobs
 
 
 def _saved(spark, lines_by_run):
+    # Stage lines here are made up for the tests; some are deliberately unreadable.
     rows = [(run, "part-r-00000", i, line) for run, lines in lines_by_run.items() for i, line in enumerate(lines)]
     return spark.createDataFrame(rows, "run_id bigint, file string, line_no bigint, line string")
 

@@ -29,6 +29,7 @@ def test_counts_round_trip_byte_for_byte(spark):
         tsv.write_tsv(df, path, "ngram", "r0", "r1")
 
 
+# Deliberately malformed counts lines, made up for the test.
 @pytest.mark.parametrize("line", ["a b c\t1", "a b c\tx\t1", "a b c\t1.5\t2", ""])
 def test_unreadable_counts_line_fails(spark, line):
     path = os.path.join(_tmp(), "bad")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tristat.operators import terms
 
+# Text lines made up for the test, with stray commas, tabs and control characters.
 COMMA_LINES = ["a,b, a", "hello world", "a,,b,,", ",a", "", ",,", "a, ", "\tx\t,straße"]
 COMMA_EXPECTED = {"A": 5, "": 4, "B": 2, "HELLO WORLD": 1, "X": 1, "STRASSE": 1}
 
