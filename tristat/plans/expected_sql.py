@@ -437,7 +437,8 @@ VALIDATE_SAVED_RUNS = "WITH " + PARSED_COUNTS + "," + PARSED_TAGS + "," + PARSED
 l AS (SELECT run_id, 'counts' AS stage, line, r0 IS NOT NULL AND r1 IS NOT NULL AS ok FROM c
       UNION ALL SELECT run_id, 'tags', line, value IS NOT NULL AND tag IS NOT NULL FROM t
       UNION ALL SELECT run_id, 'scores', line, probability IS NOT NULL FROM s),
-v AS (SELECT run_id FROM tot WHERE n IS NOT NULL)
+v AS (SELECT run_id FROM saved_totals
+      WHERE regexp_full_match(trim(text, ' ' || chr(9) || chr(13) || chr(10)), '[0-9]+'))
 SELECT run_id, stage, count(*)::BIGINT AS lines, count(*) FILTER (WHERE NOT ok)::BIGINT AS bad_lines,
        (count(*) - count(DISTINCT line))::BIGINT AS repeated_lines,
        run_id IN (SELECT run_id FROM v) AS has_total,

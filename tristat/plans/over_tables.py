@@ -451,8 +451,10 @@ def validate_saved_runs(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("bad").cast("bigint").alias("bad_lines"),
         (F.sum("copies") - F.count("*")).cast("bigint").alias("repeated_lines"),
     )
-    totals = runs.parse_totals(read_table(spark, base_dir, "saved_totals")).where("valid").select(
-        "run_id", F.lit(True).alias("has_total")
+    totals = (
+        read_table(spark, base_dir, "saved_totals")
+        .where(tsv.total_digits("text"))
+        .select("run_id", F.lit(True).alias("has_total"))
     )
     return (
         per_stage.join(broadcast_checked(totals), "run_id", "left")

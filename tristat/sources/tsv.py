@@ -89,8 +89,14 @@ def write_total(total: DataFrame, path: str) -> int:
     return int(n)
 
 
+def total_digits(text: Column | str) -> Column:
+    """True when a saved total, stripped of ASCII whitespace, is digits only."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+\z", "").rlike(r"^[0-9]+\z")
+
+
 def parse_total(text: Column | str) -> Column:
-    """A saved total: ASCII whitespace stripped, then digits only, else null."""
+    """A saved total: ASCII whitespace stripped, then digits only (within 64 bits), else null."""
     c = F.col(text) if isinstance(text, str) else text
     body = F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
     return F.when(body.rlike(r"^[0-9]+\z"), body.try_cast("bigint"))
