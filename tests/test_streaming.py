@@ -51,3 +51,15 @@ def test_model_is_republished_after_each_batch(spark):
     second = jobs.stream_trigram_model(spark, base, out)
     rows = second.orderBy("position").collect()
     assert [r.context for r in rows] == ["a b"] * 3 + ["a c"] * 2
+
+
+def test_bounded_state_still_drops_redeliveries(spark):
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 1, 12, 0, 0)
+    base, out = _tmp(), os.path.join(_tmp(), "bounded")
+    _land(spark, base, "gram_lines", [(1, "s", "a b c\t1", t), (2, "s", "a b c\t1", t)])
+    jobs.stream_fold_counts(spark, base, out, max_delay="7 days")
+    _land(spark, base, "gram_lines", [(1, "s", "a b c\t1", t), (3, "s", "a b c\t1", t + dt.timedelta(hours=5))])
+    rows = jobs.stream_fold_counts(spark, base, out, max_delay="7 days").collect()
+    assert sum(r.r0 + r.r1 for r in rows) == 3

@@ -69,13 +69,28 @@ def _batch(batch_id: int) -> str:
     return f"batch={batch_id:012d}"
 
 
-def accepted_stream(lines: DataFrame, seed: int = 42) -> DataFrame:
+def drop_redeliveries(rows: DataFrame, keys: list[str], max_delay: str | None = None) -> DataFrame:
+    """Keep the first delivery of each key.
+
+    Without ``max_delay`` every key ever seen stays in state (exact whatever
+    the delay).  With ``max_delay`` (for example ``"7 days"``) state is
+    bounded by a watermark on ``landed_at``: repeated deliveries are exact
+    copies, so they share ``landed_at`` and are still recognised, but rows
+    landing later than the watermark are dropped -- choose a delay above the
+    largest lateness of the source.
+    """
+    if max_delay is None:
+        return rows.dropDuplicates(keys)
+    return rows.withWatermark("landed_at", max_delay).dropDuplicatesWithinWatermark(keys)
+
+
+def accepted_stream(lines: DataFrame, seed: int = 42, max_delay: str | None = None) -> DataFrame:
     """Accepted landed records of a stream, each ``(shard, record_id)`` once, with its fold."""
     keyed = lines.where(F.col("line").isNotNull()).select(
-        "shard", "record_id", ngram_of("line").alias("ngram")
+        "shard", "record_id", "landed_at", ngram_of("line").alias("ngram")
     )
-    kept = keyed.where(is_trigram("ngram")).dropDuplicates(records.RECORD_KEY)
-    return kept.withColumn("fold", fold_of(seed, "shard", "record_id"))
+    kept = drop_redeliveries(keyed.where(is_trigram("ngram")), records.RECORD_KEY, max_delay)
+    return kept.drop("landed_at").withColumn("fold", fold_of(seed, "shard", "record_id"))
 
 
 def _write_delta(table: str, out: str, build: Callable[[DataFrame], DataFrame]):
@@ -85,10 +100,13 @@ def _write_delta(table: str, out: str, build: Callable[[DataFrame], DataFrame]):
     return handle
 
 
-def stream_fold_counts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+def stream_fold_counts(
+    spark: SparkSession, base_dir: str, out: str | None = None, max_delay: str | None = None
+) -> DataFrame:
     """Per-trigram fold counts kept current while records land."""
     out = out or new_work_dir(spark, "stream-fold-counts")
-    run_batches(accepted_stream(stream_table(spark, base_dir, "gram_lines")), out, _write_delta("delta", out, counting.fold_counts))
+    stream = accepted_stream(stream_table(spark, base_dir, "gram_lines"), max_delay=max_delay)
+    run_batches(stream, out, _write_delta("delta", out, counting.fold_counts))
     deltas = read_committed(spark, f"{out}/delta", "ngram string, r0 bigint, r1 bigint")
     return deltas.groupBy("ngram").agg(F.sum("r0").cast("bigint").alias("r0"), F.sum("r1").cast("bigint").alias("r1"))
 
