@@ -63,3 +63,18 @@ def test_bounded_state_still_drops_redeliveries(spark):
     _land(spark, base, "gram_lines", [(1, "s", "a b c\t1", t), (3, "s", "a b c\t1", t + dt.timedelta(hours=5))])
     rows = jobs.stream_fold_counts(spark, base, out, max_delay="7 days").collect()
     assert sum(r.r0 + r.r1 for r in rows) == 3
+
+
+def test_compacted_counts_equal_the_sum_of_batches(spark, monkeypatch):
+    import datetime as dt
+
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    t = dt.datetime(2026, 3, 1, 12, 0, 0)
+    base, out = _tmp(), os.path.join(_tmp(), "compacted")
+    expected = 0
+    for k in range(5):
+        _land(spark, base, "gram_lines", [(10 * k + i, "s", f"a b w{i}\t1", t) for i in range(3)])
+        expected += 3
+        rows = jobs.stream_fold_counts(spark, base, out).collect()
+        assert sum(r.r0 + r.r1 for r in rows) == expected
+    assert os.path.isdir(os.path.join(out, "counts", "snapshot"))

@@ -105,3 +105,28 @@ def read_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def read_merged(spark: SparkSession, root: str, schema: str, keys: list[str], sums: list[str]) -> DataFrame:
+    """A keyed count table: the latest committed snapshot plus the deltas committed after it.
+
+    Deltas live under ``root/delta`` and snapshots under ``root/snapshot``,
+    both named by zero-padded batch ids, so name order is batch order.
+    """
+    from pyspark.sql import functions as F
+
+    snapshots = committed(spark, f"{root}/snapshot")
+    deltas = committed(spark, f"{root}/delta")
+    last = max(snapshots) if snapshots else None
+    paths = ([snapshots[last]] if last else []) + [p for b, p in sorted(deltas.items()) if last is None or b > last]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    parts = spark.read.schema(schema).parquet(*paths)
+    if not keys:
+        return parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in sums])
+    return parts.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+
+
+def compact(spark: SparkSession, root: str, batch: str, schema: str, keys: list[str], sums: list[str]) -> None:
+    """Commit a snapshot of the merged table as of ``batch`` (earlier folders stay untouched)."""
+    commit_batch(read_merged(spark, root, schema, keys, sums), f"{root}/snapshot", batch)

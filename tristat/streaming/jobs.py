@@ -14,6 +14,8 @@ rather than in executor heap.
 
 Sinks never overwrite or delete: each micro-batch is written as a fresh
 attempt and committed by an append-only marker (``tristat.sources.commits``).
+Count tables are compacted every ``COMPACT_EVERY`` batches into a snapshot,
+so a read touches one snapshot and a bounded number of deltas.
 """
 
 from __future__ import annotations
@@ -27,7 +29,15 @@ from pyspark.sql import functions as F
 from tristat.functions.text import fold_of, is_trigram, ngram_of
 from tristat.operators import counting, landing, lookup, ordering, records, terms
 from tristat.plans import model_jobs
-from tristat.sources.commits import commit_batch, create_once, list_names, read_committed, read_text
+from tristat.sources.commits import (
+    commit_batch,
+    compact,
+    create_once,
+    list_names,
+    read_committed,
+    read_merged,
+    read_text,
+)
 from tristat.sources.tables import SCHEMAS
 from tristat.workspace import new_work_dir
 
@@ -93,6 +103,10 @@ def accepted_stream(lines: DataFrame, seed: int = 42, max_delay: str | None = No
     return kept.drop("landed_at").withColumn("fold", fold_of(seed, "shard", "record_id"))
 
 
+# Batches between snapshots of a count table.
+COMPACT_EVERY = 10
+
+
 def _write_delta(table: str, out: str, build: Callable[[DataFrame], DataFrame]):
     def handle(batch: DataFrame, batch_id: int) -> None:
         commit_batch(build(batch), f"{out}/{table}", _batch(batch_id))
@@ -100,15 +114,27 @@ def _write_delta(table: str, out: str, build: Callable[[DataFrame], DataFrame]):
     return handle
 
 
+def _count_table(out: str, build: Callable[[DataFrame], DataFrame], schema: str, keys: list[str], sums: list[str]):
+    """A batch handler that commits the batch's count delta and compacts periodically."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        commit_batch(build(batch), f"{out}/counts/delta", _batch(batch_id))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact(spark, f"{out}/counts", _batch(batch_id), schema, keys, sums)
+
+    return handle
+
+
 def stream_fold_counts(
     spark: SparkSession, base_dir: str, out: str | None = None, max_delay: str | None = None
 ) -> DataFrame:
     """Per-trigram fold counts kept current while records land."""
     out = out or new_work_dir(spark, "stream-fold-counts")
     stream = accepted_stream(stream_table(spark, base_dir, "gram_lines"), max_delay=max_delay)
-    run_batches(stream, out, _write_delta("delta", out, counting.fold_counts))
-    deltas = read_committed(spark, f"{out}/delta", "ngram string, r0 bigint, r1 bigint")
-    return deltas.groupBy("ngram").agg(F.sum("r0").cast("bigint").alias("r0"), F.sum("r1").cast("bigint").alias("r1"))
+    schema, keys, sums = "ngram string, r0 bigint, r1 bigint", ["ngram"], ["r0", "r1"]
+    run_batches(stream, out, _count_table(out, counting.fold_counts, schema, keys, sums))
+    return read_merged(spark, f"{out}/counts", schema, keys, sums)
 
 
 def stream_corpus_total(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -122,9 +148,9 @@ def stream_corpus_total(spark: SparkSession, base_dir: str, out: str | None = No
             F.count(F.when(F.col("fold") == 1, True)).alias("n1"),
         )
 
-    run_batches(accepted_stream(stream_table(spark, base_dir, "gram_lines")), out, _write_delta("delta", out, sizes))
-    deltas = read_committed(spark, f"{out}/delta", "n bigint, n0 bigint, n1 bigint")
-    return deltas.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("n", "n0", "n1")])
+    schema, sums = "n bigint, n0 bigint, n1 bigint", ["n", "n0", "n1"]
+    run_batches(accepted_stream(stream_table(spark, base_dir, "gram_lines")), out, _count_table(out, sizes, schema, [], sums))
+    return read_merged(spark, f"{out}/counts", schema, [], sums)
 
 
 def stream_trigram_model(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -137,9 +163,11 @@ def stream_trigram_model(spark: SparkSession, base_dir: str, out: str | None = N
     out = out or new_work_dir(spark, "stream-model")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(counting.fold_counts(batch), f"{out}/delta", _batch(batch_id))
-        deltas = read_committed(spark, f"{out}/delta", "ngram string, r0 bigint, r1 bigint")
-        counts = deltas.groupBy("ngram").agg(F.sum("r0").alias("r0"), F.sum("r1").alias("r1"))
+        schema, keys, sums = "ngram string, r0 bigint, r1 bigint", ["ngram"], ["r0", "r1"]
+        commit_batch(counting.fold_counts(batch), f"{out}/counts/delta", _batch(batch_id))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact(spark, f"{out}/counts", _batch(batch_id), schema, keys, sums)
+        counts = read_merged(spark, f"{out}/counts", schema, keys, sums)
         version = f"{out}/models/v={batch_id:012d}-{uuid.uuid4().hex[:8]}"
         stage = model_jobs.counts_stage_from_counts(counts, version)
         model = model_jobs.positioned_model(model_jobs.score_stage(stage), version)
@@ -167,9 +195,9 @@ def stream_term_counts(spark: SparkSession, base_dir: str, out: str | None = Non
     """Running normalized comma-term counts over arriving text lines (each line once)."""
     out = out or new_work_dir(spark, "stream-terms")
     lines = stream_table(spark, base_dir, "term_lines").dropDuplicates(["line_no"])
-    run_batches(lines, out, _write_delta("delta", out, terms.term_counts))
-    deltas = read_committed(spark, f"{out}/delta", "term string, n bigint")
-    return deltas.groupBy("term").agg(F.sum("n").cast("bigint").alias("n"))
+    schema, keys, sums = "term string, n bigint", ["term"], ["n"]
+    run_batches(lines, out, _count_table(out, terms.term_counts, schema, keys, sums))
+    return read_merged(spark, f"{out}/counts", schema, keys, sums)
 
 
 def stream_quarantine(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
