@@ -49,3 +49,16 @@ def test_class_table_is_small(spark):
     classes = counting.class_stats(counts).groupBy("fold").count().collect()
     for row in classes:
         assert row["count"] <= 1 + (1 + (1 + 8 * n) ** 0.5) / 2
+
+
+def test_trigram_counts_combine_before_the_shuffle(spark):
+    lines = _plan(over_tables.fold_counts(spark, data_dir("sf0.001"))).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(ngram" in line)
+    assert any("partial_sum" in line for line in lines[exchange + 1 :])
+    assert any("partial_sum" not in line and "HashAggregate(keys=[ngram" in line for line in lines[:exchange])
+
+
+def test_folds_without_ids_are_coin_flips(spark):
+    df = spark.range(2000).withColumnRenamed("id", "x").withColumn("ngram", records.F.lit("a b c"))
+    folds = [r.fold for r in records.assign_folds(df, 7, id_cols=()).collect()]
+    assert set(folds) == {0, 1} and 800 < sum(folds) < 1200

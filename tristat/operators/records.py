@@ -42,7 +42,13 @@ def dedupe_records(lines: DataFrame) -> DataFrame:
 
 
 def assign_folds(records: DataFrame, seed=42, id_cols=("shard", "record_id")) -> DataFrame:
-    """Add ``fold``: 1 when md5 of ``seed:ids`` starts with hex 8-f, else 0."""
+    """Add ``fold``: 1 when md5 of ``seed:ids`` starts with hex 8-f, else 0.
+
+    Without id columns the fold is a seeded coin flip (``rand(seed)``), which
+    repeats only for the same input partitioning and row order.
+    """
+    if not id_cols:
+        return records.withColumn("fold", (F.rand(seed) * 2).cast("int"))
     return records.withColumn("fold", fold_of(seed, *id_cols))
 
 
