@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tristat.functions.text import context_of, hash_bucket, ngram_of, strict_long
+from tristat.functions.text import hash_bucket, strict_long
 from tristat.operators import (
     counting,
     documents,
