@@ -130,3 +130,21 @@ def test_hot_contexts_rank_like_cold_ones(spark):
         assert cold == hot
     ranked = ordering.rank_in_context(df, work + "/c", True, hot_rows=50).collect()
     assert {r.n_in_context for r in ranked} == {100}
+
+
+def test_model_job_over_document_windows(spark):
+    import glob
+    import os
+    import tempfile
+
+    from tristat.operators import documents
+    from tristat.plans import model_jobs
+
+    docs = spark.createDataFrame([(1, "a b c a b d a b c"), (2, "a b c x")], "doc_id bigint, text string")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
+    model = model_jobs.build_model(documents.trigrams_from_documents(docs), out, id_cols=("doc_id", "pos"))
+    rows = model.orderBy("position").collect()
+    assert sum(1 for r in rows if r.context == "a b") == 2
+    with open(os.path.join(out, "N.txt")) as f:
+        assert f.read() == "9"
+    assert len(glob.glob(os.path.join(out, "model", "part-*"))) == 1

@@ -31,7 +31,8 @@ from tristat.operators.estimation import (
 )
 from tristat.operators.joins import BROADCAST_MAX_ROWS
 from tristat.operators.ordering import lookup_order, number_rows, sort_keys
-from tristat.operators.records import accepted_records
+from tristat.functions.text import is_trigram
+from tristat.operators.records import accepted_records, assign_folds
 from tristat.sources.tsv import read_stage, read_total, write_sorted_model, write_total, write_tsv
 from tristat.workspace import materialize, new_work_dir
 
@@ -88,18 +89,16 @@ def count_trigram_folds(gram_lines: DataFrame, out_dir: str, seed: int = 42) ->
     return stage.counts
 
 
-def build_trigram_model(
-    gram_lines: DataFrame, out_dir: str, seed: int = 42, single_file: bool = True
-) -> DataFrame:
-    """Whole job: landed records to the sorted deleted-estimation model.
+def build_model_from_folded(folded: DataFrame, out_dir: str, single_file: bool = True) -> DataFrame:
+    """Whole job from folded records (``ngram, fold``, one row per record) to the sorted model.
 
     Writes ``counts`` (TSV), ``N.txt`` (bare decimal) and ``model`` (TSV in
     lookup order, one file unless ``single_file`` is false) under ``out_dir``
     and returns ``position, ngram, context, w3, probability``.
     """
-    spark = gram_lines.sparkSession
+    spark = folded.sparkSession
     work = f"{out_dir}/work"
-    stage = counts_stage(accepted_records(gram_lines, seed), work)
+    stage = counts_stage(folded, work)
     write_tsv(stage.counts, f"{out_dir}/counts", "ngram", "r0", "r1")
     write_total(spark.createDataFrame([(stage.n,)], "n bigint"), f"{out_dir}/N.txt")
     model = positioned_model(score_stage(stage), work)
@@ -107,6 +106,25 @@ def build_trigram_model(
     return model
 
 
+def build_model(
+    ngrams: DataFrame, out_dir: str, id_cols=("shard", "record_id"), seed: int = 42, single_file: bool = True
+) -> DataFrame:
+    """Whole job over any keyed records (one row per record, an ``ngram`` and id columns).
+
+    Keeps keys of at least three pieces, assigns folds from ``seed`` and the
+    ids, and continues as ``build_model_from_folded``.
+    """
+    kept = ngrams.where(is_trigram("ngram"))
+    return build_model_from_folded(assign_folds(kept, seed, id_cols), out_dir, single_file)
+
+
+def build_trigram_model(
+    gram_lines: DataFrame, out_dir: str, seed: int = 42, single_file: bool = True
+) -> DataFrame:
+    """Whole job: landed records (repeated deliveries counted once) to the sorted model."""
+    return build_model_from_folded(accepted_records(gram_lines, seed), out_dir, single_file)
+
+
 def build_trigram_model_staged(
     gram_lines: DataFrame, out_dir: str, seed: int = 42, single_file: bool = True
 ) -> DataFrame:
