@@ -45,3 +45,18 @@ def test_score_laws(spark, rows):
         assert abs(row.probability - other[ngram]) <= 1e-15 * max(1.0, row.probability)
         key = (row.r0, row.r1)
         assert by_pair.setdefault(key, row.probability) == row.probability
+
+
+def test_input_partitioning_changes_nothing(spark):
+    import os
+
+    from tristat.operators import records
+    from tristat.sources.tables import SCHEMAS
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd", "gram_lines.parquet")
+    lines = spark.read.schema(SCHEMAS["gram_lines"]).parquet(path)
+    results = []
+    for parts in (1, 3, 13):
+        counts = counting.fold_counts(records.accepted_records(lines.repartition(parts)))
+        results.append({tuple(r) for r in model.score_counts(counts, broadcast_stats=True).select("ngram", "probability").collect()})
+    assert results[0] == results[1] == results[2]
