@@ -7,49 +7,72 @@ from pyspark.sql import functions as F
 
 from tristat.functions.text import context_of, fold_of, hash_bucket, third_piece
 from tristat.operators.estimation import probability
-from tristat.operators.joins import broadcast_checked
+from tristat.operators.joins import BROADCAST_MAX_ROWS
 
 
 def multi_seed_counts(records: DataFrame, seeds: list[int]) -> DataFrame:
-    """Per trigram and seed, its fold counts under that seed's split: ``ngram, seed, r0, r1``.
+    """Per trigram, its fold counts under every seed's split: ``ngram, r0_<s>, r1_<s>, ...``.
 
-    All seeds share one aggregation (one shuffle); the result is then stacked
-    into one row per seed without another exchange.
+    All seeds share one aggregation, so the records are shuffled once.
     """
     aggs = []
     for s in seeds:
         f = fold_of(s, "shard", "record_id")
         aggs.append(F.sum(F.when(f == 0, 1).otherwise(0)).cast("bigint").alias(f"r0_{s}"))
         aggs.append(F.sum(F.when(f == 1, 1).otherwise(0)).cast("bigint").alias(f"r1_{s}"))
-    wide = records.groupBy("ngram").agg(*aggs)
-    stack = ", ".join(f"{s}, r0_{s}, r1_{s}" for s in seeds)
-    return wide.selectExpr("ngram", f"stack({len(seeds)}, {stack}) AS (seed, r0, r1)")
+    return records.groupBy("ngram").agg(*aggs)
 
 
-def multi_seed_model(long_counts: DataFrame, stats: DataFrame) -> DataFrame:
+def multi_seed_class_stats(wide_counts: DataFrame, seeds: list[int]) -> DataFrame:
+    """``seed, fold, r, n_r, t_r`` for every seed (a few rows per seed)."""
+    pairs = ", ".join(f"{s}, 0, r0_{s}, r1_{s}, {s}, 1, r1_{s}, r0_{s}" for s in seeds)
+    long = wide_counts.selectExpr(f"stack({2 * len(seeds)}, {pairs}) AS (seed, fold, r, r_other)")
+    return long.groupBy("seed", "fold", "r").agg(
+        F.count("*").alias("n_r"), F.sum("r_other").cast("bigint").alias("t_r")
+    )
+
+
+def multi_seed_model(wide_counts: DataFrame, stats: DataFrame, seeds: list[int]) -> DataFrame:
     """Mean, min, max and population standard deviation of each trigram's scores over seeds.
 
-    ``stats`` holds ``seed, fold, r, n_r, t_r`` (a few rows per seed); it is
-    joined by broadcast after a size check.
+    Every seed's class tables are joined by broadcast (the whole table was
+    counted first), so the scores of all seeds sit side by side in one row and
+    no shuffle follows the counts.  The spread uses Welford's update, which
+    gives exactly 0 when all scores agree.
     """
-    s0 = stats.where(F.col("fold") == 0).select(
-        "seed", F.col("r").alias("r0"), F.col("n_r").alias("nr0"), F.col("t_r").alias("tr01")
-    )
-    s1 = stats.where(F.col("fold") == 1).select(
-        "seed", F.col("r").alias("r1"), F.col("n_r").alias("nr1"), F.col("t_r").alias("tr10")
-    )
-    totals = stats.groupBy("seed").agg(F.sum(F.col("r") * F.col("n_r")).cast("bigint").alias("n"))
-    scored = (
-        long_counts.join(broadcast_checked(s0), ["seed", "r0"])
-        .join(broadcast_checked(s1), ["seed", "r1"])
-        .join(F.broadcast(totals), "seed")
-        .withColumn("p", probability())
-    )
-    return scored.groupBy("ngram").agg(
-        F.avg("p").alias("mean_p"),
-        F.min("p").alias("min_p"),
-        F.max("p").alias("max_p"),
-        F.stddev_pop("p").alias("sd_p"),
+    small = stats.count() <= BROADCAST_MAX_ROWS
+
+    def hint(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    n = stats.where(F.col("seed") == seeds[0]).agg(F.sum(F.col("r") * F.col("n_r")).cast("bigint").alias("n"))
+    out = wide_counts.crossJoin(F.broadcast(n))
+    for s in seeds:
+        mine = stats.where(F.col("seed") == s)
+        s0 = mine.where(F.col("fold") == 0).select(
+            F.col("r").alias(f"r0_{s}"), F.col("n_r").alias(f"nr0_{s}"), F.col("t_r").alias(f"tr01_{s}")
+        )
+        s1 = mine.where(F.col("fold") == 1).select(
+            F.col("r").alias(f"r1_{s}"), F.col("n_r").alias(f"nr1_{s}"), F.col("t_r").alias(f"tr10_{s}")
+        )
+        out = out.join(hint(s0), f"r0_{s}").join(hint(s1), f"r1_{s}")
+    scores = F.array(*[probability(f"tr01_{s}", f"tr10_{s}", "n", f"nr0_{s}", f"nr1_{s}") for s in seeds])
+    start = F.struct(F.lit(0.0).alias("k"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+
+    def step(acc, x):
+        k = acc["k"] + 1
+        delta = x - acc["mean"]
+        mean = acc["mean"] + delta / k
+        return F.struct(k.alias("k"), mean.alias("mean"), (acc["m2"] + delta * (x - mean)).alias("m2"))
+
+    moments = F.aggregate(scores, start, step)
+    total = F.aggregate(scores, F.lit(0.0), lambda a, x: a + x)
+    return out.select(
+        "ngram",
+        (total / len(seeds)).alias("mean_p"),
+        F.array_min(scores).alias("min_p"),
+        F.array_max(scores).alias("max_p"),
+        F.sqrt(moments["m2"] / moments["k"]).alias("sd_p"),
     )
 
 

@@ -283,12 +283,10 @@ def multi_seed_model(spark: SparkSession, base_dir: str, k: int = 5) -> DataFram
     """Mean, min, max and spread of each trigram's score over k fold splits."""
     recs = _accepted(spark, base_dir, seed=None)
     work = new_work_dir(spark, "multi-seed")
-    long = materialize(evaluation.multi_seed_counts(recs, list(range(1, k + 1))), f"{work}/counts.parquet")
-    stats = long.selectExpr("seed", "stack(2, 0, r0, r1, 1, r1, r0) AS (fold, r, r_other)").groupBy(
-        "seed", "fold", "r"
-    ).agg(F.count("*").alias("n_r"), F.sum("r_other").cast("bigint").alias("t_r"))
-    stats = materialize(stats, f"{work}/stats.parquet")
-    return evaluation.multi_seed_model(long, stats)
+    seeds = list(range(1, k + 1))
+    wide = materialize(evaluation.multi_seed_counts(recs, seeds), f"{work}/counts.parquet")
+    stats = materialize(evaluation.multi_seed_class_stats(wide, seeds), f"{work}/stats.parquet")
+    return evaluation.multi_seed_model(wide, stats, seeds)
 
 
 def _train_test(spark: SparkSession, base_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
