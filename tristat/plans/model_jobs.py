@@ -33,7 +33,7 @@ from tristat.operators.joins import BROADCAST_MAX_ROWS
 from tristat.operators.ordering import lookup_order, number_rows, sort_keys
 from tristat.functions.text import is_trigram
 from tristat.operators.records import accepted_records, assign_folds
-from tristat.sources.tsv import read_stage, read_total, write_sorted_model, write_total, write_tsv
+from tristat.sources.tsv import read_stage, read_total, tsv_line, write_sorted_model, write_total, write_tsv
 from tristat.workspace import materialize, new_work_dir
 
 
@@ -131,7 +131,8 @@ def build_trigram_model_staged(
     """The same model through separately saved ``NR`` and ``TR`` tag stages.
 
     Saves the counts, ``N``, a stage of ``NR0``/``NR1`` rows and a stage of
-    ``TR01``/``TR10`` rows as TSV; reads both tag stages back, unions them,
+    ``TR01``/``TR10`` rows as TSV (both written by one pass, into
+    ``tags/stage=NR`` and ``tags/stage=TR``); reads both back, unions them,
     gathers the four values per trigram (failing on a missing one) and scores
     against the saved ``N``.
     """
@@ -142,9 +143,16 @@ def build_trigram_model_staged(
     write_total(spark.createDataFrame([(stage.n,)], "n bigint"), f"{out_dir}/N.txt")
     hint = F.broadcast if stage.broadcast else None
     tagged = tag_stats(wide_stats(stage.counts, stage.stats, hint=hint))
-    write_tsv(tagged.where(F.col("tag").startswith("NR")), f"{out_dir}/nr", "ngram", "value", "tag")
-    write_tsv(tagged.where(F.col("tag").startswith("TR")), f"{out_dir}/tr", "ngram", "value", "tag")
-    both = union_stats(read_stage(spark, f"{out_dir}/nr", "tagged"), read_stage(spark, f"{out_dir}/tr", "tagged"))
+    # One pass writes both saved stages: tags/stage=NR and tags/stage=TR.
+    (
+        tagged.select(F.substring("tag", 1, 2).alias("stage"), tsv_line("ngram", "value", "tag").alias("value"))
+        .write.mode("errorifexists")
+        .partitionBy("stage")
+        .text(f"{out_dir}/tags")
+    )
+    nr = read_stage(spark, f"{out_dir}/tags/stage=NR", "tagged")
+    tr = read_stage(spark, f"{out_dir}/tags/stage=TR", "tagged")
+    both = union_stats(nr, tr)
     wide = fail_if_incomplete(assemble_stats(both))
     model = deleted_estimate(wide, read_total(spark, f"{out_dir}/N.txt"))
     positioned = positioned_model(model, work)
