@@ -84,6 +84,7 @@ CASES = [
     ("explode_tail_tokens", q.explode_tail_tokens, sql.EXPLODE_TAIL_TOKENS),
     ("tail_token_counts", q.tail_token_counts, sql.TAIL_TOKEN_COUNTS),
     ("document_term_counts", q.document_term_counts, sql.DOCUMENT_TERM_COUNTS),
+    ("held_out_perplexity_by_language", q.held_out_perplexity_by_language, sql.HELD_OUT_PERPLEXITY_BY_LANGUAGE),
     ("document_tail_token_counts", q.document_tail_token_counts, sql.DOCUMENT_TAIL_TOKEN_COUNTS),
     ("term_counts_by_source", q.term_counts_by_source, sql.TERM_COUNTS_BY_SOURCE),
     ("record_field_tokens", q.record_field_tokens, sql.RECORD_FIELD_TOKENS),

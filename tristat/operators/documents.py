@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from tristat.functions.text import whitespace_tokens
 
 
-def trigrams_from_documents(documents: DataFrame) -> DataFrame:
+def trigrams_from_documents(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every window of three consecutive whitespace tokens: ``doc_id, pos, ngram``.
 
     Tokens run across line breaks and are numbered from 1.  Each token is
     exploded with its place and joined to the next two tokens of its own
     document's array, so the work splits by document and stays in generated
-    code (no shuffle, no window).
+    code (no shuffle, no window).  ``carry`` names document columns to keep on
+    every window.
     """
-    toks = documents.select("doc_id", whitespace_tokens("text").alias("w")).where(F.size("w") >= 3)
-    starts = toks.select("doc_id", "w", F.posexplode("w").alias("i", "t")).where(F.col("i") < F.size("w") - 2)
+    toks = documents.select("doc_id", *carry, whitespace_tokens("text").alias("w")).where(F.size("w") >= 3)
+    starts = toks.select("doc_id", *carry, "w", F.posexplode("w").alias("i", "t")).where(
+        F.col("i") < F.size("w") - 2
+    )
     return starts.select(
         "doc_id",
+        *carry,
         (F.col("i") + 1).cast("int").alias("pos"),
         F.concat_ws(" ", "t", F.get("w", F.col("i") + 1), F.get("w", F.col("i") + 2)).alias("ngram"),
     )

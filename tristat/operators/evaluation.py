@@ -124,3 +124,23 @@ def held_out_log_likelihood(test_records: DataFrame, model: DataFrame) -> DataFr
         F.when(F.col("scored") > 0, F.col("_sum_log") / F.col("scored").cast("double")).alias("mean_log2_p"),
     )
 
+
+
+def perplexity_by_group(test_records: DataFrame, model: DataFrame, group: str) -> DataFrame:
+    """Per ``group``: held-out records, those with a positive score, mean log2 score and perplexity.
+
+    Test records are reduced to ``(group, ngram)`` counts before the join with
+    the model, so a frequent trigram is one row per group.
+    """
+    tests = test_records.groupBy(group, "ngram").agg(F.count("*").alias("n"))
+    j = tests.join(model.select("ngram", "probability"), "ngram", "left")
+    scored = F.col("probability") > 0
+    out = j.groupBy(group).agg(
+        F.sum("n").cast("bigint").alias("test_records"),
+        F.coalesce(F.sum(F.when(scored, F.col("n"))), F.lit(0)).cast("bigint").alias("scored"),
+        F.sum(F.when(scored, F.col("n") * F.log2("probability"))).alias("_sum_log"),
+    )
+    mean = F.when(F.col("scored") > 0, F.col("_sum_log") / F.col("scored").cast("double"))
+    return out.select(
+        group, "test_records", "scored", mean.alias("mean_log2_p"), F.pow(F.lit(2.0), -mean).alias("perplexity")
+    )

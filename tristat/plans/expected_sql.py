@@ -298,6 +298,28 @@ SELECT ngram, context, w3, probability,
        row_number() OVER (PARTITION BY context ORDER BY probability DESC, w3)::BIGINT AS rank
 FROM model"""
 
+HELD_OUT_PERPLEXITY_BY_LANGUAGE = """
+WITH toks AS (SELECT doc_id, lang, regexp_extract_all(text, '[^ \t\n\r\f]+') AS w FROM documents),
+words AS (SELECT doc_id, lang, unnest(w) AS w1, generate_subscripts(w, 1) AS pos FROM toks),
+grams AS (
+  SELECT doc_id, lang, pos, w1 || ' ' || lead(w1, 1) OVER d || ' ' || lead(w1, 2) OVER d AS ngram
+  FROM words WINDOW d AS (PARTITION BY doc_id ORDER BY pos)),
+g AS (SELECT *, substr(md5('test:' || doc_id || ':' || pos), 1, 1) IN ('0', '1') AS test,
+             (substr(md5('42:' || doc_id || ':' || pos), 1, 1) >= '8')::INT AS fold
+      FROM grams WHERE ngram IS NOT NULL),
+counts AS (SELECT ngram, sum(1 - fold)::BIGINT AS r0, sum(fold)::BIGINT AS r1 FROM g WHERE NOT test GROUP BY ngram),
+s0 AS (SELECT r0, count(*) AS nr0, sum(r1) AS tr01 FROM counts GROUP BY r0),
+s1 AS (SELECT r1, count(*) AS nr1, sum(r0) AS tr10 FROM counts GROUP BY r1),
+total AS (SELECT sum(r0 + r1) AS n FROM counts),
+model AS (
+  SELECT ngram, (tr01::DOUBLE + tr10::DOUBLE) / (n::DOUBLE * (nr0::DOUBLE + nr1::DOUBLE)) AS probability
+  FROM counts JOIN s0 USING (r0) JOIN s1 USING (r1) CROSS JOIN total),
+j AS (SELECT g.lang, model.probability FROM g LEFT JOIN model USING (ngram) WHERE g.test)
+SELECT lang, count(*)::BIGINT AS test_records, count(*) FILTER (WHERE probability > 0)::BIGINT AS scored,
+       avg(log2(probability)) FILTER (WHERE probability > 0) AS mean_log2_p,
+       pow(2.0, -avg(log2(probability)) FILTER (WHERE probability > 0)) AS perplexity
+FROM j GROUP BY lang"""
+
 TRIGRAMS_FROM_DOCUMENTS = """
 WITH toks AS (SELECT doc_id, regexp_extract_all(text, '[^ \t\n\r\f]+') AS w FROM documents),
 words AS (SELECT doc_id, unnest(w) AS w1, generate_subscripts(w, 1) AS pos FROM toks),

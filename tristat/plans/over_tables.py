@@ -394,6 +394,23 @@ def document_trigram_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("ngram", "context", "w3", "probability", "rank")
 
 
+def held_out_perplexity_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document language: held-out windows, windows the model scores and their perplexity.
+
+    One eighth of the windows (md5 of ``test:doc_id:pos`` starting with hex 0
+    or 1) is held out; the deleted-estimation model (seed-42 folds) is trained
+    on the rest.
+    """
+    work = new_work_dir(spark, "perplexity")
+    docs = read_table(spark, base_dir, "documents")
+    grams = documents.trigrams_from_documents(docs, carry=("lang",))
+    test = hash_bucket("test", "doc_id", "pos").isin("0", "1")
+    grams = materialize(grams.withColumn("test", test), f"{work}/windows.parquet")
+    train = records.assign_folds(grams.where(~F.col("test")), 42, id_cols=("doc_id", "pos"))
+    model = model_jobs.score_stage(model_jobs.counts_stage(train, work))
+    return evaluation.perplexity_by_group(grams.where("test"), model, "lang")
+
+
 def document_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Comma-separated term counts over every line of the documents."""
     return terms.term_counts(documents.document_lines(read_table(spark, base_dir, "documents")))
