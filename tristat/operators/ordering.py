@@ -3,8 +3,10 @@
 Strings compare by UTF-8 bytes (Spark's default binary collation).  Global
 positions come from a range-partitioned sort: each sorted partition counts its
 rows, a running sum over the (few) partitions gives each one's offset, and a
-row's position is its offset plus its index inside the partition.  No step
-gathers the rows of one context, or the whole table, into a single task.
+row's position is its offset plus its index inside the partition.  Ranks
+within a context come from a window only for contexts of bounded size and
+from these positions for larger ones, so no step gathers a hot context, or
+the whole table, into a single task.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 from tristat.functions.text import context_of, cut_trigram, is_trigram, third_piece
 
 
-
 def lookup_order(*prefix: str) -> list:
     """Sort expressions of the lookup order, after optional leading columns."""
     return [*[F.col(c).asc() for c in prefix], F.col("context").asc(), F.col("probability").desc(), F.col("w3").asc()]
