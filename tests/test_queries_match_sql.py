@@ -31,6 +31,7 @@ CASES = [
     ("trigrams_from_documents", q.trigrams_from_documents, sql.TRIGRAMS_FROM_DOCUMENTS),
     ("distinct_trigram_count", q.distinct_trigram_count, sql.DISTINCT_TRIGRAM_COUNT),
     ("context_stats", q.context_stats, sql.CONTEXT_STATS),
+    ("context_shard_plan", q.context_shard_plan, sql.CONTEXT_SHARD_PLAN),
     ("heavy_hitter_trigrams", q.heavy_hitter_trigrams, sql.HEAVY_HITTER_TRIGRAMS),
     ("sampled_fold_counts", q.sampled_fold_counts, sql.SAMPLED_FOLD_COUNTS),
     ("multi_seed_model", q.multi_seed_model, sql.MULTI_SEED_MODEL),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tristat.functions.text import utc_day
 from tristat.operators.joins import broadcast_checked
-from tristat.operators.ordering import best_per_pair, top_k_per_context
+from tristat.operators.ordering import best_per_pair, running_total, top_k_per_context
 
 DEFAULT_K = 10
 
@@ -94,3 +94,24 @@ def next_word_entropy(conditional: DataFrame) -> DataFrame:
         F.when(F.count("p") > 0, F.sum(term)).alias("entropy_bits"),
         F.max("p").alias("top_p"),
     )
+
+
+def context_shard_plan(per_context: DataFrame, capacity: int, work: str) -> DataFrame:
+    """Assign contexts, in UTF-8 byte order, to lookup shards of about ``capacity`` continuations.
+
+    A context goes to shard ``floor(continuations of all earlier contexts /
+    capacity)``, so shards are contiguous context ranges (a lookup finds its
+    shard by range) and each holds at most ``capacity`` plus one context's
+    continuations.  The running total is computed without a single-task window.
+    """
+    totals = running_total(
+        per_context.select("context", "continuations"),
+        [F.col("context").asc()],
+        "continuations",
+        f"{work}/ordered.parquet",
+    )
+    return totals.select(
+        "context",
+        F.col("continuations").cast("bigint").alias("continuations"),
+        F.floor(F.col("before") / F.lit(capacity)).cast("bigint").alias("shard"),
+    )

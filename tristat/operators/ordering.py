@@ -71,6 +71,28 @@ def number_rows(df: DataFrame, order: list, path: str, name: str = "position") -
     return tagged.join(F.broadcast(offsets), "_part").select(pos, *cols)
 
 
+def running_total(df: DataFrame, order: list, weight: str, path: str, name: str = "before") -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows strictly before each row in ``order``.
+
+    Rows are range-sorted and written once with their sort partition and
+    in-partition index; each partition's total and a running sum over the
+    (few) partitions give its offset, and a window inside each sort partition
+    (balanced by the range sampler, never one key's group) adds the local part.
+    """
+    spark = df.sparkSession
+    tagged = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")
+    )
+    tagged.write.mode("errorifexists").parquet(path)
+    tagged = spark.read.parquet(path)
+    parts = tagged.groupBy("_part").agg(F.sum(weight).alias("_w"))
+    before_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", F.coalesce(F.sum("_w").over(before_parts), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("_offset") + F.coalesce(F.sum(weight).over(local), F.lit(0))
+    return tagged.join(F.broadcast(offsets), "_part").select(*df.columns, total.cast("bigint").alias(name))
+
+
 def rank_by_position(positioned: DataFrame, ties_share_rank: bool = True) -> DataFrame:
     """Add ``rank`` within each context and ``n_in_context`` from global positions.
 

@@ -120,6 +120,13 @@ SELECT context, sum(n)::BIGINT AS records, count(*)::BIGINT AS continuations,
        max(w3) FILTER (WHERE rk = 1) AS top_w3
 FROM r GROUP BY context"""
 
+CONTEXT_SHARD_PLAN = """
+WITH cs AS (""" + CONTEXT_STATS + """)
+SELECT context, continuations,
+       (coalesce(sum(continuations) OVER (ORDER BY context ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+        // 1000)::BIGINT AS shard
+FROM cs"""
+
 HEAVY_HITTER_TRIGRAMS = "WITH " + COUNTS + """
 SELECT ngram, (r0 + r1)::BIGINT AS count_estimate FROM counts
 WHERE (r0 + r1)::DOUBLE >= 0.001 * (SELECT sum(r0 + r1) FROM counts)::DOUBLE"""

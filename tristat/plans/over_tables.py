@@ -177,6 +177,12 @@ def context_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return counting.context_stats(_accepted(spark, base_dir, seed=None))
 
 
+def context_shard_plan(spark: SparkSession, base_dir: str, capacity: int = 1000) -> DataFrame:
+    """Contexts assigned, in byte order, to lookup shards of about ``capacity`` continuations."""
+    per_context = counting.context_stats(_accepted(spark, base_dir, seed=None))
+    return lookup.context_shard_plan(per_context, capacity, new_work_dir(spark, "shard-plan"))
+
+
 # ---------------------------------------------------------------- sketches
 
 
