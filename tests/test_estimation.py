@@ -148,3 +148,18 @@ def test_model_job_over_document_windows(spark):
     with open(os.path.join(out, "N.txt")) as f:
         assert f.read() == "9"
     assert len(glob.glob(os.path.join(out, "model", "part-*"))) == 1
+
+
+def test_running_total_across_sort_partitions(spark):
+    import tempfile
+
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    rows = [(f"k{i:03d}", (i * 7) % 5) for i in range(200)]
+    df = spark.createDataFrame(rows, "key string, w bigint")
+    out = ordering.running_total(df, [F.col("key").asc()], "w", tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t")
+    got = {r.key: r.before for r in out.collect()}
+    running = 0
+    for key, w in sorted(rows):
+        assert got[key] == running
+        running += w
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
