@@ -62,3 +62,9 @@ def test_folds_without_ids_are_coin_flips(spark):
     df = spark.range(2000).withColumnRenamed("id", "x").withColumn("ngram", records.F.lit("a b c"))
     folds = [r.fold for r in records.assign_folds(df, 7, id_cols=()).collect()]
     assert set(folds) == {0, 1} and 800 < sum(folds) < 1200
+
+
+def test_top_k_limits_before_the_shuffle(spark):
+    lines = _plan(over_tables.next_word_lookup(spark, data_dir("sf0.001"))).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(context" in line)
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange + 1 :])
