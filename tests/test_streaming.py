@@ -78,3 +78,16 @@ def test_compacted_counts_equal_the_sum_of_batches(spark, monkeypatch):
         rows = jobs.stream_fold_counts(spark, base, out).collect()
         assert sum(r.r0 + r.r1 for r in rows) == expected
     assert os.path.isdir(os.path.join(out, "counts", "snapshot"))
+
+
+def test_answers_and_landing_report_survive_restart(spark):
+    from tests.conftest import data_dir
+
+    base = data_dir("odd")
+    out = os.path.join(_tmp(), "answers")
+    first = {tuple(r) for r in jobs.stream_next_word_answers(spark, base, out).collect()}
+    again = jobs.stream_next_word_answers(spark, base, out).collect()
+    assert len(again) == len(first) and {tuple(r) for r in again} == first
+    out = os.path.join(_tmp(), "landing")
+    report = {tuple(r) for r in jobs.hourly_landing(spark, base, out).collect()}
+    assert {tuple(r) for r in jobs.hourly_landing(spark, base, out).collect()} == report

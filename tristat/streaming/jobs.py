@@ -218,11 +218,12 @@ def stream_next_word_answers(spark: SparkSession, base_dir: str, out: str | None
     """Answer lookup requests as they arrive against the (static) corpus model."""
     out = out or new_work_dir(spark, "stream-answers")
     gram_lines = spark.read.schema(SCHEMAS["gram_lines"]).parquet(f"{base_dir.rstrip('/')}/gram_lines.parquet")
-    stage = model_jobs.counts_stage(records.accepted_records(gram_lines, 42), f"{out}/model")
+    model_dir = f"{out}/model-{uuid.uuid4().hex[:12]}"
+    stage = model_jobs.counts_stage(records.accepted_records(gram_lines, 42), model_dir)
     pairs = ordering.best_per_pair(ordering.sort_keys(model_jobs.score_stage(stage)))
-    ranked = ordering.rank_in_context(pairs, f"{out}/model", ties_share_rank=False)
-    ranked.write.parquet(f"{out}/model/ranked.parquet")
-    ranked = spark.read.parquet(f"{out}/model/ranked.parquet")
+    ranked = ordering.rank_in_context(pairs, model_dir, ties_share_rank=False)
+    ranked.write.mode("errorifexists").parquet(f"{model_dir}/ranked.parquet")
+    ranked = spark.read.parquet(f"{model_dir}/ranked.parquet")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         reqs = batch.where(F.col("context").isNotNull()).select(
@@ -246,4 +247,4 @@ def hourly_landing(spark: SparkSession, base_dir: str, out: str | None = None) -
     rows = stream_table(spark, base_dir, "gram_lines").select("shard", "record_id", "landed_at")
     run_batches(rows, out, _write_delta("landed", out, lambda b: b))
     landed = read_committed(spark, f"{out}/landed", "shard string, record_id bigint, landed_at timestamp")
-    return landing.hourly_landing(landed, f"{out}/report")
+    return landing.hourly_landing(landed, f"{out}/report-{uuid.uuid4().hex[:12]}")
