@@ -14,6 +14,7 @@ from tristat.llm.contamination import mark_contaminated
 from tristat.llm.mixing import mix
 from tristat.llm.token_counts import count_tokens
 from tristat.llm.topk import top_k
+from tristat.llm.toxicity import fit, score_toxicity
 from tristat.llm.warc import read_archives, write_archives
 from tristat.sources.tables import spread, table_path
 from tristat.workspace import new_work_dir
@@ -34,6 +35,25 @@ def page_number(record_id: str) -> Column:
     return F.substring_index(record_id, ":", -1).cast("bigint")
 
 
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a document's labels are kept from every model: one in five, by its id."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How toxic every document is, by a model of the labels that aren't held out."""
+    documents = table(spark, base_dir, "documents", "doc_id", "text")
+    labels = spark.read.parquet(table_path(base_dir, "labels")).where(~held_out())
+    scored = score_toxicity(documents, fit(documents, labels), keep_text=False)
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        "toxic_passages",
+    )
+
+
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and list what each record holds."""
     pages = table(spark, base_dir, "pages", "page_id", "url", "html")
