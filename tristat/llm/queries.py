@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tristat.llm.contamination import mark_contaminated
 from tristat.llm.mixing import mix
+from tristat.llm.near_duplicates import near_duplicates
 from tristat.llm.token_counts import count_tokens
 from tristat.llm.topk import top_k
 from tristat.llm.toxicity import fit, score_toxicity
@@ -76,6 +77,11 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return mix(sized, size=F.col("n_bytes"))
 
 
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return near_duplicates(table(spark, base_dir, "documents", "doc_id", "text"))
+
+
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """What every document shares with the benchmark, and whether that contaminates it."""
     documents = table(spark, base_dir, "documents", "doc_id", "text")
