@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tristat.llm.contamination import mark_contaminated
+from tristat.llm.licenses import find_licenses
+from tristat.llm.main_text import extract_main_text
 from tristat.llm.mixing import mix
 from tristat.llm.near_duplicates import near_duplicates
+from tristat.llm.repeats import remove_repeats
 from tristat.llm.token_counts import count_tokens
 from tristat.llm.topk import top_k
 from tristat.llm.toxicity import fit, score_toxicity
@@ -77,6 +80,23 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return mix(sized, size=F.col("n_bytes"))
 
 
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every licence notice in the documents: where it stands and how it differs from the known wording."""
+    documents = table(spark, base_dir, "documents", "doc_id", "text")
+    return find_licenses(documents, keep_text=False).select("doc_id", F.inline("licenses"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = table(spark, base_dir, "pages", "page_id", "url", "html")
+    return extract_main_text(pages, keep_html=False).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What remains of every document when passages of earlier ones are removed."""
+    return remove_repeats(table(spark, base_dir, "documents", "doc_id", "text"), keep_text=False)
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The class of near copies that every document belongs to."""
     return near_duplicates(table(spark, base_dir, "documents", "doc_id", "text"))
