@@ -8,13 +8,15 @@ so the texts are parsed into phrases first (prefix-free parsing):
    string is its trigger; neighbouring strings with the same trigger form a
    phrase.  Equal strings have equal triggers wherever they stand, so they can
    only meet in phrases of the same trigger.
-2. One pass notes in a bitmap of fixed size which triggers occur twice; phrases
-   of all others are unique and stay where they are.
+2. One pass learns which triggers occur twice, and which of those in different
+   phrases.  Two bitmaps of fixed size tell the tasks; phrases with a trigger of
+   their own are unique and stay where they are.
 3. The rest are dealt by trigger.  Each task holds a dictionary of distinct
-   phrases and the parse, which says where they occur.  The dictionary's
-   suffixes are sorted; with each phrase's first document from the parse this
-   gives the corpus order of its strings, where equal ones are neighbours and
-   the smallest document of each is known.
+   phrases and the parse, which says where they occur.  A phrase that has its
+   trigger to itself needs no more than its hash.  Of the others the texts come
+   along and the dictionary's suffixes are sorted; with each phrase's first
+   document from the parse this gives the corpus order of its strings, where
+   equal ones are neighbours and the smallest document of each is known.
 4. The repeated ranges go back to their documents.
 
 Copies of a phrase add a few bytes each to the parse, however many there are.
@@ -38,10 +40,8 @@ from tristat.llm.hashing import between, mix, running
 LENGTH = 50
 ROLL = 16  # bytes under the rolling hash
 
-# The first pass tells triggers apart by 32 bits, dealt over this many ranges;
-# the bitmap that is broadcast keeps 28 of them (32 MB).  Where a corpus fills
-# it, more phrases are compared, with the same result.
-RANGES = 256
+# Bits of a trigger that the broadcast bitmaps tell apart (32 MB each).  Where a
+# corpus fills them, more phrases are compared, with the same result.
 KEPT_BITS = 28
 
 STEP = 0x9E3779B97F4A7C15
@@ -84,55 +84,79 @@ def spans_at(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])
 
 
-def frequent_triggers(documents: DataFrame, text: str) -> bytes:
-    """Bitmap of the triggers (their leading bits) that occur twice in the corpus."""
+def packed(values: np.ndarray, press: zstandard.ZstdCompressor) -> bytes:
+    """Numbers compressed by byte place, as their upper bytes are much alike."""
+    return press.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes())
+
+
+def unpacked(data: bytes, kind: type, unpack: zstandard.ZstdDecompressor) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(unpack.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def part_bits(documents: DataFrame) -> int:
+    """Work is dealt in a power of two of parts, about four for each shuffle partition."""
+    return min(16, (4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+
+
+def shared_triggers(documents: DataFrame, text: str) -> tuple[bytes, bytes]:
+    """Bitmaps of the triggers (their leading bits) that occur twice, and of those that do so in different phrases."""
+    bits = part_bits(documents)
 
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(0)):
-                found, n = np.unique((triggers(*utf8(batch.column(0).slice(a, b - a)))[2] >> np.uint64(32)).astype(np.uint32), return_counts=True)
+                data, at = utf8(batch.column(0).slice(a, b - a))
+                starts, lengths, trigger = triggers(data, at)
+                phrase = between(running(data), starts, starts + lengths + LENGTH - 1) if len(starts) else trigger
+                found, n = np.unique((trigger >> np.uint64(32) << np.uint64(32)) | (phrase >> np.uint64(32)), return_counts=True)
                 # Once, or twice if this slice alone has it more often.
                 found = np.repeat(found, np.minimum(n, 2))
-                cut = np.searchsorted(found, np.arange(RANGES + 1, dtype=np.uint64) << np.uint64(24))
+                part = found >> np.uint64(64 - bits)
+                cut = np.searchsorted(part, np.arange((1 << bits) + 1, dtype=np.uint64))
                 full = np.flatnonzero(np.diff(cut))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(full, pa.int32()), pa.array([found[cut[r] : cut[r + 1]].tobytes() for r in full], pa.binary())], names=["r", "seen"]
+                    [pa.array(full, pa.int32()), pa.array([found[cut[r] : cut[r + 1]].tobytes() for r in full], pa.binary())], names=["part", "seen"]
                 )
 
-    def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[bytes]] = {}
         for batch in batches:
-            for r, seen in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                # A bit for each trigger of the range: met once, met again.
-                once, again = held.setdefault(r, (np.zeros(1 << 21, np.uint8), np.zeros(1 << 21, np.uint8)))
-                v = np.frombuffer(seen, np.uint32) & np.uint32(0xFFFFFF)
-                same = np.concatenate([[False], v[1:] == v[:-1]])
-                place, bit = v >> np.uint32(3), np.uint8(1) << (v & np.uint32(7)).astype(np.uint8)
-                met = same | (once[place] & bit > 0)
-                np.bitwise_or.at(again, place[met], bit[met])
-                np.bitwise_or.at(once, place, bit)
-        for r, (_, again) in held.items():
-            # 32 bits to 28: any of 16 neighbours.
-            kept = np.packbits(again.reshape(-1, 2).any(axis=1), bitorder="little")
-            yield pa.RecordBatch.from_arrays([pa.array([r], pa.int32()), pa.array([kept.tobytes()], pa.binary())], names=["r", "bits"])
-
-    found = documents.select(text).mapInArrow(note, "r int, seen binary").repartition("r").mapInArrow(twice, "r int, bits binary")
-    out = bytearray((1 << KEPT_BITS) // 8)
-    size = len(out) // RANGES
-    for row in found.toLocalIterator():
-        out[row.r * size : (row.r + 1) * size] = row.bits
-    return bytes(out)
-
-
-PHRASES = "part int, trigger binary, size binary, text binary, phrase binary, id binary, at binary"
-
-
-def phrases(documents: DataFrame, key: str, text: str, parts: int) -> DataFrame:
+            for part, seen in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                held.setdefault(part, []).append(seen)
+        while held:
+            part, seen = held.popitem()
+            both = np.sort(np.frombuffer(b"".join(seen), np.uint64))
+            same = both[1:] >> np.uint64(32) == both[:-1] >> np.uint64(32)
+            out = [pa.array([part], pa.int32())]
+            for met in (same, same & (both[1:] != both[:-1])):
+                bitmap = np.zeros(1 << (KEPT_BITS - bits), bool)
+                bitmap[((both[1:][met] << np.uint64(bits)) >> np.uint64(64 - KEPT_BITS + bits)).astype(np.int64)] = True
+                out.append(pa.array([np.packbits(bitmap, bitorder="little").tobytes()], pa.binary()))
+            yield pa.RecordBatch.from_arrays(out, names=["part", "twice", "differ"])
+
+    found = documents.select(text).mapInArrow(note, "part int, seen binary").repartition("part")
+    out = bytearray((1 << KEPT_BITS) // 8), bytearray((1 << KEPT_BITS) // 8)
+    size = len(out[0]) >> bits
+    for row in found.mapInArrow(compare, "part int, twice binary, differ binary").toLocalIterator():
+        for bitmap, own in zip(out, row[1:]):
+            bitmap[row.part * size : (row.part + 1) * size] = own
+    return bytes(out[0]), bytes(out[1])
+
+
+# Of each slice of text and part: the dictionary's phrase hashes, sizes and
+# numbers of occurrences; trigger and text of those that share a trigger; and of
+# each occurrence the document and where it stands.
+PHRASES = "part int, phrase binary, size binary, n binary, open binary, trigger binary, text binary, id binary, at binary"
+
+
+def phrases(documents: DataFrame, key: str, text: str) -> DataFrame:
     """Dictionary and parse of each slice of the texts, for triggers that occur twice, by ``part``."""
-    shared = documents.sparkSession.sparkContext.broadcast(frequent_triggers(documents, text))
+    shared = documents.sparkSession.sparkContext.broadcast(shared_triggers(documents, text))
+    bits = part_bits(documents)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = np.frombuffer(shared.value, np.uint8)
+        twice, differ = (np.frombuffer(x, np.uint8) for x in shared.value)
         press = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             ids = batch.column(0).to_numpy()
@@ -140,33 +164,36 @@ def phrases(documents: DataFrame, key: str, text: str, parts: int) -> DataFrame:
                 data, at = utf8(batch.column(1).slice(a, b - a))
                 starts, lengths, trigger = triggers(data, at)
                 lead = (trigger >> np.uint64(64 - KEPT_BITS)).astype(np.int64)
-                often = (bitmap[lead >> 3] >> (lead & 7).astype(np.uint8)) & 1 > 0
-                starts, lengths, trigger = starts[often], lengths[often], trigger[often]
+                often = (twice[lead >> 3] >> (lead & 7).astype(np.uint8)) & 1 > 0
+                starts, lengths, trigger, lead = starts[often], lengths[often], trigger[often], lead[often]
+                open_ = (differ[lead >> 3] >> (lead & 7).astype(np.uint8)) & 1
                 sizes = lengths + LENGTH - 1
                 same = between(running(data), starts, starts + sizes) if len(starts) else trigger
-                part = (mix(trigger) % np.uint64(parts)).astype(np.int64)
-                # Distinct phrases, by part; then every occurrence, by part.
-                _, one, which = np.unique(same, return_index=True, return_inverse=True)
-                order = np.argsort(part[one], kind="stable")
-                rank = np.empty(len(one), np.int64)
-                rank[order] = np.arange(len(one))
-                one, which = one[order], rank[which]
-                parse = np.argsort(part, kind="stable")
-                owner = ids[a:b][np.searchsorted(at, starts, "right") - 1]
-                place = starts - at[np.searchsorted(at, starts, "right") - 1]
-                edge = np.arange(parts + 1)
-                cut_one, cut_parse = np.searchsorted(part[one], edge), np.searchsorted(part[parse], edge)
+                part = (trigger >> np.uint64(64 - bits)).astype(np.int64)
+                # Occurrences by part and phrase; the first of each phrase stands for it.
+                order = np.lexsort((same, part))
+                new = np.ones(len(order), bool)
+                new[1:] = same[order[1:]] != same[order[:-1]]
+                first = np.flatnonzero(new)
+                one, n = order[first], np.diff(np.append(first, len(order))).astype(np.uint32)
+                document = np.searchsorted(at, starts[order], "right") - 1
+                owner, place = ids[a:b][document], (starts[order] - at[document]).astype(np.uint32)
+                cuts = np.searchsorted(part[one], np.arange((1 << bits) + 1))
+                edges = np.append(first, len(order))[cuts]
                 rows: dict[str, list] = {c.split()[0]: [] for c in PHRASES.split(", ")}
-                for p in np.flatnonzero(np.diff(cut_one)).tolist():
-                    d, e = one[cut_one[p] : cut_one[p + 1]], parse[cut_parse[p] : cut_parse[p + 1]]
+                for p in np.flatnonzero(np.diff(cuts)).tolist():
+                    d, e = one[cuts[p] : cuts[p + 1]], slice(edges[p], edges[p + 1])
+                    told = d[open_[d] > 0]
                     rows["part"].append(p)
-                    rows["trigger"].append(trigger[d].tobytes())
-                    rows["size"].append(sizes[d].astype(np.uint32).tobytes())
-                    rows["text"].append(press.compress(data[spans_at(starts[d], sizes[d])].tobytes()))
-                    rows["phrase"].append((which[e] - cut_one[p]).astype(np.uint32).tobytes())
-                    rows["id"].append(owner[e].tobytes())
-                    rows["at"].append(place[e].astype(np.uint32).tobytes())
-                kinds = [pa.int32(), *[pa.binary()] * 6]
+                    rows["phrase"].append(same[d].tobytes())
+                    rows["size"].append(packed(sizes[d].astype(np.uint32), press))
+                    rows["n"].append(packed(n[cuts[p] : cuts[p + 1]], press))
+                    rows["open"].append(open_[d].tobytes())
+                    rows["trigger"].append(trigger[told].tobytes())
+                    rows["text"].append(press.compress(data[spans_at(starts[told], sizes[told])].tobytes()))
+                    rows["id"].append(packed(owner[e], press))
+                    rows["at"].append(packed(place[e], press))
+                kinds = [pa.int32(), *[pa.binary()] * 8]
                 yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(rows.values(), kinds)], names=list(rows))
 
     rows = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("id"), text)
@@ -185,22 +212,30 @@ def suffix_order(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     return order, new
 
 
-def repeated(data: np.ndarray, sizes: np.ndarray, trigger: np.ndarray, phrase: np.ndarray, ids: np.ndarray, at: np.ndarray):
-    """Repeated ranges ``id, start, end`` from a dictionary (text, sizes, triggers) and its parse."""
-    begins = np.cumsum(sizes) - sizes
+def repeated(
+    hashes: np.ndarray, sizes: np.ndarray, open_: np.ndarray, trigger: np.ndarray, data: np.ndarray, phrase: np.ndarray, ids: np.ndarray, at: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Repeated ranges ``id, start, end`` from a dictionary and its parse (``phrase, ids, at``).
+
+    ``trigger`` and ``data`` hold the triggers and texts of the ``open_`` phrases.
+    """
+    # Where each open phrase's text begins, and its trigger.
+    begins, told = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.uint64)
+    begins[open_] = np.cumsum(sizes[open_]) - sizes[open_]
+    told[open_] = trigger
     # The same phrase may come from several slices.
-    hashes = between(running(data), begins, begins + sizes)
     _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
     phrase = which[phrase]
-    begins, sizes, trigger = begins[one], sizes[one], trigger[one]
+    begins, sizes, trigger, open_ = begins[one], sizes[one], told[one], open_[one]
     first = np.full(len(one), np.iinfo(np.int64).max)
     np.minimum.at(first, phrase, ids)
     later = ids > first[phrase]
     out = [(ids[later], at[later], at[later] + sizes[phrase[later]])]
 
     # Phrases that share a trigger but differ may still share strings.
-    _, group, n = np.unique(trigger, return_inverse=True, return_counts=True)
-    open_ = np.flatnonzero(n[group] > 1)
+    open_ = np.flatnonzero(open_)
+    _, group, n = np.unique(trigger[open_], return_inverse=True, return_counts=True)
+    open_ = open_[n[group] > 1]
     if len(open_):
         count = sizes[open_] - LENGTH + 1
         starts = spans_at(begins[open_], count)
@@ -227,8 +262,6 @@ def repeated(data: np.ndarray, sizes: np.ndarray, trigger: np.ndarray, phrase: n
 
 def repeated_ranges(documents: DataFrame, key: str, text: str) -> DataFrame:
     """``id, ranges``: the repeated byte ranges of each document that has any, as ``start << 32 | end``."""
-    spark = documents.sparkSession
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[dict]] = {}
@@ -238,16 +271,22 @@ def repeated_ranges(documents: DataFrame, key: str, text: str) -> DataFrame:
                 held.setdefault(row["part"], []).append(row)
         while held:
             rows = held.popitem()[1]
-            column = lambda c, kind: np.frombuffer(b"".join(r[c] for r in rows), kind)
-            shift = np.cumsum([0, *(len(r["size"]) // 4 for r in rows)])[:-1]
-            phrase = column("phrase", np.uint32) + np.repeat(shift, [len(r["phrase"]) // 4 for r in rows])
+
+            def plain(name: str, kind: type, rows=rows) -> np.ndarray:
+                return np.frombuffer(b"".join(r[name] for r in rows), kind)
+
+            def whole(name: str, kind: type, rows=rows) -> np.ndarray:
+                return np.concatenate([unpacked(r[name], kind, unpack) for r in rows])
+
             data = np.frombuffer(b"".join(unpack.decompress(r["text"]) for r in rows), np.uint8)
+            hashes, n = plain("phrase", np.uint64), whole("n", np.uint32)
             ids, start, end = repeated(
-                data, column("size", np.uint32).astype(np.int64), column("trigger", np.uint64), phrase, column("id", np.int64), column("at", np.uint32).astype(np.int64)
+                hashes, whole("size", np.uint32).astype(np.int64), plain("open", np.uint8) > 0, plain("trigger", np.uint64), data,
+                np.repeat(np.arange(len(n)), n), whole("id", np.int64), whole("at", np.uint32).astype(np.int64),
             )
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start << 32 | end)], names=["id", "range"])
 
-    found = phrases(documents, key, text, parts).repartition("part").mapInArrow(find, "id bigint, range bigint")
+    found = phrases(documents, key, text).repartition("part").mapInArrow(find, "id bigint, range bigint")
     return found.groupBy("id").agg(F.collect_list("range").alias("ranges"))
 
 
