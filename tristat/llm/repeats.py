@@ -75,7 +75,8 @@ def triggers(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     starts = np.flatnonzero(new[:n])
     lengths = np.diff(np.append(starts, n))
     good = ~over[starts]
-    return starts[good], lengths[good], least[starts[good]]
+    # The least of many hashes are small numbers; spread them evenly again.
+    return starts[good], lengths[good], mix(least[starts[good]] ^ np.uint64(STEP))
 
 
 def spans_at(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
