@@ -73,7 +73,9 @@ def test_sorted_model_files_in_name_order(spark):
     assert [r.position for r in positioned.orderBy("position").collect()] == list(range(1, 501))
     single = os.path.join(_tmp(), "single")
     tsv.write_sorted_model(positioned, single, single_file=True)
-    assert len(glob.glob(os.path.join(single, "part-*"))) == 1
+    (part,) = glob.glob(os.path.join(single, "part-*"))
+    with open(part, encoding="utf-8") as f:
+        assert f.read().splitlines() == lines
     spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
@@ -126,3 +128,38 @@ def test_written_model_lines_follow_sorted_model(spark):
     for written, row in zip(lines, model):
         ngram, prob = written.line.split("\t")
         assert ngram == row.ngram and float(prob) == row.probability
+
+
+@pytest.mark.parametrize("text", ["n=20", "", "2.5"])
+def test_unreadable_total_fails(spark, text):
+    path = os.path.join(_tmp(), "N.txt")
+    with open(path, "w") as f:
+        f.write(text)
+    with pytest.raises(ValueError):
+        tsv.read_total(spark, path)
+
+
+def test_null_total_gives_no_number(spark):
+    from tristat.functions.text import ieee_divide
+
+    df = spark.createDataFrame([(1.0, None), (None, 0.0), (1.0, 0.0)], "a double, b double")
+    assert [r[0] for r in df.select(ieee_divide(F.col("a"), F.col("b"))).collect()] == [None, None, float("inf")]
+
+
+def test_plain_text_lines_may_end_in_crlf(spark):
+    path = os.path.join(_tmp(), "lines.txt")
+    with open(path, "wb") as f:
+        f.write(b"a,b,\r\nc\n")
+    assert [r.line for r in tsv.read_lines(spark, path).collect()] == ["a,b,", "c"]
+
+
+def test_scores_of_two_calls_merge_into_one_table(spark):
+    from tristat.operators.runs import merge_scores
+
+    schema = "run_id bigint, ngram string, probability double"
+    old, new = [(1, "a b c", 0.5), (1, "a b d", 0.1)], [(2, "a b c", 0.25)]
+    table = os.path.join(_tmp(), "scores")
+    merge_scores(spark.createDataFrame(new, schema), table)
+    two = merge_scores(spark.createDataFrame(old, schema), table)
+    one = merge_scores(spark.createDataFrame(old + new, schema), table + "-once")
+    assert sorted(map(tuple, two.collect())) == sorted(map(tuple, one.collect())) == [("a b c", 0.25, 2), ("a b d", 0.1, 1)]

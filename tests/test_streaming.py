@@ -91,3 +91,32 @@ def test_answers_and_landing_report_survive_restart(spark):
     out = os.path.join(_tmp(), "landing")
     report = {tuple(r) for r in jobs.hourly_landing(spark, base, out).collect()}
     assert {tuple(r) for r in jobs.hourly_landing(spark, base, out).collect()} == report
+
+
+def _landed_twice(spark):
+    """A table folder with one batch, and what its counts must add up to."""
+    import datetime as dt
+
+    base = _tmp()
+    t = dt.datetime(2026, 3, 1, 12, 0, 0)
+    _land(spark, base, "gram_lines", [(i, "s", f"a b w{i % 3}\t1", t) for i in range(12)])
+    return base, 12
+
+
+def test_first_restart_after_a_stop_behind_the_sink_commit_succeeds(spark):
+    base, total = _landed_twice(spark)
+    out = os.path.join(_tmp(), "stopped")
+    jobs.stream_fold_counts(spark, base, out)
+    # As if the query had stopped before it noted the batch as done.
+    for name in os.listdir(f"{out}/checkpoint/commits"):
+        os.remove(f"{out}/checkpoint/commits/{name}")
+    assert sum(r.r0 + r.r1 for r in jobs.stream_fold_counts(spark, base, out).collect()) == total
+
+
+def test_half_written_marker_loses_nothing(spark):
+    base, total = _landed_twice(spark)
+    out = os.path.join(_tmp(), "half")
+    marker = f"{out}/counts/delta/_commits/batch={0:012d}"
+    os.makedirs(os.path.dirname(marker))
+    open(marker, "w").close()
+    assert sum(r.r0 + r.r1 for r in jobs.stream_fold_counts(spark, base, out).collect()) == total

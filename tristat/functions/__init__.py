@@ -1,43 +1 @@
 """Column expressions shared by the operators."""
-
-from tristat.functions.text import (
-    TOKEN_PATTERN,
-    comma_pieces,
-    context_of,
-    cut_trigram,
-    fold_of,
-    hash_bucket,
-    ieee_divide,
-    is_trigram,
-    java_trim,
-    ngram_of,
-    piece_count,
-    strict_double,
-    strict_long,
-    tail_tokens,
-    third_piece,
-    utc_day,
-    utc_hour,
-    whitespace_tokens,
-)
-
-__all__ = [
-    "TOKEN_PATTERN",
-    "comma_pieces",
-    "context_of",
-    "cut_trigram",
-    "fold_of",
-    "hash_bucket",
-    "ieee_divide",
-    "is_trigram",
-    "java_trim",
-    "ngram_of",
-    "piece_count",
-    "strict_double",
-    "strict_long",
-    "tail_tokens",
-    "third_piece",
-    "utc_day",
-    "utc_hour",
-    "whitespace_tokens",
-]

@@ -147,10 +147,11 @@ def ieee_divide(num: Column, den: Column) -> Column:
     """``num / den`` on doubles with IEEE 754 results for a zero divisor.
 
     ANSI mode raises on division by zero; a saved total of 0 must instead
-    give Infinity (or NaN for 0/0), as double arithmetic does.
+    give Infinity (or NaN for 0/0), as double arithmetic does.  Null if either is null.
     """
     return (
-        F.when(den != 0, num / den)
+        F.when(num.isNull() | den.isNull(), F.lit(None).cast("double"))
+        .when(den != 0, num / den)
         .when(num > 0, F.lit(float("inf")))
         .when(num < 0, F.lit(float("-inf")))
         .otherwise(F.lit(float("nan")))

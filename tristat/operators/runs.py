@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tristat.functions.text import strict_double, strict_long
 from tristat.operators.estimation import canonical_tag, probability
 from tristat.operators.joins import broadcast_checked
+from tristat.sources.commits import commit_batch, latest
 from tristat.sources.tsv import parse_total
 
 LINE_KEY = ["run_id", "file", "line_no"]
@@ -193,6 +194,15 @@ def upsert_latest_scores(scores: DataFrame, current: DataFrame | None = None) ->
     return latest.select("ngram", F.col("s.probability").alias("probability"), F.col("s.run_id").alias("run_id"))
 
 
+def merge_scores(scores: DataFrame, table_dir: str) -> DataFrame:
+    """Merge runs' scores into the table kept at ``table_dir`` and return its new version."""
+    spark = scores.sparkSession
+    before = latest(spark, table_dir)
+    current = spark.read.parquet(before[1]) if before else None
+    version = int(before[0].partition("=")[2]) + 1 if before else 0
+    return spark.read.parquet(commit_batch(upsert_latest_scores(scores, current), table_dir, f"version={version:012d}"))
+
+
 def compare_runs(scores: DataFrame, old_run: int, new_run: int) -> DataFrame:
     """Trigram-by-trigram comparison of two runs: ``added``, ``removed``, ``changed`` or ``same``.
 

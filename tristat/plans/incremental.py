@@ -1,71 +1,51 @@
-"""Fold counts kept current by merging one landing day at a time.
-
-The stored table is a folder of committed batches, one per UTC landing day:
-each holds the day's newly counted records and its count delta per trigram.
-Current counts are the per-trigram sum of the committed deltas (merge on
-read), so a batch writes only its own rows instead of rewriting the whole
-table.  Batches commit through append-only markers (see
-``tristat.sources.commits``): a restarted run skips committed days and
-redoes the rest, so nothing is counted twice and nothing is deleted.
+"""Fold counts kept current by merging what has landed since the last run.
+
+The stored table is a folder of committed runs.  Each holds the records it
+counted and its count delta per trigram and UTC landing day; current counts are
+the sum of all deltas (merge on read).  A run takes every accepted record that
+isn't stored yet, whatever its day, so records that land late, or after a run
+in the middle of a day, are counted by the next one.  Runs commit through
+append-only markers (see ``tristat.sources.commits``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tristat.functions.text import utc_day
-from tristat.operators.counting import fold_counts
 from tristat.operators.records import RECORD_KEY, accepted_records
-from tristat.sources.commits import commit_batch, committed
-
-COUNTS_SCHEMA = "ngram string, r0 bigint, r1 bigint, day date"
+from tristat.sources.commits import commit_batch, committed, read_committed
 
+RECORDS_SCHEMA = "shard string, record_id bigint, ngram string, fold int, day date"
+COUNTS_SCHEMA = "ngram string, day date, r0 bigint, r1 bigint"
 
-def merge_batch(records: DataFrame, table_dir: str, day: str, seen_paths: list[str]) -> tuple[str, str]:
-    """Count one day's records that no committed earlier batch has counted.
-
-    Returns the committed folders of the day's records and of its delta.
-    """
-    spark = records.sparkSession
-    batch = records
-    if seen_paths:
-        seen = spark.read.parquet(*seen_paths).select(*RECORD_KEY)
-        batch = batch.join(seen, RECORD_KEY, "left_anti")
-    kept = commit_batch(batch.select(*RECORD_KEY, "ngram", "fold"), f"{table_dir}/records", f"day={day}")
-    delta = fold_counts(spark.read.parquet(kept)).withColumn("day", F.lit(day).cast("date"))
-    return kept, commit_batch(delta, f"{table_dir}/delta", f"day={day}")
 
-
-def current_counts(spark, table_dir: str) -> DataFrame:
-    """Counts over all committed batches, with the latest day that changed each trigram."""
-    paths = list(committed(spark, f"{table_dir}/delta").values())
-    if not paths:
-        return spark.createDataFrame([], "ngram string, r0 bigint, r1 bigint, last_day date")
-    deltas = spark.read.schema(COUNTS_SCHEMA).parquet(*paths)
-    return deltas.groupBy("ngram").agg(
+def current_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Counts over all committed runs, with the latest landing day that changed each trigram."""
+    return read_committed(spark, f"{table_dir}/delta", COUNTS_SCHEMA).groupBy("ngram").agg(
         F.sum("r0").cast("bigint").alias("r0"), F.sum("r1").cast("bigint").alias("r1"), F.max("day").alias("last_day")
     )
 
 
-def day_rows(gram_lines: DataFrame, day: str) -> DataFrame:
-    """Rows landed on ``day`` (UTC), as a range filter the Parquet scan can push down."""
-    start = F.to_timestamp(F.lit(f"{day} 00:00:00+00:00"))
-    end = start + F.expr("INTERVAL 1 DAY")
-    return gram_lines.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))
-
+def merge_landed(gram_lines: DataFrame, table_dir: str, seed: int = 42) -> DataFrame:
+    """Count every accepted record of ``gram_lines`` that ``table_dir`` hasn't counted; return the current counts.
 
-def run_daily_batches(gram_lines: DataFrame, table_dir: str, seed: int = 42) -> DataFrame:
-    """Apply every landing day in order, skipping days already committed under ``table_dir``."""
+    A run that stopped between its two commits is completed first, from the
+    records it had stored.
+    """
     spark = gram_lines.sparkSession
-    days = sorted(str(r[0]) for r in gram_lines.select(utc_day("landed_at")).distinct().collect())
-    deltas_done = committed(spark, f"{table_dir}/delta")
-    records_done = committed(spark, f"{table_dir}/records")
-    for day in days:
-        batch = f"day={day}"
-        if batch in deltas_done:
-            continue
-        seen = [records_done[f"day={d}"] for d in days if d < day and f"day={d}" in records_done]
-        kept, delta = merge_batch(accepted_records(day_rows(gram_lines, day), seed), table_dir, day, seen)
-        records_done[batch], deltas_done[batch] = kept, delta
+    stored = committed(spark, f"{table_dir}/records")
+    landed = accepted_records(gram_lines, seed, extra_cols=("landed_at",))
+    pending = landed.select(*RECORD_KEY, "ngram", "fold", utc_day("landed_at").alias("day"))
+    if stored:
+        pending = pending.join(read_committed(spark, f"{table_dir}/records", RECORDS_SCHEMA), RECORD_KEY, "left_anti")
+    run = f"run={len(stored):012d}"
+    stored[run] = commit_batch(pending, f"{table_dir}/records", run)
+    counted = committed(spark, f"{table_dir}/delta")
+    for name in sorted(stored.keys() - counted.keys()):
+        delta = spark.read.schema(RECORDS_SCHEMA).parquet(stored[name]).groupBy("ngram", "day").agg(
+            F.sum(1 - F.col("fold")).cast("bigint").alias("r0"), F.sum("fold").cast("bigint").alias("r1")
+        )
+        commit_batch(delta, f"{table_dir}/delta", name)
     return current_counts(spark, table_dir)

@@ -164,8 +164,3 @@ def export_counts_tsv(counts: DataFrame, out_dir: str) -> DataFrame:
     """Write counts as headerless TSV (fails if ``out_dir`` exists) and read the lines back."""
     write_tsv(counts, out_dir, "ngram", "r0", "r1")
     return counts.sparkSession.read.option("lineSep", "\n").text(out_dir).withColumnRenamed("value", "line")
-
-
-def work_for(spark: SparkSession, job: str) -> str:
-    """A fresh output folder for one run of ``job``."""
-    return new_work_dir(spark, job)

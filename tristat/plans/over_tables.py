@@ -68,9 +68,9 @@ def filter_trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
     return records.filter_trigrams(records.extract_ngrams(_gram_lines(spark, base_dir)))
 
 
-def assign_folds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct accepted records with their seed-42 fold."""
-    return _accepted(spark, base_dir).select("shard", "record_id", "ngram", "fold")
+def assign_folds(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Distinct accepted records with their fold under ``seed``."""
+    return _accepted(spark, base_dir, seed).select("shard", "record_id", "ngram", "fold")
 
 
 def dedupe_gram_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -262,11 +262,11 @@ def lookup_request_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookup.lookup_request_stats(read_table(spark, base_dir, "lookup_requests"), ordering.sort_keys(model))
 
 
-def write_sorted_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The sorted model written as TSV part files; ``position, line`` in file order."""
+def write_sorted_model(spark: SparkSession, base_dir: str, single_file: bool = False) -> DataFrame:
+    """The sorted model written as TSV part files, or as one; ``position, line`` in file order."""
     model, work = _model(spark, base_dir, "write-sorted")
     positioned = model_jobs.positioned_model(model, work)
-    tsv.write_sorted_model(positioned, f"{work}/model")
+    tsv.write_sorted_model(positioned, f"{work}/model", single_file)
     return positioned.select("position", tsv.tsv_line("ngram", "probability").alias("line"))
 
 
@@ -574,11 +574,14 @@ def merge_saved_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def upsert_latest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current score per trigram from the latest readable run holding it, kept as a table."""
+def upsert_latest_scores(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Current score per trigram from the latest readable run holding it, merged into a stored table.
+
+    ``table_dir`` holds the table's committed versions; each call merges the
+    saved runs into the latest one.  Without it a new table is made.
+    """
     parsed = runs.parse_scores(read_table(spark, base_dir, "saved_scores"))
-    merged = runs.upsert_latest_scores(runs.readable_lines(parsed))
-    return materialize(merged, f"{new_work_dir(spark, 'latest-scores')}/scores.parquet")
+    return runs.merge_scores(runs.readable_lines(parsed), table_dir or new_work_dir(spark, "latest-scores"))
 
 
 def totals_from_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -609,7 +612,7 @@ def compare_run_scores(spark: SparkSession, base_dir: str, old_run: int | None =
 
 
 def incremental_fold_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fold counts merged batch by batch (one landing day each) into a stored table."""
-    from tristat.plans.incremental import run_daily_batches
+    """Fold counts of a stored table into which every record that it lacks is merged."""
+    from tristat.plans.incremental import merge_landed
 
-    return run_daily_batches(_gram_lines(spark, base_dir), new_work_dir(spark, "incremental"))
+    return merge_landed(_gram_lines(spark, base_dir), new_work_dir(spark, "incremental"))

@@ -1,17 +1,17 @@
 """Append-only batch commits for incremental and streaming sinks.
 
 A batch is written by an *attempt* into a folder of its own; it becomes
-visible when a commit marker naming that attempt is created.  Markers are
-created only if absent and never replaced, so a replayed or restarted batch
-either finds its commit (and its attempt is left unused) or commits once.
-Nothing is deleted or overwritten: readers simply ignore attempts that no
-marker names.
+visible when a commit marker naming that attempt appears.  A marker is written
+aside and renamed into place, so it is whole or absent, and one that stands is
+never replaced: a replayed batch is written again but commits only once.
+Nothing is deleted: readers ignore attempts that no marker names.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,18 +27,32 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def create_once(spark: SparkSession, path: str, text: str) -> bool:
-    """Create ``path`` holding ``text``; False (and nothing written) when it already exists."""
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        return False
-    try:
-        out = fs.create(hpath, False)
-    except Exception:  # another writer created it first
+    """Create ``path`` holding ``text`` in one step; False when it already exists.
+
+    An empty file, which an interrupted writer may have left, counts as absent.
+    Any other storage error is raised.
+    """
+    if read_text(spark, path):
         return False
+    folder, _, name = path.rpartition("/")
+    aside = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    fs, hpath = _fs(spark, aside)
+    out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    sc = spark.sparkContext
+    how = sc._jvm.org.apache.hadoop.fs.Options.Rename
+    options = sc._gateway.new_array(how, 1)
+    options[0] = how.OVERWRITE if exists(spark, path) else how.NONE
+    context = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    try:
+        context.rename(hpath, sc._jvm.org.apache.hadoop.fs.Path(path), options)
+    except Py4JJavaError as e:
+        if e.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+            raise
+        return False  # another writer was first
     return True
 
 
@@ -73,25 +87,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def commit_batch(df: DataFrame, root: str, batch: str) -> str:
     """Write ``df`` as a new attempt of ``batch`` under ``root`` and commit it once.
 
-    Returns the committed attempt's folder (this attempt's, or an earlier one's
-    when the batch had already been committed).
+    ``df`` is always evaluated, also when the batch had been committed before:
+    a streaming query that replays a batch needs its state written again.
+    Returns the committed attempt's folder (this attempt's, or the earlier one's).
     """
     spark = df.sparkSession
     marker = f"{root}/_commits/{batch}"
-    done = read_text(spark, marker)
-    if done is not None:
-        return done
     attempt = f"{root}/{batch}/attempt={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(attempt)
     create_once(spark, marker, attempt)
     return read_text(spark, marker)
 
 
-def committed(spark: SparkSession, root: str) -> dict[str, str]:
-    """Committed batches under ``root``: batch name to attempt folder."""
+def committed(spark: SparkSession, root: str, after: str = "") -> dict[str, str]:
+    """Committed batches under ``root`` named later than ``after``: batch name to attempt folder."""
     out = {}
     for name in list_names(spark, f"{root}/_commits"):
-        if name.startswith(".") or name.endswith(".crc"):
+        if name.startswith(".") or name <= after:
             continue
         text = read_text(spark, f"{root}/_commits/{name}")
         if text:
@@ -99,6 +111,14 @@ def committed(spark: SparkSession, root: str) -> dict[str, str]:
     return out
 
 
+def latest(spark: SparkSession, root: str) -> tuple[str, str] | None:
+    """Name and attempt folder of the last committed batch; opens no other marker."""
+    for name in reversed(list_names(spark, f"{root}/_commits")):
+        if not name.startswith(".") and (text := read_text(spark, f"{root}/_commits/{name}")):
+            return name, text
+    return None
+
+
 def read_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Union of all committed attempts under ``root``."""
     paths = list(committed(spark, root).values())
@@ -115,10 +135,9 @@ def read_merged(spark: SparkSession, root: str, schema: str, keys: list[str], su
     """
     from pyspark.sql import functions as F
 
-    snapshots = committed(spark, f"{root}/snapshot")
-    deltas = committed(spark, f"{root}/delta")
-    last = max(snapshots) if snapshots else None
-    paths = ([snapshots[last]] if last else []) + [p for b, p in sorted(deltas.items()) if last is None or b > last]
+    last, snapshot = latest(spark, f"{root}/snapshot") or ("", None)
+    deltas = committed(spark, f"{root}/delta", after=last)
+    paths = ([snapshot] if snapshot else []) + [p for _, p in sorted(deltas.items())]
     if not paths:
         return spark.createDataFrame([], schema)
     parts = spark.read.schema(schema).parquet(*paths)

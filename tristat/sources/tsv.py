@@ -34,7 +34,12 @@ def write_tsv(df: DataFrame, path: str, *cols: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files, split on LF only: ``line string``."""
+    """Lines of plain text files, ended by LF, CRLF or CR: ``line string``."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def read_stage_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a saved stage, split on LF only, so a CR inside a key stays part of it: ``line string``."""
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
@@ -59,7 +64,7 @@ def read_stage(spark: SparkSession, path: str, kind: str) -> DataFrame:
     Extra fields after the declared ones are ignored.
     """
     fields = parse_stage_line("line", kind)
-    df = read_lines(spark, path).select(*fields)
+    df = read_stage_lines(spark, path).select(*fields)
     ok = F.lit(True)
     for name, _ in STAGE_FIELDS[kind]:
         ok = ok & F.col(name).isNotNull()
@@ -103,22 +108,24 @@ def parse_total(text: Column | str) -> Column:
 
 
 def read_total(spark: SparkSession, path: str) -> DataFrame:
-    """Reload a stored total as a one-row ``n bigint`` frame."""
+    """Reload a stored total as a one-row ``n bigint`` frame; ``ValueError`` if the file isn't a whole number."""
     whole = spark.read.option("wholetext", "true").text(path)
-    return whole.select(parse_total("value").alias("n"))
+    total = whole.select(parse_total("value").alias("n")).first()
+    if total is None or total.n is None:
+        raise ValueError(f"unreadable total at {path}")
+    return spark.createDataFrame([total], "n bigint")
 
 
 def write_sorted_model(sorted_model: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``ngram<TAB>probability`` lines in the frame's global order.
 
     ``sorted_model`` must carry a ``position`` column.  The rows are range
-    partitioned on it, so part files read in name order give the global order;
-    with ``single_file`` the sorted ranges are concatenated by one writer task.
+    partitioned on it, so part files read in name order give the global order.
+    With ``single_file`` the one writer task sorts all rows itself (spilling to
+    disk as needed): Spark promises no order among partitions that are merged.
     """
-    ordered = sorted_model.select("position", tsv_line("ngram", "probability").alias("value"))
-    ordered = ordered.orderBy("position")
-    if single_file:
-        ordered = ordered.coalesce(1)
+    lines = sorted_model.select("position", tsv_line("ngram", "probability").alias("value"))
+    ordered = lines.repartition(1).sortWithinPartitions("position") if single_file else lines.orderBy("position")
     ordered.select("value").write.mode("errorifexists").text(path)
 
 
