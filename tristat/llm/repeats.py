@@ -40,9 +40,9 @@ from tristat.llm.hashing import between, mix, running
 LENGTH = 50
 ROLL = 16  # bytes under the rolling hash
 
-# Bits of a trigger that the broadcast bitmaps tell apart (32 MB each).  Where a
+# Bits of a trigger that the broadcast bitmaps tell apart (16 MB each).  Where a
 # corpus fills them, more phrases are compared, with the same result.
-KEPT_BITS = 28
+KEPT_BITS = 27
 
 STEP = 0x9E3779B97F4A7C15
 
@@ -100,7 +100,7 @@ def part_bits(documents: DataFrame) -> int:
     return min(16, (4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
 
 
-def shared_triggers(documents: DataFrame, text: str) -> tuple[bytes, bytes]:
+def shared_triggers(documents: DataFrame, text: str) -> tuple[bytearray, bytearray]:
     """Bitmaps of the triggers (their leading bits) that occur twice, and of those that do so in different phrases."""
     bits = part_bits(documents)
 
@@ -142,7 +142,7 @@ def shared_triggers(documents: DataFrame, text: str) -> tuple[bytes, bytes]:
     for row in found.mapInArrow(compare, "part int, twice binary, differ binary").toLocalIterator():
         for bitmap, own in zip(out, row[1:]):
             bitmap[row.part * size : (row.part + 1) * size] = own
-    return bytes(out[0]), bytes(out[1])
+    return out
 
 
 # Of each slice of text and part: the dictionary's phrase hashes, sizes and

@@ -137,7 +137,11 @@ def count_words(labelled: DataFrame, text: str) -> Counts:
 
     size = labelled.agg(F.count("*"), F.coalesce(F.sum("y"), F.lit(0))).first()
     sums = labelled.select(text, "y").mapInArrow(count, "key bigint, n bigint, t bigint").groupBy("key")
-    found = sums.agg(F.sum("n").alias("n"), F.sum("t").alias("t")).where(F.col("n") >= LEAST_TEXTS).toArrow()
+    # Most words stand in as many toxic texts as chance has it, give or take one;
+    # without them the table is a fraction of the size.
+    by_chance = F.col("n") * F.lit((size[1] + 0.5) / (size[0] + 1))
+    told = (F.col("n") >= LEAST_TEXTS) & (F.abs(F.col("t") - by_chance) >= 1)
+    found = sums.agg(F.sum("n").alias("n"), F.sum("t").alias("t")).where(told).toArrow()
     keys = found["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     # A key that no word has keeps the table from being empty.
