@@ -65,6 +65,18 @@ def test_folds_without_ids_are_coin_flips(spark):
 
 
 def test_top_k_limits_before_the_shuffle(spark):
-    lines = _plan(over_tables.next_word_lookup(spark, data_dir("sf0.001"))).splitlines()
+    lines = _plan(over_tables.context_top_k(spark, data_dir("sf0.001"))).splitlines()
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(context" in line)
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange + 1 :])
+
+
+def test_texts_are_split_once(spark):
+    grams = over_tables.trigrams_from_documents(spark, data_dir("sf0.001"))
+    plan = grams._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+    assert plan.index("split(") < plan.index("Repartition")
+
+
+def test_lookup_ranks_through_positions(spark):
+    plan = _plan(over_tables.next_word_lookup(spark, data_dir("sf0.001")))
+    assert "Window [row_number" not in plan and "Window [rank" not in plan

@@ -11,6 +11,7 @@ import duckdb
 import pytest
 
 from tests.conftest import same_rows
+from tristat.operators import lookup
 from tristat.plans import expected_sql as sql
 from tristat.plans import over_tables as q
 
@@ -52,3 +53,22 @@ def test_skewed_table(spark, skewed_dir, query, statement):
     con.execute("SET TimeZone = 'UTC'")
     con.execute(f"CREATE VIEW gram_lines AS SELECT * FROM read_parquet('{skewed_dir}/gram_lines.parquet/*.parquet')")
     assert same_rows(got, con.sql(statement).fetchall()) is None
+
+
+def test_many_next_words_of_a_hot_context(spark):
+    # Made-up model: one context with far more next words than any other.
+    model = spark.range(6000).selectExpr(
+        "if(id % 10 = 0, 'rare one', 'the hot') as context", "concat('w', id) as w3", "double(id % 1000) / 1000 as probability"
+    )
+    requests = spark.createDataFrame(
+        [(1, "the hot", 5000), (2, "the hot", None), (3, "rare one", 3), (4, "unknown one", 2), (5, None, 4), (6, "the hot", 0)],
+        "request_id bigint, context string, k int",
+    )
+    rows = sorted(model.collect(), key=lambda r: (-r.probability, r.w3))
+    want = [
+        (request, rank, r.w3, r.probability)
+        for request, context, k in [(1, "the hot", 5000), (2, "the hot", 10), (3, "rare one", 3)]
+        for rank, r in enumerate([r for r in rows if r.context == context][:k], 1)
+    ]
+    got = [tuple(r) for r in lookup.next_word_lookup(requests, model).collect()]
+    assert same_rows(got, want) is None

@@ -125,14 +125,6 @@ def whitespace_tokens(line: Column | str) -> Column:
     return F.filter(F.split(_col(line), SEPARATOR_PATTERN), lambda t: t != "")
 
 
-def tail_tokens(line: Column | str) -> Column:
-    """Whitespace tokens of a line without its first token."""
-    toks = whitespace_tokens(line)
-    return F.when(F.size(toks) > 1, F.slice(toks, 2, 1 << 30)).otherwise(
-        F.array().cast("array<string>")
-    )
-
-
 def utc_day(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

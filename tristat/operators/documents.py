@@ -16,9 +16,13 @@ def trigrams_from_documents(documents: DataFrame, carry: tuple[str, ...] = ()) -
     document's array, so the work splits by document and stays in generated
     code (no shuffle, no window).  ``carry`` names document columns to keep on
     every window.
+
+    The outer explode keeps the planner from adding filters on the array, each
+    of which would split every text once more; the filter on places drops short
+    documents.
     """
-    toks = documents.select("doc_id", *carry, whitespace_tokens("text").alias("w")).where(F.size("w") >= 3)
-    starts = toks.select("doc_id", *carry, "w", F.posexplode("w").alias("i", "t")).where(
+    toks = documents.select("doc_id", *carry, whitespace_tokens("text").alias("w"))
+    starts = toks.select("doc_id", *carry, "w", F.posexplode_outer("w").alias("i", "t")).where(
         F.col("i") < F.size("w") - 2
     )
     return starts.select(

@@ -5,19 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped whole to every task.  Class tables hold
-# at most about sqrt(2N) rows per fold, run tables one row per run.
+from tristat.workspace import materialize, new_work_dir
+
+# Largest class table, in rows of five numbers, that is shipped whole to every
+# task.  Class tables hold at most about sqrt(2N) rows per fold.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Largest side of any other join, in bytes, that is shipped whole to every task.
+BROADCAST_MAX_BYTES = 64 << 20
+
+
+def row_bytes(df: DataFrame) -> F.Column:
+    """Size of a row in memory: 16 bytes a column, and the bytes of its strings."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    return sum(texts, F.lit(16 * len(df.columns)).cast("bigint"))
+
 
-def broadcast_checked(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint when it holds at most ``max_rows`` rows.
+def broadcast_checked(small: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``small`` with a broadcast hint when its rows take at most ``max_bytes``.
 
-    The frame is persisted before it is counted, so the join reuses the rows
-    that were counted instead of computing them again (lost blocks are
-    recomputed from lineage).  Above the limit the frame is returned unhinted
-    and the planner falls back to a shuffle join (with adaptive skew handling).
+    The frame is written before it is measured, so the join reads the rows that
+    were measured, also after an executor is lost.  Above the limit it has no
+    hint, and the planner joins by a shuffle (with adaptive skew handling).
     """
-    small = small.persist()
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
+    small = materialize(small, f"{new_work_dir(small.sparkSession, 'join-side')}/rows.parquet")
+    size = small.agg(F.sum(row_bytes(small))).first()[0] or 0
+    return F.broadcast(small) if size <= max_bytes else small

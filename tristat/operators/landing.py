@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tristat.functions.text import utc_hour
-from tristat.operators.ordering import number_rows
+from tristat.operators.ordering import with_previous
 
 
 def hourly_landing(rows: DataFrame, work: str) -> DataFrame:
@@ -14,23 +14,16 @@ def hourly_landing(rows: DataFrame, work: str) -> DataFrame:
 
     A row is late when it landed more than one hour after the shard's record
     with the next smaller ``record_id``.  Records (copies share every column)
-    are numbered in ``(shard, record_id)`` order by a range-partitioned sort,
-    and each is paired with its predecessor by an equi-join on the position,
-    which hash-partitions evenly: no shard is ever gathered into one task.
+    are sorted by ``(shard, record_id)`` over many tasks, and each is compared
+    with the one before it: no shard is ever gathered into one task.
     """
     recs = rows.groupBy("shard", "record_id").agg(
         F.min("landed_at").alias("landed_at"), F.count("*").alias("copies")
     )
-    numbered = number_rows(recs, [F.col("shard").asc(), F.col("record_id").asc()], f"{work}/ordered.parquet")
-    prev = numbered.select(
-        (F.col("position") + 1).alias("position"),
-        F.col("shard").alias("prev_shard"),
-        F.col("landed_at").alias("prev_landed"),
-    )
-    paired = numbered.join(prev, "position", "left")
-    late = (
-        (F.col("prev_shard") == F.col("shard"))
-        & (F.col("landed_at") > F.col("prev_landed") + F.expr("INTERVAL 1 HOUR"))
+    order = [F.col("shard").asc(), F.col("record_id").asc()]
+    paired = with_previous(recs, order, ["shard", "landed_at"], f"{work}/ordered.parquet")
+    late = (F.col("previous.shard") == F.col("shard")) & (
+        F.col("landed_at") > F.col("previous.landed_at") + F.expr("INTERVAL 1 HOUR")
     )
     return paired.groupBy("shard", utc_hour("landed_at").alias("hour")).agg(
         F.sum("copies").cast("bigint").alias("rows"),

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from tristat.functions.text import utc_day
 from tristat.operators.joins import broadcast_checked
-from tristat.operators.ordering import best_per_pair, running_total, top_k_per_context
+from tristat.operators.ordering import (
+    best_per_pair,
+    lookup_order,
+    number_rows,
+    rank_by_position,
+    running_total,
+    top_k_per_context,
+)
+from tristat.workspace import new_work_dir
 
 DEFAULT_K = 10
 
@@ -15,20 +23,31 @@ DEFAULT_K = 10
 def next_word_lookup(requests: DataFrame, model: DataFrame, default_k: int = DEFAULT_K) -> DataFrame:
     """Per request, its ``k`` most probable next words: ``request_id, rank, w3, probability``.
 
-    Contexts match byte for byte.  The model is cut to the largest ``k`` asked
-    for per context (a partial limit runs before the shuffle), then joined to
-    the requests on the context; adaptive execution splits a hot context's
-    request partition.
+    Contexts match byte for byte.  Only contexts that are asked for are ranked,
+    by their rows' places in one sort that spreads a hot context over many
+    tasks, whatever ``k`` is.
     """
-    reqs = requests.where(F.col("context").isNotNull()).select(
-        "request_id", "context", F.coalesce(F.col("k"), F.lit(default_k)).alias("k")
-    )
-    max_k = reqs.agg(F.max("k")).first()[0]
-    if max_k is None or max_k <= 0:
-        return requests.sparkSession.createDataFrame([], "request_id bigint, rank int, w3 string, probability double")
-    top = top_k_per_context(best_per_pair(model), int(max_k))
+    pairs = best_per_pair(model.join(asked_contexts(requests, default_k), "context", "left_semi"))
+    work = new_work_dir(requests.sparkSession, "lookup")
+    positioned = number_rows(pairs, lookup_order(), f"{work}/asked.parquet")
+    return answer_requests(requests, rank_by_position(positioned, ties_share_rank=False), default_k)
+
+
+def asked_contexts(requests: DataFrame, default_k: int = DEFAULT_K) -> DataFrame:
+    """Every context asked for and the most next words wanted of it: ``context, most``."""
+    wanted = requests.where(F.col("context").isNotNull()).groupBy("context")
+    return broadcast_checked(wanted.agg(F.max(F.coalesce("k", F.lit(default_k))).alias("most")))
+
+
+def answer_requests(requests: DataFrame, ranked: DataFrame, default_k: int = DEFAULT_K) -> DataFrame:
+    """Requests answered from ranked next words (``context, rank, w3, probability``).
+
+    Each context is cut to the most next words wanted of it before requests are joined.
+    """
+    top = ranked.join(asked_contexts(requests, default_k), "context").where(F.col("rank") <= F.col("most"))
+    wanted = requests.select("request_id", "context", F.coalesce("k", F.lit(default_k)).alias("k"))
     return (
-        reqs.join(top, "context")
+        wanted.join(top.select("context", "rank", "w3", "probability"), "context")
         .where(F.col("rank") <= F.col("k"))
         .select("request_id", F.col("rank").cast("int").alias("rank"), "w3", "probability")
     )
@@ -80,19 +99,31 @@ def lookup_request_stats(requests: DataFrame, model_contexts: DataFrame) -> Data
     )
 
 
-def next_word_entropy(conditional: DataFrame) -> DataFrame:
+def next_word_entropy(model: DataFrame) -> DataFrame:
     """Per context: continuations and the entropy (bits) of its next-word distribution.
 
-    ``conditional`` is the output of ``normalized_next_word``; contexts whose
-    scores sum to 0 have no distribution and get a null entropy.  A low
+    With ``s`` the sum of a context's scores ``p``, the entropy of the shares
+    ``p / s`` is ``log2(s) - sum(p * log2(p)) / s``, so one aggregation that
+    combines before the shuffle gives it.  Contexts whose scores sum to 0 have
+    no distribution and get a null entropy.  A low
     entropy marks a context whose next word is nearly certain, a high one a
     context where a lookup must return many candidates.
     """
-    term = F.when(F.col("p") > 0, -F.col("p") * F.log2("p")).otherwise(F.lit(0.0))
-    return conditional.groupBy("context").agg(
+    p = F.col("probability")
+    sums = best_per_pair(model).groupBy("context").agg(
         F.count("*").alias("continuations"),
-        F.when(F.count("p") > 0, F.sum(term)).alias("entropy_bits"),
-        F.max("p").alias("top_p"),
+        F.count_if(p > 0).alias("_seen"),
+        F.sum(p).alias("_sum"),
+        F.sum(F.when(p > 0, p * F.log2(p)).otherwise(F.lit(0.0))).alias("_logs"),
+        F.max(p).alias("_top"),
+    )
+    # A single word has no entropy; rounding must not give it any.
+    bits = F.when(F.col("_seen") == 1, F.lit(0.0)).otherwise(F.log2("_sum") - F.col("_logs") / F.col("_sum"))
+    return sums.select(
+        "context",
+        "continuations",
+        F.when(F.col("_sum") > 0, bits).alias("entropy_bits"),
+        F.when(F.col("_sum") > 0, F.col("_top") / F.col("_sum")).alias("top_p"),
     )
 
 

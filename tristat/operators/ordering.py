@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tristat.functions.text import context_of, cut_trigram, is_trigram, third_piece
+from tristat.workspace import materialize
 
 
 def lookup_order(*prefix: str) -> list:
@@ -93,6 +94,25 @@ def running_total(df: DataFrame, order: list, weight: str, path: str, name: str
     return tagged.join(F.broadcast(offsets), "_part").select(*df.columns, total.cast("bigint").alias(name))
 
 
+def with_previous(df: DataFrame, order: list, columns: list[str], path: str, name: str = "previous") -> DataFrame:
+    """Add ``name``: a struct of ``columns`` from the row before in ``order``, null in the first row.
+
+    Rows are range-sorted and written once.  A window inside each sort partition
+    finds the row before; a partition's first row takes the last of the one before it.
+    """
+    spark = df.sparkSession
+    tagged = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")
+    )
+    tagged.write.mode("errorifexists").parquet(path)
+    tagged = spark.read.parquet(path)
+    row = F.struct(*columns)
+    ends = tagged.groupBy("_part").agg(F.max_by(row, "_row").alias("_end"))
+    edges = ends.select("_part", F.lag("_end").over(Window.orderBy("_part")).alias("_edge"))
+    before = F.lag(row).over(Window.partitionBy("_part").orderBy("_row"))
+    return tagged.join(F.broadcast(edges), "_part").select(*df.columns, F.coalesce(before, "_edge").alias(name))
+
+
 def rank_by_position(positioned: DataFrame, ties_share_rank: bool = True) -> DataFrame:
     """Add ``rank`` within each context and ``n_in_context`` from global positions.
 
@@ -135,7 +155,7 @@ def rank_in_context(
     tasks (see ``rank_by_position``).
     """
     sizes = model.groupBy("context").agg(F.count("*").alias("_rows"))
-    hot = sizes.where(F.col("_rows") > hot_rows).select("context").persist()
+    hot = materialize(sizes.where(F.col("_rows") > hot_rows).select("context"), f"{work}/hot-list.parquet")
     n_hot = hot.count()
     w = Window.partitionBy("context").orderBy(F.col("probability").desc(), F.col("w3").asc())
     fn = F.rank() if ties_share_rank else F.row_number()

@@ -9,7 +9,7 @@ record's ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tristat.functions.text import fold_of, is_trigram, ngram_of, piece_count, strict_long
@@ -24,6 +24,11 @@ def extract_ngrams(lines: DataFrame) -> DataFrame:
     )
 
 
+def accepted_keys(lines: DataFrame) -> DataFrame:
+    """Keys of accepted records, copies included, for results that copies don't change."""
+    return extract_ngrams(lines).where(is_trigram("ngram"))
+
+
 def filter_trigrams(ngrams: DataFrame) -> DataFrame:
     """Keep keys of at least three single-space pieces and report the piece count."""
     return ngrams.withColumn("n_tokens", piece_count("ngram")).where(F.col("n_tokens") >= 3)
@@ -52,7 +57,7 @@ def assign_folds(records: DataFrame, seed=42, id_cols=("shard", "record_id")) ->
     return records.withColumn("fold", fold_of(seed, *id_cols))
 
 
-def accepted_records(gram_lines: DataFrame, seed=42, extra_cols: tuple[str, ...] = ()) -> DataFrame:
+def accepted_records(gram_lines: DataFrame, seed=42, extra_cols: tuple[str | Column, ...] = ()) -> DataFrame:
     """Distinct accepted records with their key and fold: ``shard, record_id, ngram, fold``.
 
     Nulls and non-trigrams are filtered before the de-duplication shuffle so

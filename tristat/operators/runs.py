@@ -10,7 +10,6 @@ gathered into one task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from tristat.operators.estimation import canonical_tag, probability
 from tristat.operators.joins import broadcast_checked
 from tristat.sources.commits import commit_batch, latest
 from tristat.sources.tsv import parse_total
+from tristat.workspace import materialize, new_work_dir
 
 LINE_KEY = ["run_id", "file", "line_no"]
 
@@ -116,10 +116,10 @@ def run_class_stats(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def run_wide_stats(lines: DataFrame) -> DataFrame:
     """Each readable counts line with its run's four class statistics.
 
-    ``lines`` feeds both class tables and the join, so it is kept (memory,
-    spilling to disk) rather than parsed again for each.
+    ``lines`` feeds both class tables and the join, so it is written once
+    rather than parsed again for each.
     """
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    lines = materialize(lines, f"{new_work_dir(lines.sparkSession, 'run-lines')}/lines.parquet")
     s0, s1 = run_class_stats(lines)
     return lines.join(broadcast_checked(s0), ["run_id", "r0"]).join(broadcast_checked(s1), ["run_id", "r1"])
 
@@ -153,8 +153,9 @@ def score_tagged_runs(parsed_tags: DataFrame, totals: DataFrame) -> tuple[DataFr
     consistent = F.lit(True)
     for tag in ("nr0", "nr1", "tr01", "tr10"):
         consistent = consistent & F.col(tag).isNotNull() & (F.col(tag) == F.col(f"{tag}_hi"))
-    # Both the run verdicts and the scores read this table; keep it instead of aggregating twice.
-    wide = wide.withColumn("complete", consistent).persist(StorageLevel.MEMORY_AND_DISK)
+    # Both the run verdicts and the scores read this table; write it instead of aggregating twice.
+    work = new_work_dir(parsed_tags.sparkSession, "run-tags")
+    wide = materialize(wide.withColumn("complete", consistent), f"{work}/wide.parquet")
     ngram_status = wide.groupBy("run_id").agg(F.bool_and("complete").alias("ngrams_ok"))
     status = (
         line_status.join(ngram_status, "run_id", "left")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tristat.functions.text import comma_pieces, java_trim, whitespace_tokens
+from tristat.operators.joins import broadcast_checked
 
 
 def normalize_term(piece) -> F.Column:
@@ -60,12 +61,12 @@ def tail_token_counts(lines: DataFrame) -> DataFrame:
 def term_counts_by_source(lines: DataFrame) -> DataFrame:
     """Per source: each term's count and its share of the source's pieces.
 
-    The per-source totals are a second aggregation over the (small) per-term
-    result, joined back on the source.
+    The totals of the sources come from the lines and are broadcast if small,
+    so the terms of a large source never meet in one task.
     """
     counts = count_terms(explode_terms(lines, keys=("source",)), by=("source",))
-    totals = counts.groupBy("source").agg(F.sum("n").alias("pieces"))
-    return counts.join(totals, "source").select(
+    totals = lines.groupBy("source").agg(F.sum(F.size(comma_pieces("line"))).alias("pieces"))
+    return counts.join(broadcast_checked(totals), "source").select(
         "source", "term", "n", (F.col("n").cast("double") / F.col("pieces").cast("double")).alias("share")
     )
 

@@ -131,7 +131,6 @@ HEAVY_HITTER_TRIGRAMS = "WITH " + COUNTS + """
 SELECT ngram, (r0 + r1)::BIGINT AS count_estimate FROM counts
 WHERE (r0 + r1)::DOUBLE >= 0.001 * (SELECT sum(r0 + r1) FROM counts)::DOUBLE"""
 
-DISTINCT_FOR_ESTIMATE = "WITH " + ACCEPTED + "\nSELECT count(DISTINCT ngram)::BIGINT AS v FROM acc"
 
 MULTI_SEED_MODEL = """
 WITH recs AS (

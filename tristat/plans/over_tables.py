@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tristat.functions.text import hash_bucket, strict_long
+from tristat.functions.text import context_of, hash_bucket, strict_long
 from tristat.operators import (
     counting,
     documents,
@@ -105,17 +105,16 @@ def fold_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weighted_fold_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fold counts weighted by each record's match count (records with an unreadable count drop)."""
-    recs = records.accepted_records(_gram_lines(spark, base_dir), 42, extra_cols=("line",))
-    weighted = recs.withColumn("weight", strict_long(F.get(F.split("line", "\t"), 2))).where(
-        F.col("weight").isNotNull()
-    )
-    counts = counting.fold_counts(weighted, weight_col="weight")
+    weight = strict_long(F.get(F.split("line", "\t"), 2)).alias("weight")
+    recs = records.accepted_records(_gram_lines(spark, base_dir), 42, extra_cols=(weight,))
+    counts = counting.fold_counts(recs.where(F.col("weight").isNotNull()), weight_col="weight")
     return counts.withColumn("n", F.col("r0") + F.col("r1"))
 
 
 def corpus_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """The corpus size N; also stored as bare decimal digits beside the run."""
-    total = counting.corpus_total(_counts(spark, base_dir))
+    accepted = records.accepted_keys(_gram_lines(spark, base_dir)).select(*records.RECORD_KEY)
+    total = records.dedupe_records(accepted).agg(F.count("*").alias("n"))
     n = tsv.write_total(total, f"{new_work_dir(spark, 'corpus-total')}/N.txt")
     return spark.createDataFrame([(n,)], "n bigint")
 
@@ -188,7 +187,7 @@ def context_shard_plan(spark: SparkSession, base_dir: str, capacity: int = 1000)
 
 def approx_distinct_trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct accepted trigrams."""
-    return sketches.approx_distinct_trigrams(_accepted(spark, base_dir, seed=None))
+    return sketches.approx_distinct_trigrams(records.accepted_keys(_gram_lines(spark, base_dir)))
 
 
 def heavy_hitter_trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,7 +197,7 @@ def heavy_hitter_trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_context_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quantiles of distinct next words per context."""
-    per_ctx = sketches.context_continuations(_accepted(spark, base_dir, seed=None))
+    per_ctx = sketches.context_continuations(records.accepted_keys(_gram_lines(spark, base_dir)))
     return sketches.approx_context_quantiles(per_ctx)
 
 
@@ -247,7 +246,7 @@ def normalized_next_word(spark: SparkSession, base_dir: str) -> DataFrame:
 def next_word_entropy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per context: continuations, next-word entropy in bits and the top conditional probability."""
     model, _ = _model(spark, base_dir, "entropy")
-    return lookup.next_word_entropy(lookup.normalized_next_word(ordering.sort_keys(model)))
+    return lookup.next_word_entropy(ordering.sort_keys(model))
 
 
 def next_word_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -258,8 +257,10 @@ def next_word_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lookup_request_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day: requests, requests with a known context, null contexts, most asked context."""
-    model, _ = _model(spark, base_dir, "request-stats")
-    return lookup.lookup_request_stats(read_table(spark, base_dir, "lookup_requests"), ordering.sort_keys(model))
+    # The model has exactly the contexts of the accepted records.
+    keys = records.accepted_keys(_gram_lines(spark, base_dir))
+    contexts = keys.select(context_of("ngram").alias("context"))
+    return lookup.lookup_request_stats(read_table(spark, base_dir, "lookup_requests"), contexts)
 
 
 def write_sorted_model(spark: SparkSession, base_dir: str, single_file: bool = False) -> DataFrame:

@@ -226,12 +226,7 @@ def stream_next_word_answers(spark: SparkSession, base_dir: str, out: str | None
     ranked = spark.read.parquet(f"{model_dir}/ranked.parquet")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        reqs = batch.where(F.col("context").isNotNull()).select(
-            "request_id", "context", F.coalesce("k", F.lit(lookup.DEFAULT_K)).alias("k")
-        )
-        got = reqs.join(ranked, "context").where(F.col("rank") <= F.col("k"))
-        answers = got.select("request_id", F.col("rank").cast("int").alias("rank"), "w3", "probability")
-        commit_batch(answers, f"{out}/answers", _batch(batch_id))
+        commit_batch(lookup.answer_requests(batch, ranked), f"{out}/answers", _batch(batch_id))
 
     run_batches(stream_table(spark, base_dir, "lookup_requests"), out, answer)
     return read_committed(spark, f"{out}/answers", "request_id bigint, rank int, w3 string, probability double")
