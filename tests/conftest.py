@@ -12,7 +12,10 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tristat.plans import model_jobs
+from tristat.workspace import new_work_dir
 
 TABLES = [
     "gram_lines",
@@ -49,6 +52,12 @@ def spark():
     session.stop()
 
 
+def scored_counts(counts: DataFrame) -> DataFrame:
+    """Fold counts scored as the model jobs do it."""
+    stage = model_jobs.counts_stage_from_counts(counts, new_work_dir(counts.sparkSession, "scored"))
+    return model_jobs.score_stage(stage)
+
+
 def duck(scale: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -8,7 +8,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tristat.operators import counting, estimation, model, ordering
+from tests.conftest import scored_counts
+from tristat.operators import counting, estimation, ordering
 
 # (ngram, r0, r1, nr0, nr1, tr01, tr10, probability), listed in lookup order.
 FIXTURE = [
@@ -44,7 +45,7 @@ def test_counts_classes_and_scores(spark):
     assert counting.corpus_total(counts).first().n == 20
     stats = {tuple(r) for r in counting.class_stats(counts).collect()}
     assert stats == CLASSES
-    scored = {r.ngram: r for r in model.score_counts(counts, broadcast_stats=True).collect()}
+    scored = {r.ngram: r for r in scored_counts(counts).collect()}
     for ngram, r0, r1, nr0, nr1, tr01, tr10, p in FIXTURE:
         row = scored[ngram]
         assert (row.r0, row.r1, row.nr0, row.nr1, row.tr01, row.tr10) == (r0, r1, nr0, nr1, tr01, tr10)
@@ -53,7 +54,7 @@ def test_counts_classes_and_scores(spark):
 
 def test_lookup_order(spark):
     counts = counting.fold_counts(_records(spark))
-    scored = model.score_counts(counts, broadcast_stats=True)
+    scored = scored_counts(counts)
     got = [r.ngram for r in ordering.sort_model(scored).collect()]
     assert got == [row[0] for row in FIXTURE]
 
@@ -104,15 +105,15 @@ def test_missing_tag_fails_scoring(spark):
 def test_split_53_46_scores_half(spark):
     rows = [("a b c", 0, i) for i in range(53)] + [("a b c", 1, 100 + i) for i in range(46)]
     counts = counting.fold_counts(spark.createDataFrame(rows, "ngram string, fold int, rid bigint"))
-    r = model.score_counts(counts, broadcast_stats=True).first()
+    r = scored_counts(counts).first()
     assert r.n == 99 and r.probability == 0.5
 
 
 def test_swapping_folds_changes_no_score(spark):
     recs = _records(spark)
     swapped = recs.withColumn("fold", 1 - F.col("fold"))
-    a = {r.ngram: r.probability for r in model.score_counts(counting.fold_counts(recs), broadcast_stats=True).collect()}
-    b = {r.ngram: r.probability for r in model.score_counts(counting.fold_counts(swapped), broadcast_stats=True).collect()}
+    a = {r.ngram: r.probability for r in scored_counts(counting.fold_counts(recs)).collect()}
+    b = {r.ngram: r.probability for r in scored_counts(counting.fold_counts(swapped)).collect()}
     assert a.keys() == b.keys()
     for k in a:
         assert a[k] == pytest.approx(b[k], rel=1e-15)

@@ -6,7 +6,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tristat.operators import counting, model
+from tests.conftest import scored_counts
+from tristat.operators import counting
 
 COUNT_ROWS = st.lists(
     st.tuples(st.integers(0, 6), st.integers(0, 6)).filter(lambda r: r[0] + r[1] > 0), min_size=1, max_size=40
@@ -36,9 +37,9 @@ def test_class_laws(spark, rows):
 @given(rows=COUNT_ROWS)
 def test_score_laws(spark, rows):
     counts = _counts(spark, rows)
-    scored = {r.ngram: r for r in model.score_counts(counts, broadcast_stats=True).collect()}
+    scored = {r.ngram: r for r in scored_counts(counts).collect()}
     swapped = counts.select("ngram", F.col("r1").alias("r0"), F.col("r0").alias("r1"))
-    other = {r.ngram: r.probability for r in model.score_counts(swapped, broadcast_stats=True).collect()}
+    other = {r.ngram: r.probability for r in scored_counts(swapped).collect()}
     by_pair: dict[tuple[int, int], float] = {}
     for ngram, row in scored.items():
         assert 0.0 <= row.probability <= 1.0
@@ -58,5 +59,5 @@ def test_input_partitioning_changes_nothing(spark):
     results = []
     for parts in (1, 3, 13):
         counts = counting.fold_counts(records.accepted_records(lines.repartition(parts)))
-        results.append({tuple(r) for r in model.score_counts(counts, broadcast_stats=True).select("ngram", "probability").collect()})
+        results.append({tuple(r) for r in scored_counts(counts).select("ngram", "probability").collect()})
     assert results[0] == results[1] == results[2]
