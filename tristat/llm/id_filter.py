@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 BITS = 1 << 26
 
 
-def may_hold(ids: DataFrame, name: str) -> Callable[[str], Column]:
-    """A test of whether a column's value may be among the whole numbers ``ids.name``.
+@contextmanager
+def may_hold(ids: DataFrame, name: str) -> Iterator[Callable[[str], Column]]:
+    """A test, valid inside its ``with`` block, of whether a column's value may be among the whole numbers ``ids.name``.
 
     It is false only for values that aren't, and becomes less selective, never
-    wrong, as ids fill the bitmap.  The bitmap is built by Spark's aggregation.
+    wrong, as ids fill the bitmap.  The bitmap is built by Spark's aggregation
+    and released after the block, so what uses the test must be written by then.
     """
     place = F.pmod(F.col(name), F.lit(BITS))
     pieces = (
@@ -40,4 +43,7 @@ def may_hold(ids: DataFrame, name: str) -> Callable[[str], Column]:
         held = np.frombuffer(shared.value, np.uint8)[piece * 4096 + bit // 8] >> (bit % 8).astype(np.uint8) & 1
         return pd.Series(known & (held > 0))
 
-    return test
+    try:
+        yield test
+    finally:
+        shared.destroy()

@@ -30,12 +30,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tristat.llm.batches import slices, utf8, with_text_columns, without
 from tristat.llm.hashing import between, mix, running
+from tristat.workspace import materialize, new_work_dir
 
 LENGTH = 50
 ROLL = 16  # bytes under the rolling hash
@@ -151,9 +153,8 @@ def shared_triggers(documents: DataFrame, text: str) -> tuple[bytearray, bytearr
 PHRASES = "part int, phrase binary, size binary, n binary, open binary, trigger binary, text binary, id binary, at binary"
 
 
-def phrases(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """Dictionary and parse of each slice of the texts, for triggers that occur twice, by ``part``."""
-    shared = documents.sparkSession.sparkContext.broadcast(shared_triggers(documents, text))
+def phrases(documents: DataFrame, key: str, text: str, shared: Broadcast) -> DataFrame:
+    """Dictionary and parse of each slice of the texts, for the ``shared`` triggers, by ``part``."""
     bits = part_bits(documents)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,8 +288,14 @@ def repeated_ranges(documents: DataFrame, key: str, text: str) -> DataFrame:
             )
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start << 32 | end)], names=["id", "range"])
 
-    found = phrases(documents, key, text).repartition("part").mapInArrow(find, "id bigint, range bigint")
-    return found.groupBy("id").agg(F.collect_list("range").alias("ranges"))
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(shared_triggers(documents, text))
+    found = phrases(documents, key, text, shared).repartition("part").mapInArrow(find, "id bigint, range bigint")
+    ranges = found.groupBy("id").agg(F.collect_list("range").alias("ranges"))
+    # Once the ranges are written, nothing needs the bitmaps any more.
+    ranges = materialize(ranges, f"{new_work_dir(spark, 'repeats')}/ranges")
+    shared.destroy()
+    return ranges
 
 
 def merged(ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -186,6 +186,7 @@ def fit(
                 )
 
     seen = labelled.mapInArrow(measure, "y bigint, n_words bigint, n bigint, total double").toArrow()
+    shared.destroy()
     y, n_words, n, total = (seen[c].to_numpy() for c in ("y", "n_words", "n", "total"))
     clean = y == 0
     decay = (n[clean].sum() + 1) / (total[clean].sum() + 1)
