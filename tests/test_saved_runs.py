@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from tests.conftest import data_dir
 from tristat.operators import runs
-from tristat.plans import saved_jobs
+from tristat.plans import over_tables, saved_jobs
 
 
 def _saved(spark, lines_by_run):
@@ -70,3 +71,56 @@ def test_zero_total_scores_like_double_arithmetic(spark):
     scores, _ = runs.score_tagged_runs(runs.parse_tags(tags), totals)
     got = {r.ngram: r.probability for r in scores.collect()}
     assert got["g h i"] == float("inf") and math.isnan(got["z z z"])
+
+
+def _written(folder):
+    """Lines of every file by run, a list for each file."""
+    found = {}
+    for path in sorted(folder.glob("run_id=*/part-*")):
+        found.setdefault(int(path.parent.name.split("=")[1]), []).append(path.read_text().splitlines())
+    return found
+
+
+def _failed(spark, out):
+    return {r.run_id for r in spark.read.parquet(f"{out}/failed_runs").collect()}
+
+
+def test_tagging_writes_readable_runs_and_reports_the_others(spark, tmp_path):
+    out = tmp_path / "out"
+    saved_jobs.tag_class_stats_job(_saved(spark, {1: ["a b c\t1\t2"], 2: ["a b c\t1\t2", "a b d\tone\t2"]}), str(out))
+    files = _written(out / "tagged")
+    assert set(files) == {1}
+    lines = sorted(line for f in files[1] for line in f)
+    assert lines == ["a b c\t1\tNR0", "a b c\t1\tNR1", "a b c\t1\tTR10", "a b c\t2\tTR01"]
+    assert _failed(spark, out) == {2}
+
+
+def test_scoring_writes_readable_runs_and_reports_the_others(spark, tmp_path):
+    tags = ["g h i\t1\tNR0", "g h i\t2\tNR1", "g h i\t3\tTR01", "g h i\t5\tTR10"]
+    totals = spark.createDataFrame([(1, "20"), (2, "20"), (3, "n=20")], "run_id bigint, text string")
+    out = tmp_path / "out"
+    saved_jobs.score_saved_tags_job(_saved(spark, {1: tags, 2: tags[:3], 3: tags}), totals, str(out))
+    ((name, score),) = [line.split("\t") for f in _written(out / "model")[1] for line in f]
+    assert (name, float(score)) == ("g h i", 8 / 60)
+    assert set(_written(out / "model")) == {1}
+    assert _failed(spark, out) == {2, 3}
+
+
+def test_sorted_scores_are_one_file_for_each_run_in_lookup_order(spark, tmp_path):
+    scores = {1: ["b a x\t0.5", "a b c\t0.1", "a b d\t0.3"], 2: ["a b c\tmuch"], 3: ["z z z\t0.25", "a a a\t0.5"]}
+    out = tmp_path / "out"
+    saved_jobs.sort_saved_scores_job(_saved(spark, scores), str(tmp_path / "work"), str(out))
+    assert _written(out / "model") == {
+        1: [["a b d\t0.3", "a b c\t0.1", "b a x\t0.5"]],
+        3: [["a a a\t0.5", "z z z\t0.25"]],
+    }
+    assert _failed(spark, out) == {2}
+
+
+def test_runs_with_incomplete_statistics_fail_scoring(spark):
+    folder = data_dir("odd")
+    tags, totals = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("saved_tags", "saved_totals"))
+    listed = over_tables.require_complete(spark, folder).select("run_id").distinct()
+    _, status = runs.score_tagged_runs(runs.parse_tags(tags), totals)
+    incomplete = {r.run_id for r in listed.collect()}
+    assert incomplete and incomplete <= {r.run_id for r in status.where("not readable").collect()}
