@@ -15,6 +15,23 @@ def test_blocks_decode_and_join_white_space():
     assert blocks[2].path[-2:] == ("ul", "li") and leaf_blocks("<div class='a B-c' id=x>t")[0].path == ("div", ".a", ".b", ".c", ".x")
 
 
+def test_missing_end_tags_keep_the_rest_of_the_page():
+    # Made-up pages.
+    cases = {
+        "<html><head><meta charset=x><title>T</title><style>p{}</style><body><p>a": ["a"],
+        "<head><title>T</title><p>a</p><p>b": ["a", "b"],
+        "<p>a</p><svg class='x' /><p>b</p><svg><text>no</text></svg><p>c": ["a", "b", "c"],
+        "<svg><path d='m'/><text>no</text><p>a</p><svg></svg><p>b": ["a", "b"],
+        "<svg><foreignObject><div>no</div></foreignObject></svg>a": ["a"],
+        "<select><option>no<option>no</option><p>a</p><select><option>no</select><p>b": ["a", "b"],
+        "<noscript><p>a</p><iframe src=x><p>b": ["a", "b"],
+        "<p>a<script>no<p>no": ["a"],
+    }
+    for page, texts in cases.items():
+        assert [b.text for b in leaf_blocks(page)] == texts, page
+    assert "head" not in leaf_blocks("<head><body><p>a")[0].path
+
+
 def test_gradients_match_differences():
     rng = random.Random(3)
     pages = [labelled_page(rng) for _ in range(3)]

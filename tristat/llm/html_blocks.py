@@ -6,11 +6,18 @@ import html
 import re
 from dataclasses import dataclass
 
-# Comments, elements whose content is never text, and tags with their attributes.
+# Comments, elements whose content is never shown as text, and tags with their attributes.
+# As in browsers, only some elements run to the end of the page if their end tag
+# is missing; svg then ends at the first tag that can't stand in a drawing.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(script|style|noscript|template|svg|head|textarea|select|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)
-      | <(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>
+      | <(?P<raw>script|style|textarea|template)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
+      | <(?P<pair>title|noscript|iframe|select)\b[^>]*>(?>[^<]++|<(?!/?(?P=pair)\b))*+</(?P=pair)\s*>
+      | <select\b[^>]*>(?>[^<]++|</?(?:option|optgroup|hr)\b[^>]*>)*+
+      | <svg\b[^>]*(?:(?<=/)>|(?<!/)>(?>[^<]++|<foreignobject\b.*?</foreignobject\s*>|<!--.*?-->|<(?!/svg\b|/?(?:
+            article|aside|b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|footer|form|h[1-6]|head|header|hr|i|img|li|listing|main|menu|meta
+            |nav|nobr|ol|p|pre|ruby|s|section|small|span|strong|strike|sub|sup|table|tt|u|ul|var)[\s/>]))*+(?:</svg\s*>)?)
+      | <(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>
       | <[!?][^>]*>""",
     re.X | re.S | re.I,
 )
@@ -20,7 +27,8 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Tags that hold no text of their own; what a head holds is left out by itself, so it needs no end.
+VOID = frozenset("head area base br col embed hr img input link meta param source track wbr".split())
 
 # A start tag that ends an open element of these kinds, if that is the innermost one.
 ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
@@ -53,19 +61,19 @@ def leaf_blocks(page: str) -> list[Block]:
             parts.append(page[at : tag.start()])
             linked += (tag.start() - at) * in_link
         at = tag.end()
-        name = tag[3]
+        name = tag["name"]
         if not name:
             continue
         name = name.lower()
         if name in INLINE:
             if name == "a":
-                in_link = not tag[2]
+                in_link = not tag["end"]
             continue
         if name == "br":
             parts.append(" ")
             continue
         close()
-        if tag[2]:
+        if tag["end"]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
                     del stack[i:]
@@ -73,7 +81,7 @@ def leaf_blocks(page: str) -> list[Block]:
         elif name not in VOID:
             while stack and stack[-1][0] in ENDS.get(name, ()):
                 stack.pop()
-            words = [w for m in NAMES.findall(tag[4]) for w in re.split(r"[^a-z]+", "".join(m).lower()) if w] if tag[4] else []
+            words = [w for m in NAMES.findall(tag["attributes"]) for w in re.split(r"[^a-z]+", "".join(m).lower()) if w] if tag["attributes"] else []
             stack.append((name, (*(stack[-1][1] if stack else ()), name, *(f".{w}" for w in words))))
     parts.append(page[at:])
     close()
