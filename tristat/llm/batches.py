@@ -73,3 +73,38 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
         yield first, last
         first = last
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """Rows that come sorted by ``keys`` (numbers, never null), cut so that no run of equal keys is split.
+
+    Holds one run and one batch at most.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        other = np.zeros(batch.num_rows, bool)
+        for key in keys:
+            values = batch.column(key).to_numpy()
+            other |= values != values[-1]
+        # The last run may go on in the next batch.
+        cut = int(np.flatnonzero(other)[-1]) + 1 if other.any() else 0
+        goes_on = not held or all(held[-1].column(k)[-1] == batch.column(k)[0] for k in keys)
+        if held and (cut or not goes_on):
+            before = [*held, batch.slice(0, cut)] if cut else held
+            yield pa.concat_batches(before)
+            held = [batch.slice(cut)]
+        elif cut:
+            yield batch.slice(0, cut)
+            held = [batch.slice(cut)]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the ranges that begin at ``starts`` and hold ``sizes`` entries, end to end."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tristat.llm.alignment import align
 from tristat.llm.contamination import mark_contaminated
 from tristat.llm.licenses import find_licenses
 from tristat.llm.main_text import extract_main_text
@@ -123,3 +124,10 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counted = count_tokens(documents, tokenizer, keep_text=False)
     return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document."""
+    documents = table(spark, base_dir, "documents", "doc_id", "text")
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align(documents, *files)[0]
