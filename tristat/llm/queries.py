@@ -14,9 +14,11 @@ from tristat.llm.alignment import align
 from tristat.llm.contamination import mark_contaminated
 from tristat.llm.licenses import find_licenses
 from tristat.llm.main_text import extract_main_text
+from tristat.llm.manifest import folded, leaf_hash, manifest, proof_hash
 from tristat.llm.mixing import mix
 from tristat.llm.near_duplicates import near_duplicates
 from tristat.llm.repeats import remove_repeats
+from tristat.llm.simhash import simhash_components
 from tristat.llm.token_counts import count_tokens
 from tristat.llm.topk import top_k
 from tristat.llm.toxicity import fit, score_toxicity
@@ -131,3 +133,23 @@ def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = table(spark, base_dir, "documents", "doc_id", "text")
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     return align(documents, *files)[0]
+
+
+def simhash_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fingerprint of every document and the component of near copies it belongs to."""
+    return simhash_components(table(spark, base_dir, "documents", "doc_id", "text"))
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A Merkle proof for every document, tried on a copy of the corpus in which half of the documents lost their line ends."""
+    documents = table(spark, base_dir, "documents", "doc_id", "source", "lang", "n_chars", "text")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    leaves = documents.select(
+        "doc_id", "source", leaf_hash(*fields, "text").alias("leaf"),
+        F.when(damaged, leaf_hash(*fields, F.replace("text", F.lit("\n"), F.lit("")))).alias("damaged"),
+    )
+    proven = manifest(leaves).withColumn("given", F.coalesce("damaged", "leaf")).withColumn("folded_root", folded("given"))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", proof_hash().alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
