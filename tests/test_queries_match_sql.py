@@ -88,6 +88,13 @@ CASES = [
     ("held_out_perplexity_by_language", q.held_out_perplexity_by_language, sql.HELD_OUT_PERPLEXITY_BY_LANGUAGE),
     ("document_tail_token_counts", q.document_tail_token_counts, sql.DOCUMENT_TAIL_TOKEN_COUNTS),
     ("term_counts_by_source", q.term_counts_by_source, sql.TERM_COUNTS_BY_SOURCE),
+    ("smoothing_calibration", q.smoothing_calibration, sql.SMOOTHING_CALIBRATION),
+    ("perplexity_by_source", q.perplexity_by_source, sql.PERPLEXITY_BY_SOURCE),
+    ("complete_phrases", q.complete_phrases, sql.COMPLETE_PHRASES),
+    ("usage_by_decade", q.usage_by_decade, sql.USAGE_BY_DECADE),
+    ("find_collocations", q.find_collocations, sql.FIND_COLLOCATIONS),
+    ("backoff_language_model", q.backoff_language_model, sql.BACKOFF_LANGUAGE_MODEL),
+    ("score_text_lines", q.score_text_lines, sql.SCORE_TEXT_LINES),
     ("record_field_tokens", q.record_field_tokens, sql.RECORD_FIELD_TOKENS),
 ]
 

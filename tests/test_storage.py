@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tristat.operators import terms
-from tristat.operators.ordering import number_rows
 from tristat.sources import tsv
 
 
@@ -58,27 +57,39 @@ def test_total_is_bare_digits(spark):
 
 def test_sorted_model_files_in_name_order(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "4")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(f"c{i % 37:02d} x w{i % 11}", (i * 7919 % 1000) / 1000.0) for i in range(500)]
     df = spark.createDataFrame(rows, "ngram string, probability double")
-    keyed = df.select("ngram", F.split("ngram", " ")[0].alias("ctx"), "probability")
-    positioned = number_rows(keyed, [F.col("ctx"), F.col("probability").desc(), F.col("ngram")], os.path.join(_tmp(), "s"))
-    out = os.path.join(_tmp(), "model")
-    tsv.write_sorted_model(positioned, out)
-    lines = []
-    for part in sorted(glob.glob(os.path.join(out, "part-*"))):
-        with open(part, encoding="utf-8") as f:
-            lines += f.read().splitlines()
-    expected = sorted(rows, key=lambda r: (r[0].split(" ")[0], -r[1], r[0]))
-    assert [line.split("\t")[0] for line in lines] == [r[0] for r in expected]
-    assert [r.position for r in positioned.orderBy("position").collect()] == list(range(1, 501))
-    single = os.path.join(_tmp(), "single")
-    tsv.write_sorted_model(positioned, single, single_file=True)
-    (part,) = glob.glob(os.path.join(single, "part-*"))
-    with open(part, encoding="utf-8") as f:
-        assert f.read().splitlines() == lines
+    order = [F.split("ngram", " ")[0], F.col("probability").desc(), F.col("ngram")]
+    expected = [f"{g}\t{p}" for g, p in sorted(rows, key=lambda r: (r[0].split(" ")[0], -r[1], r[0]))]
+    for single in (False, True):
+        out = os.path.join(_tmp(), "model")
+        tsv.write_sorted_model(df, order, out, single)
+        parts = sorted(glob.glob(os.path.join(out, "part-*")))
+        assert (len(parts) == 1) == single
+        written = []
+        for part in parts:
+            with open(part, encoding="utf-8") as f:
+                written += f.read().splitlines()
+        assert written == expected
+        read = tsv.lines_in_order(spark, out, os.path.join(_tmp(), "lines")).orderBy("position").collect()
+        assert [tuple(r) for r in read] == list(enumerate(expected, 1))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
+def test_part_files_come_from_one_global_sort(spark):
+    """Blocks of a file that several tasks read keep their order, too."""
+    rows = [(f"a b w{i:05d}", i / 7) for i in range(5_000)]
+    out = os.path.join(_tmp(), "model")
+    tsv.write_sorted_model(spark.createDataFrame(rows, "ngram string, probability double"), [F.col("ngram")], out, True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    read = tsv.lines_in_order(spark, out, os.path.join(_tmp(), "lines"))
+    got = [tuple(r) for r in read.orderBy("position").collect()]
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(i, f"{g}\t{p}") for i, (g, p) in enumerate(rows, 1)]
+
+
 def test_probabilities_print_like_java(spark):
     df = spark.createDataFrame([("a b c", 1e-4), ("a b d", 0.05), ("a b e", 0.0)], "ngram string, probability double")
     got = [r.v for r in df.select(tsv.tsv_line("ngram", "probability").alias("v")).collect()]
@@ -97,11 +108,14 @@ def test_write_by_initial_shards(spark):
 
 
 def test_sequence_file_records(spark):
-    path = os.path.join(_tmp(), "seq")
-    pairs = [(2**40 + i, line) for i, line in enumerate(["a b c\t1", "a b\t1", " a b\t2"])]
-    spark.sparkContext.parallelize(pairs, 2).saveAsSequenceFile(path)
-    got = sorted(tuple(r) for r in tsv.read_records(spark, path).collect())
-    assert got == sorted(pairs)
+    root = os.path.join(_tmp(), "seq files")
+    lines = ["a b c\t1\r", "", " a  b\t2 ", "é e\u0301"]
+    want = []
+    for shard in ("one.seq", "deep/er/a+b c%20.seq"):
+        pairs = [(2**40 + i, line) for i, line in enumerate(lines)]
+        spark.sparkContext.parallelize(pairs, 2).saveAsSequenceFile(os.path.join(root, shard))
+        want += [(shard, *p) for p in pairs]
+    assert sorted(tuple(r) for r in tsv.read_records(spark, root).collect()) == sorted(want)
 
 
 def test_shards_read_in_name_order_are_sorted(spark):

@@ -144,3 +144,20 @@ def perplexity_by_group(test_records: DataFrame, model: DataFrame, group: str) -
     return out.select(
         group, "test_records", "scored", mean.alias("mean_log2_p"), F.pow(F.lit(2.0), -mean).alias("perplexity")
     )
+
+
+def smoothing_calibration(test_records: DataFrame, model: DataFrame) -> DataFrame:
+    """Per number ``n`` of training records: distinct trigrams, their summed probability and share of held-out records.
+
+    ``model`` has ``ngram, r0, r1, probability``.  Trigrams found only among the
+    held-out records have ``n = 0`` and no probability.
+    """
+    tests = test_records.groupBy("ngram").agg(F.count("*").alias("tests"))
+    scored = model.select("ngram", (F.col("r0") + F.col("r1")).alias("n"), "probability")
+    both = scored.join(tests, "ngram", "full").groupBy(F.coalesce("n", F.lit(0).cast("bigint")).alias("n")).agg(
+        F.count("*").alias("ngrams"),
+        F.sum(F.coalesce("probability", F.lit(0.0))).alias("predicted"),
+        F.sum(F.coalesce("tests", F.lit(0))).alias("tests"),
+    )
+    total = F.broadcast(tests.agg(F.sum("tests").alias("all_tests")))
+    return both.crossJoin(total).select("n", "ngrams", "predicted", (F.col("tests") / F.col("all_tests")).alias("observed"))

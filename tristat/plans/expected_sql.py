@@ -587,3 +587,120 @@ SELECT ngram, o.p AS old_p, nw.p AS new_p,
        CASE WHEN o.ngram IS NULL THEN 'added' WHEN nw.ngram IS NULL THEN 'removed'
             WHEN o.p = nw.p OR (isnan(o.p) AND isnan(nw.p)) THEN 'same' ELSE 'changed' END AS change
 FROM o FULL OUTER JOIN nw USING (ngram)"""
+
+# Records held out from training, and the model of the rest.
+TRAIN_TEST = """
+recs AS (
+  SELECT DISTINCT shard, record_id, split_part(line, chr(9), 1) AS ngram
+  FROM gram_lines WHERE line IS NOT NULL),
+split AS (
+  SELECT *, substr(md5('test:' || shard || ':' || record_id), 1, 1) IN ('0', '1') AS test,
+         substr(md5('42:' || shard || ':' || record_id), 1, 1) >= '8' AS fold
+  FROM recs
+  WHERE length(rtrim(ngram, ' ')) - length(replace(rtrim(ngram, ' '), ' ', '')) >= 2),
+counts AS (
+  SELECT ngram, count(*) FILTER (WHERE NOT fold)::BIGINT AS r0, count(*) FILTER (WHERE fold)::BIGINT AS r1
+  FROM split WHERE NOT test GROUP BY ngram),
+s0 AS (SELECT r0, count(*) AS nr0, sum(r1) AS tr01 FROM counts GROUP BY r0),
+s1 AS (SELECT r1, count(*) AS nr1, sum(r0) AS tr10 FROM counts GROUP BY r1),
+model AS (
+  SELECT ngram, r0 + r1 AS n,
+         (tr01::DOUBLE + tr10::DOUBLE) / ((SELECT sum(r0 + r1) FROM counts)::DOUBLE * (nr0::DOUBLE + nr1::DOUBLE)) AS p
+  FROM counts JOIN s0 USING (r0) JOIN s1 USING (r1))"""
+
+SMOOTHING_CALIBRATION = "WITH " + TRAIN_TEST + """,
+tests AS (SELECT ngram, count(*) AS t FROM split WHERE test GROUP BY ngram)
+SELECT coalesce(n, 0)::BIGINT AS n, count(*)::BIGINT AS ngrams, coalesce(sum(p), 0.0) AS predicted,
+       coalesce(sum(t), 0)::DOUBLE / (SELECT sum(t) FROM tests)::DOUBLE AS observed
+FROM model FULL JOIN tests USING (ngram) GROUP BY 1"""
+
+PERPLEXITY_BY_SOURCE = "WITH " + TRAIN_TEST + """,
+t AS (SELECT shard, count(*) AS test_records, count(*) FILTER (WHERE p > 0) AS scored,
+             avg(log2(p)) FILTER (WHERE p > 0) AS m
+      FROM split LEFT JOIN model USING (ngram) WHERE test GROUP BY shard)
+SELECT shard, coalesce(test_records, 0)::BIGINT AS test_records, coalesce(scored, 0)::BIGINT AS scored,
+       m AS mean_log2_p, pow(2, -m) AS perplexity
+FROM (SELECT DISTINCT shard FROM gram_lines) LEFT JOIN t USING (shard)"""
+
+COMPLETE_PHRASES = "WITH RECURSIVE " + MODEL + """,
+best AS (SELECT context, w3 FROM (
+  SELECT *, row_number() OVER (PARTITION BY context ORDER BY probability DESC, w3) AS rk FROM pairs) WHERE rk = 1),
+walk AS (
+  SELECT DISTINCT context AS start, context AS here, context AS phrase, 0 AS added
+  FROM lookup_requests WHERE context IS NOT NULL
+  UNION ALL
+  SELECT start, split_part(here, ' ', 2) || ' ' || w3, phrase || ' ' || w3, added + 1
+  FROM walk JOIN best ON best.context = here WHERE added < 5)
+SELECT request_id, arg_max(phrase, added) AS phrase, max(added)::INTEGER AS added
+FROM lookup_requests JOIN walk ON context = start GROUP BY request_id"""
+
+# Accepted records with their year and match count where these are plain numbers.
+MATCHES = """
+recs AS (SELECT DISTINCT shard, record_id, line, split_part(line, chr(9), 1) AS ngram FROM gram_lines WHERE line IS NOT NULL),
+used AS (
+  SELECT ngram, CASE WHEN regexp_full_match(string_split(line, chr(9))[2], '[0-9]+')
+                     THEN TRY_CAST(string_split(line, chr(9))[2] AS BIGINT) END AS year,
+         CASE WHEN regexp_full_match(string_split(line, chr(9))[3], '[0-9]+')
+              THEN TRY_CAST(string_split(line, chr(9))[3] AS BIGINT) END AS matches
+  FROM recs
+  WHERE length(rtrim(ngram, ' ')) - length(replace(rtrim(ngram, ' '), ' ', '')) >= 2)"""
+
+USAGE_BY_DECADE = "WITH " + MATCHES + """,
+d AS (SELECT ngram, year - year % 10 AS decade, sum(matches)::BIGINT AS occurrences
+      FROM used WHERE year IS NOT NULL AND matches IS NOT NULL GROUP BY 1, 2)
+SELECT ngram, decade, occurrences,
+       occurrences::DOUBLE / nullif(sum(occurrences) OVER (PARTITION BY decade), 0)::DOUBLE AS share
+FROM d"""
+
+FIND_COLLOCATIONS = "WITH " + MATCHES + """,
+pairs AS (SELECT split_part(ngram, ' ', 1) AS w1, split_part(ngram, ' ', 2) AS w2, sum(matches)::DOUBLE AS o
+          FROM used WHERE matches IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT *, sum(o) OVER (PARTITION BY w1) AS r, sum(o) OVER (PARTITION BY w2) AS c, sum(o) OVER () AS n FROM pairs),
+cells AS (SELECT w1, w2, o AS pair, r * c / n AS expected, unnest([
+            {'o': o, 'e': r * c / n}, {'o': r - o, 'e': r * (n - c) / n},
+            {'o': c - o, 'e': (n - r) * c / n}, {'o': n - r - c + o, 'e': (n - r) * (n - c) / n}]) AS x
+          FROM t WHERE n > 0)
+SELECT w1, w2, any_value(pair)::BIGINT AS occurrences, any_value(expected) AS expected,
+       2 * sum(CASE WHEN x.o > 0 THEN x.o * ln(x.o / x.e) ELSE 0 END) AS g2
+FROM cells GROUP BY w1, w2
+HAVING any_value(pair) > any_value(expected) AND 2 * sum(CASE WHEN x.o > 0 THEN x.o * ln(x.o / x.e) ELSE 0 END) >= 10.83"""
+
+BACKOFF = ACCEPTED + """,
+abw AS (SELECT split_part(ngram, ' ', 1) || ' ' || split_part(ngram, ' ', 2) AS ab, split_part(ngram, ' ', 2) AS b,
+               split_part(ngram, ' ', 3) AS w, count(*)::DOUBLE AS c
+        FROM acc GROUP BY 1, 2, 3),
+bw AS (SELECT b, w, count(*)::DOUBLE AS c FROM abw GROUP BY b, w),
+one AS (SELECT w, count(*)::DOUBLE / (SELECT count(*) FROM bw)::DOUBLE AS p FROM bw GROUP BY w),
+d AS (SELECT (SELECT coalesce(nullif(count(*) FILTER (WHERE c = 1), 0)::DOUBLE
+                              / (count(*) FILTER (WHERE c = 1) + 2 * count(*) FILTER (WHERE c = 2)), 0.5) FROM abw) AS d3,
+             (SELECT coalesce(nullif(count(*) FILTER (WHERE c = 1), 0)::DOUBLE
+                              / (count(*) FILTER (WHERE c = 1) + 2 * count(*) FILTER (WHERE c = 2)), 0.5) FROM bw) AS d2),
+two AS (SELECT b, w, d2 * k / s AS backoff, (c - d2) / s + d2 * k / s * one.p AS p
+        FROM (SELECT *, sum(c) OVER (PARTITION BY b) AS s, count(*) OVER (PARTITION BY b) AS k FROM bw)
+        JOIN one USING (w) CROSS JOIN d),
+three AS (SELECT ab, w, d3 * k / s AS backoff, (c - d3) / s + d3 * k / s * two.p AS p
+          FROM (SELECT *, sum(c) OVER (PARTITION BY ab) AS s, count(*) OVER (PARTITION BY ab) AS k FROM abw)
+          JOIN two USING (b, w) CROSS JOIN d),
+backoff_model AS (
+  SELECT 3 AS n, ab AS context, w AS word, p, backoff FROM three
+  UNION ALL SELECT 2, b, w, p, backoff FROM two
+  UNION ALL SELECT 1, '', w, p, NULL FROM one)"""
+
+BACKOFF_LANGUAGE_MODEL = "WITH " + BACKOFF + "\nSELECT n::INTEGER AS n, context, word, p, backoff FROM backoff_model"
+
+SCORE_TEXT_LINES = "WITH " + BACKOFF + """,
+toks AS (SELECT line_no, regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS t FROM term_lines),
+pos AS (SELECT line_no, unnest(t) AS w, generate_subscripts(t, 1) AS i FROM toks),
+g AS (SELECT line_no, w, lag(w) OVER l AS b, lag(w, 2) OVER l || ' ' || lag(w) OVER l AS ab
+      FROM pos WINDOW l AS (PARTITION BY line_no ORDER BY i)),
+x2 AS (SELECT b, any_value(backoff) AS k2 FROM two GROUP BY b),
+x3 AS (SELECT ab, any_value(backoff) AS k3 FROM three GROUP BY ab),
+s AS (SELECT g.line_no, coalesce(three.p, coalesce(k3, 1) * coalesce(two.p, coalesce(k2, 1) * one.p)) AS p
+      FROM g LEFT JOIN one ON one.w = g.w
+      LEFT JOIN two ON two.b = g.b AND two.w = g.w LEFT JOIN x2 ON x2.b = g.b
+      LEFT JOIN three ON three.ab = g.ab AND three.w = g.w LEFT JOIN x3 ON x3.ab = g.ab),
+per AS (SELECT line_no, count(*) AS tokens, count(*) FILTER (WHERE p IS NULL) AS unknown, coalesce(sum(log2(p)), 0) AS l
+        FROM s GROUP BY line_no)
+SELECT line_no, coalesce(tokens, 0)::INTEGER AS tokens, coalesce(unknown, 0)::INTEGER AS unknown, coalesce(l, 0.0) AS log2_p,
+       CASE WHEN tokens > unknown THEN pow(2, -l / (tokens - unknown)) END AS perplexity
+FROM term_lines LEFT JOIN per USING (line_no)"""

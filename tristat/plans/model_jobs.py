@@ -1,6 +1,6 @@
 """The trigram model jobs: counting, staged statistics, scoring and the sorted export.
 
-Plan of ``build_trigram_model`` (two large exchanges, everything else tiny):
+Plan of ``build_trigram_model``, with exchanges by record, by trigram and by sort range:
 
 1. scan ``gram_lines`` (three columns), drop null lines and non-trigrams, hash
    partition on the record key to drop repeated deliveries, combine map-side
@@ -9,8 +9,8 @@ Plan of ``build_trigram_model`` (two large exchanges, everything else tiny):
    the class table (at most about ``sqrt(2N)`` rows per fold) and ``N`` from it;
 3. broadcast-join the class table twice onto the counts, score, check that
    every trigram has its four statistics;
-4. range-partition and sort by (context, probability desc, w3), number the
-   rows, and write the model.
+4. range-partition and sort by (context, probability desc, w3) and write the
+   model's lines, which are then numbered as they stand in its files.
 """
 
 from __future__ import annotations
@@ -31,9 +31,18 @@ from tristat.operators.estimation import (
 )
 from tristat.operators.joins import BROADCAST_MAX_ROWS
 from tristat.operators.ordering import lookup_order, number_rows, sort_keys
-from tristat.functions.text import is_trigram
+from tristat.functions.text import context_of, is_trigram, third_piece
 from tristat.operators.records import accepted_records, assign_folds
-from tristat.sources.tsv import read_stage, read_total, tsv_line, write_sorted_model, write_total, write_tsv
+from tristat.sources.tsv import (
+    lines_in_order,
+    parse_stage_line,
+    read_stage,
+    read_total,
+    tsv_line,
+    write_sorted_model,
+    write_total,
+    write_tsv,
+)
 from tristat.workspace import materialize, new_work_dir
 
 
@@ -80,6 +89,20 @@ def positioned_model(model: DataFrame, work: str) -> DataFrame:
     )
 
 
+def write_model(model: DataFrame, out_dir: str, single_file: bool = True) -> DataFrame:
+    """Export scored trigrams as TSV in lookup order to ``out_dir/model``; return ``position, line`` of its lines."""
+    keyed = sort_keys(model.select("ngram", "probability"))
+    write_sorted_model(keyed, lookup_order(), f"{out_dir}/model", single_file)
+    return lines_in_order(model.sparkSession, f"{out_dir}/model", f"{out_dir}/work/lines.parquet")
+
+
+def exported_model(lines: DataFrame) -> DataFrame:
+    """Exported lines as columns: ``position, ngram, context, w3, probability``.  Printed scores read back exactly."""
+    return lines.select("position", *parse_stage_line("line", "model")).select(
+        "position", "ngram", context_of("ngram").alias("context"), third_piece("ngram").alias("w3"), "probability"
+    )
+
+
 def count_trigram_folds(gram_lines: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:
     """Counting job: write ``counts`` as TSV and ``N.txt`` beside it; return the counts."""
     spark = gram_lines.sparkSession
@@ -101,9 +124,7 @@ def build_model_from_folded(folded: DataFrame, out_dir: str, single_file: bool =
     stage = counts_stage(folded, work)
     write_tsv(stage.counts, f"{out_dir}/counts", "ngram", "r0", "r1")
     write_total(spark.createDataFrame([(stage.n,)], "n bigint"), f"{out_dir}/N.txt")
-    model = positioned_model(score_stage(stage), work)
-    write_sorted_model(model, f"{out_dir}/model", single_file=single_file)
-    return model
+    return exported_model(write_model(score_stage(stage), out_dir, single_file))
 
 
 def build_model(
@@ -155,9 +176,7 @@ def build_trigram_model_staged(
     both = union_stats(nr, tr)
     wide = fail_if_incomplete(assemble_stats(both))
     model = deleted_estimate(wide, read_total(spark, f"{out_dir}/N.txt"))
-    positioned = positioned_model(model, work)
-    write_sorted_model(positioned, f"{out_dir}/model", single_file=single_file)
-    return positioned
+    return exported_model(write_model(model, out_dir, single_file))
 
 
 def export_counts_tsv(counts: DataFrame, out_dir: str) -> DataFrame:

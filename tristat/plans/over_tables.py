@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 
 from tristat.functions.text import context_of, hash_bucket, strict_long
 from tristat.operators import (
+    backoff,
     counting,
     documents,
     estimation,
     evaluation,
+    interpolation,
     lookup,
     ordering,
+    phrases,
     records,
     runs,
     sketches,
     terms,
+    usage,
 )
 from tristat.operators.joins import broadcast_checked
 from tristat.plans import model_jobs, saved_jobs
@@ -266,9 +270,7 @@ def lookup_request_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_sorted_model(spark: SparkSession, base_dir: str, single_file: bool = False) -> DataFrame:
     """The sorted model written as TSV part files, or as one; ``position, line`` in file order."""
     model, work = _model(spark, base_dir, "write-sorted")
-    positioned = model_jobs.positioned_model(model, work)
-    tsv.write_sorted_model(positioned, f"{work}/model", single_file)
-    return positioned.select("position", tsv.tsv_line("ngram", "probability").alias("line"))
+    return model_jobs.write_model(model, work, single_file)
 
 
 def build_trigram_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -317,6 +319,70 @@ def held_out_log_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.held_out_log_likelihood(tests, model)
 
 
+def smoothing_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted and observed shares of held-out records, by how often a trigram was seen in training."""
+    model, tests = _train_test(spark, base_dir, "calibration")
+    return evaluation.smoothing_calibration(tests, model)
+
+
+def perplexity_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out perplexity of every landed shard under one model of all shards."""
+    model, tests = _train_test(spark, base_dir, "source-perplexity")
+    found = evaluation.perplexity_by_group(tests, model, "shard")
+    shards = _gram_lines(spark, base_dir).select("shard").distinct()
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("test_records", "scored")]
+    return shards.join(found, "shard", "left").select("shard", *counts, "mean_log2_p", "perplexity")
+
+
+# ---------------------------------------------------------------- language models
+
+
+def complete_phrases(spark: SparkSession, base_dir: str, words: int = 5) -> DataFrame:
+    """Every requested context continued by up to ``words`` most probable next words."""
+    model, _ = _model(spark, base_dir, "phrases")
+    return phrases.complete_phrases(read_table(spark, base_dir, "lookup_requests"), ordering.sort_keys(model), words)
+
+
+def interpolated_next_word(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answers to every request from mixed trigram, pair and word shares, weighted by held-out records."""
+    work = new_work_dir(spark, "interpolation")
+    recs = _accepted(spark, base_dir, seed=None).withColumn("test", evaluation.is_test_record())
+    recs = materialize(recs, f"{work}/records.parquet")
+    shares = interpolation.word_shares(recs.where(~F.col("test")), work)
+    held_out = materialize(interpolation.held_out_shares(recs.where("test"), shares), f"{work}/held-out")
+    weights = interpolation.learn_weights(held_out)
+    return interpolation.interpolated_next_word(read_table(spark, base_dir, "lookup_requests"), shares, weights)
+
+
+def backoff_language_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probabilities of words after two words, one word and none, with what each context leaves to shorter ones."""
+    return backoff.backoff_model(_accepted(spark, base_dir, seed=None), new_work_dir(spark, "backoff"))
+
+
+def score_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable the landed records make every text line."""
+    lines = read_table(spark, base_dir, "term_lines").select("line_no", "line")
+    return backoff.score_lines(lines, backoff_language_model(spark, base_dir), new_work_dir(spark, "line-scores"))
+
+
+# ---------------------------------------------------------------- usage
+
+
+def _with_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    fields = (usage.count_field("line", 1).alias("year"), usage.count_field("line", 2).alias("matches"))
+    return records.accepted_records(_gram_lines(spark, base_dir), None, extra_cols=fields)
+
+
+def usage_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of every trigram in each decade, and their share of the decade."""
+    return usage.usage_by_decade(_with_matches(spark, base_dir))
+
+
+def find_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word pairs that stand side by side far more often than their words' frequencies explain."""
+    return usage.collocations(_with_matches(spark, base_dir))
+
+
 # ---------------------------------------------------------------- tokens
 
 

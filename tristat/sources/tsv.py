@@ -9,10 +9,11 @@ inside a key stays part of the key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tristat.functions.text import strict_double, strict_long
+from tristat.workspace import materialize
 
 # Field layouts of the saved stages, in file order.
 STAGE_FIELDS: dict[str, list[tuple[str, str]]] = {
@@ -116,17 +117,37 @@ def read_total(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([total], "n bigint")
 
 
-def write_sorted_model(sorted_model: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``ngram<TAB>probability`` lines in the frame's global order.
+def write_sorted_model(model: DataFrame, order: list, path: str, single_file: bool = False) -> None:
+    """Write ``ngram<TAB>probability`` lines in ``order``, sorted once.
 
-    ``sorted_model`` must carry a ``position`` column.  The rows are range
-    partitioned on it, so part files read in name order give the global order.
-    With ``single_file`` the one writer task sorts all rows itself (spilling to
-    disk as needed): Spark promises no order among partitions that are merged.
+    Rows are range partitioned by the sort, and each partition writes its own
+    part file, so part files read in name order give the global order.  With
+    ``single_file`` the one writer task sorts all rows itself (spilling to disk
+    as needed): Spark promises no order among partitions that are merged.
     """
-    lines = sorted_model.select("position", tsv_line("ngram", "probability").alias("value"))
-    ordered = lines.repartition(1).sortWithinPartitions("position") if single_file else lines.orderBy("position")
-    ordered.select("value").write.mode("errorifexists").text(path)
+    ordered = model.repartition(1).sortWithinPartitions(*order) if single_file else model.orderBy(*order)
+    ordered.select(tsv_line("ngram", "probability").alias("value")).write.mode("errorifexists").text(path)
+
+
+def lines_in_order(spark: SparkSession, path: str, work: str) -> DataFrame:
+    """Lines of the part files in ``path`` read in name order: ``position, line``, counted from 1.
+
+    The lines are copied once, to ``work``, with the file and block they came from
+    and their place there; offsets of the (few) blocks give the rest.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    lines = materialize(lines, work)
+    blocks = lines.groupBy("_file", "_start").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
+    before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_file", "_start", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    return lines.join(F.broadcast(offsets), ["_file", "_start"]).select(
+        (F.col("_row") + F.col("_offset")).cast("bigint").alias("position"), "line"
+    )
 
 
 def write_by_initial(freqs: DataFrame, path: str) -> None:
@@ -148,13 +169,22 @@ def write_by_initial(freqs: DataFrame, path: str) -> None:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Scan SequenceFiles of (long, text) records as ``record_id long, line string``.
+    """Scan all SequenceFiles of (long, text) records below ``path``: ``shard, record_id, line``.
 
-    SequenceFiles pass through Python workers, so convert them to Parquet once
-    and run the counting jobs on the Parquet copy.
+    ``shard`` is the file's path below ``path``; part files of one folder share
+    the folder's.  Record ids are only unique within a shard.  Texts keep every
+    byte.  SequenceFiles pass through Python workers, so convert them to Parquet
+    once and run the counting jobs on the Parquet copy.
     """
-    rdd = spark.sparkContext.sequenceFile(
-        path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    root = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    pairs = spark.sparkContext.newAPIHadoopFile(
+        path,
+        "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat",
+        "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.Text",
+        conf={"mapreduce.input.fileinputformat.input.dir.recursive": "true"},
     )
-    return spark.createDataFrame(rdd, "record_id long, line string")
-
+    shard = F.regexp_replace(F.substring(F.input_file_name(), len(root) + 2, 1 << 30), r"(^|/)part-[^/]*\z", "")
+    return spark.createDataFrame(pairs, "record_id long, line string").select(shard.alias("shard"), "record_id", "line")
