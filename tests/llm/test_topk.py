@@ -1,6 +1,7 @@
 """Top-k search against a brute-force ranking."""
 
 import numpy as np
+import pytest
 
 from tristat.llm.topk import top_k
 
@@ -38,6 +39,14 @@ def test_matches_brute_force_with_ties_nulls_and_other_lengths(spark):
     assert search(spark, rows, lambda i: i % 10 == 0, 5, block_queries=7) == want
 
 
+def test_large_components_count(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(20)] + [(20, [600_000.0, 2.0]), (21, [-600_000.0, 0.0])]
+    assert search(spark, rows, lambda i: True, 3) == brute(rows, lambda i: True, 3)
+    for large in (1e12, 1e300):
+        with pytest.raises(Exception, match="64-bit"):
+            search(spark, [*rows, (22, [large, 0.0])], lambda i: True, 3)
+
+
 def test_fewer_candidates_than_k_and_empty_tables(spark):
     rows = [(0, [1.0, -2.0]), (1, [-3.0, 0.25]), (2, [0.0, 0.0])]
     assert search(spark, rows, lambda i: True, 5) == brute(rows, lambda i: True, 5)

@@ -30,8 +30,8 @@ BITS = 8
 # Vectors scored at once; with a block of queries this bounds the score matrix.
 ROWS = 512
 
-# Components beyond this can't be sure to give scores of 64 bits.
-LARGEST = 1 << 27
+# Components from here on can't be held as 64-bit integers with their products.
+LARGEST = 1 << 62
 
 LAST_ID = np.iinfo(np.int64).max
 
@@ -40,12 +40,13 @@ def usable(vectors: DataFrame, vec_id: str, embedding: str, scale: float) -> Dat
     """``id, v``: each vector's components as the integers ``floor(scale * x)``.
 
     Left out are vectors without an id, null or empty ones, and those with a
-    null or non-finite component or one beyond ``LARGEST``.
+    null or non-finite component.  A finite one of ``LARGEST`` or more fails the search.
     """
     scaled = F.transform(F.col(embedding), lambda c: c.cast("double") * F.lit(float(scale)))
-    good = F.forall(scaled, lambda c: F.coalesce(F.abs(c) < LARGEST, F.lit(False)))
+    good = F.forall(F.col(embedding), lambda c: F.coalesce(F.abs(c.cast("double")) < float("inf"), F.lit(False)))
+    too_large = F.raise_error(F.lit("a component is too large for 64-bit scores; use a smaller scale")).cast("bigint")
     return vectors.where(F.col(vec_id).isNotNull() & (F.size(embedding) > 0) & good).select(
-        F.col(vec_id).cast("bigint").alias("id"), F.transform(scaled, lambda c: F.floor(c)).alias("v")
+        F.col(vec_id).cast("bigint").alias("id"), F.transform(scaled, lambda c: F.when(F.abs(c) < LARGEST, F.floor(c)).otherwise(too_large)).alias("v")
     )
 
 
@@ -147,7 +148,8 @@ def top_k(
     ``floor(scale * x)`` and the score is their exact integer inner product.
     Ties go to the smaller id.  A query isn't its own answer: vectors with its
     id are passed over.  Vectors of another length, and those that ``usable``
-    leaves out, take no part; a query without any candidate has no rows.
+    leaves out, take no part; a query without any candidate has no rows.  Where
+    components are so large that a score might not fit in 64 bits, the search fails.
     """
     spark = vectors.sparkSession
     candidates, asked = usable(vectors, vec_id, embedding, scale), usable(queries, vec_id, embedding, scale)
