@@ -21,6 +21,7 @@ from tristat.operators import (
     evaluation,
     interpolation,
     lookup,
+    misprints,
     ordering,
     phrases,
     records,
@@ -383,6 +384,13 @@ def find_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     return usage.collocations(_with_matches(spark, base_dir))
 
 
+def find_misprints(spark: SparkSession, base_dir: str, ratio: int = 10) -> DataFrame:
+    """Landed n-grams that are one character off a trigram with at least ``ratio`` times their records."""
+    keys = records.dedupe_records(records.extract_ngrams(_gram_lines(spark, base_dir)))
+    counts = materialize(keys.groupBy("ngram").agg(F.count("*").alias("records")), f"{new_work_dir(spark, 'misprints')}/counts")
+    return misprints.find_misprints(counts, ratio)
+
+
 # ---------------------------------------------------------------- tokens
 
 
