@@ -4,24 +4,30 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
+# Attributes as browsers read them: a quote only opens a value right after the equals sign, and only if it is closed.
+ATTRIBUTES = r"""(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+)*+"""
+
 # Comments, elements whose content is never shown as text, and tags with their attributes.
 # As in browsers, only some elements run to the end of the page if their end tag
 # is missing; svg then ends at the first tag that can't stand in a drawing.
+# No search that may fail goes past the next tag of its kind, so time grows with a page's length alone.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|textarea|template)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-      | <(?P<pair>title|noscript|iframe|select)\b[^>]*>(?>[^<]++|<(?!/?(?P=pair)\b))*+</(?P=pair)\s*>
-      | <select\b[^>]*>(?>[^<]++|</?(?:option|optgroup|hr)\b[^>]*>)*+
-      | <svg\b[^>]*(?:(?<=/)>|(?<!/)>(?>[^<]++|<foreignobject\b.*?</foreignobject\s*>|<!--.*?-->|<(?!/svg\b|/?(?:
+    rf"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<raw>script|style|textarea|template)(?=[\s/>]){ATTRIBUTES}(?:>|\Z).*?(?:</(?P=raw)(?=[\s/>])[^>]*+(?:>|\Z)|\Z)
+      | <(?P<pair>title|noscript|iframe|select)(?=[\s/>]){ATTRIBUTES}>(?>[^<]++|<(?!/?(?P=pair)\b))*+</(?P=pair)\s*>
+      | <select(?=[\s/>]){ATTRIBUTES}>(?>[^<]++|</?(?:option|optgroup|hr)\b[^>]*>)*+
+      | <svg(?=[\s/>]){ATTRIBUTES}(?:(?<=/)>|(?<!/)>(?>[^<]++|<foreignobject\b(?>[^<]++|<(?!/?foreignobject\b))*+</foreignobject\s*>
+            |<!--.*?(?:-->|\Z)|<(?!/svg\b|/?(?:
             article|aside|b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|footer|form|h[1-6]|head|header|hr|i|img|li|listing|main|menu|meta
             |nav|nobr|ol|p|pre|ruby|s|section|small|span|strong|strike|sub|sup|table|tt|u|ul|var)[\s/>]))*+(?:</svg\s*>)?)
-      | <(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>
-      | <[!?][^>]*>""",
+      | <(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})(?:>|\Z)
+      | <[!?][^>]*+(?:>|\Z)""",
     re.X | re.S | re.I,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""(?<![^\s/"'])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 # Elements that run inside a line of text.
 INLINE = frozenset(
@@ -33,6 +39,9 @@ VOID = frozenset("head area base br col embed hr img input link meta param sourc
 # A start tag that ends an open element of these kinds, if that is the innermost one.
 ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 
+# Elements nested deeper count as part of the one at this depth.
+DEEPEST = 500
+
 
 @dataclass
 class Block:
@@ -45,6 +54,7 @@ def leaf_blocks(page: str) -> list[Block]:
     """Blocks with text, in page order; references decoded and white space made single spaces."""
     out: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
+    is_open: Counter[str] = Counter()
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -74,13 +84,18 @@ def leaf_blocks(page: str) -> list[Block]:
             continue
         close()
         if tag["end"]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
+            while is_open[name]:
+                last = stack.pop()[0]
+                is_open[last] -= 1
+                if last == name:
                     break
         elif name not in VOID:
             while stack and stack[-1][0] in ENDS.get(name, ()):
-                stack.pop()
+                is_open[stack.pop()[0]] -= 1
+            is_open[name] += 1
+            if len(stack) >= DEEPEST:
+                stack.append((name, stack[-1][1]))
+                continue
             words = [w for m in NAMES.findall(tag["attributes"]) for w in re.split(r"[^a-z]+", "".join(m).lower()) if w] if tag["attributes"] else []
             stack.append((name, (*(stack[-1][1] if stack else ()), name, *(f".{w}" for w in words))))
     parts.append(page[at:])
