@@ -1,11 +1,14 @@
 """Main text of pages: decoding, held-out layouts and odd pages."""
 
 import random
+import time
 
 import numpy as np
+import pytest
 
 from tristat.llm.html_blocks import leaf_blocks
-from tristat.llm.main_text import Labeller, extract_main_text, labelled_page, padded, sigmoid, trained
+from tristat.llm.main_text import Labeller, extract_main_text, labelled_page, main_texts, padded, sigmoid, trained
+from tests.llm.site_pages import SITE_PAGES
 
 
 def test_blocks_decode_and_join_white_space():
@@ -32,6 +35,33 @@ def test_missing_end_tags_keep_the_rest_of_the_page():
     assert "head" not in leaf_blocks("<head><body><p>a")[0].path
 
 
+def test_tags_as_browsers_read_them():
+    # Made-up pages.
+    cases = {
+        "<p data-x=it's>Hello one</p><p>don't stop</p><p>end</p>": ["Hello one", "don't stop", "end"],
+        "<p>a<!-->b</p><p>c<!--->d</p><!-- x --><p>e": ["ab", "cd", "e"],
+        '<p class="a>x</p><p>y</p>': ["x", "y"],
+        "<img alt='>'/>a<a href=\"x>y\">b</a>": ["ab"],
+        "<script>no</script >a": ["a"],
+    }
+    for page, texts in cases.items():
+        assert [b.text for b in leaf_blocks(page)] == texts, page
+
+
+def test_time_grows_with_length():
+    # Made-up pages of a megabyte in which something is never closed.
+    for unit in ('<p a="', "<p a='x\"", "<title>", "<script ", "<svg><foreignObject>", "<svg><!--", "<div>", "<div></x>", '<p class="'):
+        start = time.process_time()
+        leaf_blocks(unit * (1_000_000 // len(unit)))
+        assert time.process_time() - start < 5, unit
+
+
+@pytest.mark.parametrize("name", sorted(SITE_PAGES))
+def test_common_layouts(name):
+    page, want = SITE_PAGES[name]
+    assert main_texts([page], trained()) == [want]
+
+
 def test_gradients_match_differences():
     rng = random.Random(3)
     pages = [labelled_page(rng) for _ in range(3)]
