@@ -4,19 +4,19 @@ A byte-level BPE tokenizer first cuts a text into pre-tokens (a word with the
 space before it, a number, a run of signs), then encodes each alone, so a
 text's count is the sum over its pre-tokens.  Most pre-tokens are repeats:
 
-* a table of the corpus's frequent pre-tokens with their lengths is broadcast;
-* the rest are looked up in a cache of fixed size in each Python worker, and
-  only what is new there is encoded.
-
-Each task sums lengths where the text lies.  Only each partition's short list
-of frequent pre-tokens is ever shuffled, never the pre-tokens themselves.
+* a table of frequent pre-tokens with their lengths is broadcast: those in the
+  tokenizer's own vocabulary, which was learnt from what is frequent;
+* the rest, such as frequent words of this corpus alone, are looked up in a
+  cache of fixed size in each Python worker, and only what is new there is
+  encoded.
+
+Each task sums lengths where the text lies.  Texts are read once, and nothing is
+shuffled.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,18 +24,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.decoders import ByteLevel
 
 from tristat.llm.batches import slices, with_text_columns
 from tristat.llm.hashing import between, running
 
-# Pre-tokens in the broadcast table, and in each partition's list towards it.
-FREQUENT = 8192
-TABLE_SLOTS = 1 << 16
+TABLE_SLOTS = 1 << 18
 CACHE_SLOTS = 1 << 21
 
+# Pre-tokens of more characters are encoded, not looked up: texts of some thousand
+# characters can be constructed so that their hashes are equal.
+LONGEST = 256
+
 SPACE, LETTER, NUMBER, OTHER = range(4)
 
 ADDED = StructType([StructField("n_bytes", LongType()), StructField("n_tokens", LongType())])
@@ -143,30 +145,17 @@ def encoded_lengths(tokenizer: Tokenizer, texts: list[str]) -> np.ndarray:
     return np.array([len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], np.int32)
 
 
-def frequent_pieces(documents: DataFrame, text: str, size: int = FREQUENT) -> list[str]:
-    """The ``size`` most frequent pre-tokens, found in one pass over all texts.
-
-    Each partition reports its own ``size`` most frequent ones; the reports are
-    added up.  A missing entry only costs a look into the workers' caches.
-    """
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for a, b in slices(batch.column(0)):
-                pieces = Pieces(batch.column(0).slice(a, b - a))
-                _, at, n = np.unique(pieces.hashes, return_index=True, return_counts=True)
-                often = n > 1
-                for piece, k in zip(pieces.strings(at[often]), n[often].tolist()):
-                    seen[piece] += k
-                if len(seen) > 16 * size:
-                    seen = Counter(dict(seen.most_common(8 * size)))
-        top = seen.most_common(size)
-        yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.string()), pa.array([k for _, k in top], pa.int64())], names=["piece", "n"])
-
-    found = documents.select(text).mapInArrow(report, "piece string, n bigint")
-    top = found.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(size)
-    return [r.piece for r in top.collect()]
+def frequent_lengths(tokenizer: Tokenizer) -> LengthTable:
+    """Lengths of all whole strings in the vocabulary; where two share a slot, that of the lower id stays."""
+    table, decoder = LengthTable(TABLE_SLOTS), ByteLevel()
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    pieces = [decoder.decode([p]) for p in sorted(vocabulary, key=vocabulary.get, reverse=True)]
+    pieces = [p for p in pieces if p and "\ufffd" not in p and len(p) <= LONGEST]
+    if pieces:
+        ends = np.cumsum([len(p) for p in pieces])
+        codes = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
+        table.put(between(running(codes), np.append(0, ends[:-1]), ends), encoded_lengths(tokenizer, pieces))
+    return table
 
 
 def splits_like_gpt2(definition: dict) -> bool:
@@ -198,12 +187,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, text: str = "text",
     parsed = json.loads(definition)
     special = [t["content"] for t in parsed.get("added_tokens", [])]
     by_piece = splits_like_gpt2(parsed)
-    table = LengthTable(TABLE_SLOTS)
-    if by_piece and (frequent := frequent_pieces(documents, text)):
-        tokenizer = Tokenizer.from_str(definition)
-        for piece, n in reversed(list(zip(frequent, encoded_lengths(tokenizer, frequent).tolist()))):
-            code = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
-            table.put(between(running(code), np.array([0]), np.array([len(code)])), np.array([n]))
+    table = frequent_lengths(Tokenizer.from_str(definition)) if by_piece else LengthTable(1)
     shared = documents.sparkSession.sparkContext.broadcast((definition, table.keys, table.lengths))
 
     def start():
@@ -213,6 +197,12 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, text: str = "text",
 
         def lengths(pieces: Pieces) -> np.ndarray:
             out = known.get(pieces.hashes)
+            long = np.flatnonzero(pieces.ends - pieces.starts > LONGEST)
+            if len(long):
+                strings = pieces.strings(long)
+                distinct = list(dict.fromkeys(strings))
+                each = dict(zip(distinct, encoded_lengths(tokenizer, distinct).tolist()))
+                out[long] = [each[s] for s in strings]
             rest = np.flatnonzero(out == 0)
             out[rest] = cache.get(pieces.hashes[rest])
             rest = rest[out[rest] == 0]
