@@ -92,3 +92,27 @@ def test_document_manifest(spark, tables):
 def test_simhash_documents(spark, tables):
     got = {r.doc_id: (r.fingerprint, r.component_id) for r in q.simhash_documents(spark, tables).collect()}
     assert got[4] == got[5] == ("0" * 16, 4) and got[3][1] == 3
+
+
+def test_license_notices(spark):
+    # Documents made up for the test.
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = [(1, "Code.\nReleased under the\nMIT License.\n"), (2, None), (3, "none"), (4, "SPDX-License-Identifier: ISC\nLicensed under CC BY 4.0.")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{base}/documents.parquet")
+    got = rows(q.license_notices(spark, base), "doc_id", "first_line", "last_line", "license", "differing_words")
+    assert got == [(1, 1, 2, "MIT", 0), (4, 0, 0, "ISC", 0), (4, 1, 1, "CC-BY-4.0", 0)]
+
+
+def test_page_texts(spark):
+    # Pages made up for the test.
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    page = "<nav><a href=/>Home</a></nav><article><h1>Caf&eacute; 😀</h1><p>It  opens\nat nine.</p></article>"
+    spark.createDataFrame([(1, "u", page), (2, None, None), (3, "w", "")], "page_id long, url string, html string").write.parquet(f"{base}/pages.parquet")
+    got = {r.page_id: tuple(r) for r in q.page_texts(spark, base).select("page_id", "url", "text", "n_chars").collect()}
+    assert got == {1: (1, "u", "Café 😀 It opens at nine.", 24), 2: (2, None, "", 0), 3: (3, "w", "", 0)}
+
+
+def test_mixed_sources(spark, tables):
+    got = q.mixed_sources(spark, tables).collect()
+    assert sorted(r.doc_id for r in got) == [d[0] for d in DOCUMENTS]
+    assert [r.slot for r in got] == sorted(r.slot for r in got)
