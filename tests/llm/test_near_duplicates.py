@@ -6,6 +6,7 @@ from collections import Counter
 
 import pyarrow as pa
 
+from tristat.llm import near_duplicates as near
 from tristat.llm.components import components
 from tristat.llm.near_duplicates import near_duplicates, shingles, similarity, sketch
 
@@ -107,3 +108,34 @@ def test_components_of_paths_and_stars(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
+def test_all_pairs_of_a_band_value_meet(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(near, "CHUNK", 7)
+    rng = random.Random(8)
+    base = [f"v{i}" for i in range(100)]
+    texts = []
+    for _ in range(60):
+        w = list(base)
+        for _ in range(3):
+            w[rng.randrange(100)] = f"n{rng.random()}"
+        texts.append(" ".join(w))
+    drawn = near.sketches(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "doc_id", "text")
+    rows = {r.id: r for r in drawn.collect()}
+    group = {i: i % 3 if i < 40 else i for i in rows}
+    agree = {
+        (a, b): sum(x == y for x, y in zip(rows[a].sketch, rows[b].sketch))
+        for a in rows
+        for b in rows
+        if a < b and group[a] != group[b] and any(x == y for x, y in zip(rows[a].bands, rows[b].bands))
+    }
+    want = {pair for pair, n in agree.items() if n >= 0.6 * near.REGISTERS}
+    classes = spark.createDataFrame([(i, group[i]) for i in range(40)], "id long, class_id long")
+    got = near.between_classes(drawn, classes, 0.6, False, f"{tmp_path}/all")
+    assert {(r.a, r.b) for r in got.collect()} == want
+    assert len(want) > 100
+    strongest = {(r.a, r.b) for r in near.between_classes(drawn, classes, 0.6, True, f"{tmp_path}/best").collect()}
+    assert strongest <= want
+    for i in {i for pair in want for i in pair}:
+        most = max(n for pair, n in agree.items() if i in pair)
+        assert any(i in pair and agree[pair] == most for pair in strongest)

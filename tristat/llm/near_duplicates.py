@@ -12,12 +12,11 @@ similarity (for unweighted shingles, the Jaccard similarity itself).
    paired with its neighbour and with the first text of the same value.  The
    sort splits even a value that a third of all texts share over many tasks.
 3. Pairs whose sketches agree enough are verified on the whole texts.
-4. Verified links are joined to classes.  One link for each text is verified
-   first; then only pairs that would join two classes are left to check.
-5. Where texts of one band value are still in different classes, the most
-   central of them is compared with all of other classes, which joins copies that
-   resemble only their original.  This is repeated with the most central text of
-   the classes that have not had their turn, until a round joins nothing.
+4. Verified links, one for each text at most, are joined to classes.
+5. Where texts of one band value are still in different classes, each is compared
+   with all of the other classes, and paired with the one most like it.  This joins
+   copies that resemble only their original.  Then every pair left between two
+   classes is verified, so no link is lost.
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +46,11 @@ REGISTERS = BANDS * BAND_ROWS
 # Sketches of a pair of similarity 0.8 agree less than this once in 30,000 cases.
 SKETCH_SIMILARITY = 0.63
 
-# The most central text of a band value is sought in blocks of about this size.
-CHUNK = 4096
+# Texts of one band value are compared in chunks of about this size, each with each.
+CHUNK = 16384
+
+# Shingles that a task keeps while it verifies pairs (16 bytes each).
+HELD_SHINGLES = 2_000_000
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -194,70 +195,90 @@ def candidates(texts: DataFrame) -> DataFrame:
     return found.where("b is not null").select("a", "b").unionByName(joined).distinct()
 
 
-def with_centres(texts: DataFrame, classes: DataFrame, used: DataFrame | None, least: float, work: str) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a, b`` (a < b) of texts with the centre of each of their band values, and the centres ``band, id``.
+def between_classes(texts: DataFrame, classes: DataFrame, least: float, strongest: bool, work: str) -> DataFrame:
+    """Pairs ``a, b`` (a < b) of texts that share a band value but no class, and whose sketches agree enough.
 
-    Only values that texts of different classes share count.  A value's centre is
-    the text that agrees most with others of the value; classes that gave a
-    centre before (``used``) can't give another.  Every text of another class
-    whose sketch agrees enough with the centre is paired with it, so there are at
-    most as many pairs as texts times bands.
+    With ``strongest`` each text is only paired with the one that agrees most with it.
+    Values whose texts are all of one class are left out.  The others are dealt into
+    chunks, and each two chunks meet in one block, so no task holds a very frequent value.
     """
     rows = texts.join(classes, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"), "sketch", F.explode("bands").alias("band"))
     values = rows.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.ceil(F.count("*") / CHUNK).alias("chunks"))
     values = materialize(values.where("low != high").select("band", "chunks"), f"{work}-values")
     with may_hold(values, "band") as shared:
         rows = materialize(rows.where(shared("band")).join(values, "band"), f"{work}-rows")
-    open_ = rows
-    if used is not None:
-        gave = used.join(classes, "id", "left").select("band", F.coalesce("class_id", "id").alias("class_id")).distinct()
-        open_ = rows.join(gave, ["band", "class_id"], "left_anti")
-    blocks = open_.select("band", F.pmod(F.xxhash64("id"), "chunks").alias("chunk"), "id", "class_id", "sketch")
-    blocks = blocks.repartition("band", "chunk").sortWithinPartitions("band", "chunk")
-    found = blocks.mapInArrow(_central, "band bigint, id bigint, class_id bigint, sketch binary, score double")
-    best = F.max_by(F.struct("id", "class_id", "sketch"), F.struct("score", "id")).alias("c")
-    centres = materialize(found.groupBy("band").agg(best).select("band", "c.*"), f"{work}-centres")
-    other = centres.select("band", F.col("id").alias("b"), F.col("class_id").alias("b_class"), F.col("sketch").alias("y"))
-    met = rows.join(other, "band").where("class_id != b_class").select(F.col("id").alias("a"), "b", F.col("sketch").alias("x"), "y")
-    pairs = met.mapInArrow(_agreeing(least), "a bigint, b bigint").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return pairs.distinct(), centres.select("band", "id")
-
-
-# Each text is compared with those that follow at these distances, round the block.
-DISTANCES = (1, 2, 3, 5, 8, 13, 21, 34)
-
-
-def _central(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each block that agrees most with a few others of it, and how much it does."""
-    for batch in whole_runs(batches, "band", "chunk"):
-        band, chunk = batch.column("band").to_numpy(), batch.column("chunk").to_numpy()
-        drawn = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, REGISTERS)
-        starts = np.flatnonzero(np.concatenate([[True], (band[1:] != band[:-1]) | (chunk[1:] != chunk[:-1])]))
-        sizes = np.diff(np.append(starts, len(band)))
-        start, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
-        place, score = np.arange(len(band)) - start, np.zeros(len(band))
-        for distance in DISTANCES:
-            score += np.count_nonzero(drawn == drawn[start + (place + distance) % size], axis=1)
-        order = np.lexsort((score, start))
-        top = pa.array(order[np.cumsum(sizes) - 1])
-        columns = [batch.column(c).take(top) for c in ("band", "id", "class_id", "sketch")]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(score).take(top)], names=["band", "id", "class_id", "sketch", "score"])
+    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    block = F.least("chunk", "other") * F.col("chunks") + F.greatest("chunk", "other")
+    blocks = dealt.select("band", block.alias("block"), "chunk", (F.col("chunk") == F.col("other")).alias("own"), "id", "class_id", "sketch")
+    blocks = blocks.repartition("band", "block").sortWithinPartitions("band", "block")
+    met = blocks.mapInArrow(_meeting(least, strongest), "a bigint, b bigint, agree int")
+    if strongest:
+        met = met.groupBy("a").agg(F.max_by("b", F.struct("agree", "b")).alias("b"))
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _meeting(least: float, strongest: bool):
+    """Pairs within each block whose classes differ and whose sketches agree, with the number of equal registers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_runs(batches, "band", "block"):
+            band, block, chunk, ids, group = (batch.column(c).to_numpy() for c in ("band", "block", "chunk", "id", "class_id"))
+            own = batch.column("own").to_numpy(zero_copy_only=False)
+            drawn = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+            starts = np.flatnonzero(np.concatenate([[True], (band[1:] != band[:-1]) | (block[1:] != block[:-1])]))
+            sizes = np.diff(np.append(starts, len(band)))
+            left = np.repeat(starts + sizes, sizes) - np.arange(len(band))  # rows from here to the block's end
+            best, partner = np.zeros(len(band), np.int64), np.zeros(len(band), np.int64)
+            # Each row meets the one at every distance that is still in its block.
+            for distance in range(1, int(sizes.max())):
+                x = np.flatnonzero(left > distance)
+                y = x + distance
+                apart = (group[x] != group[y]) & (own[x] | (chunk[x] != chunk[y]))
+                x, y = x[apart], y[apart]
+                agree = np.count_nonzero(drawn[x] == drawn[y], axis=1)
+                good = agree >= least * REGISTERS
+                x, y, agree = x[good], y[good], agree[good]
+                if not strongest:
+                    if len(x):
+                        yield _pairs(ids[x], ids[y], agree)
+                    continue
+                for one, other in ((x, y), (y, x)):
+                    more = agree > best[one]
+                    best[one[more]], partner[one[more]] = agree[more], other[more]
+            if strongest:
+                found = np.flatnonzero(best)
+                yield _pairs(ids[found], ids[partner[found]], best[found])
+
+    return run
+
+
+def _pairs(a: np.ndarray, b: np.ndarray, agree: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(agree.astype(np.int32))], names=["a", "b", "agree"])
 
 
 def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs ``a, b`` whose whole texts (``id, text``) are at least that similar."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Shingles of texts met lately, as a text can be in many pairs.
+        held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        n_held = 0
         for batch in batches:
-            size = pc.add(pc.binary_length(batch.column("x")), pc.binary_length(batch.column("y")))
             for start in range(0, batch.num_rows, 64):
                 part = batch.slice(start, 64)
-                sets = []
-                for side in ("x", "y"):
-                    owner, hashes, weights, _ = shingles(part.column(side))
-                    cut = np.searchsorted(owner, np.arange(part.num_rows + 1))
-                    sets.append([(hashes[i:j], weights[i:j]) for i, j in zip(cut[:-1], cut[1:])])
-                good = pa.array([similarity(s, t) >= least for s, t in zip(*sets)])
+                a, b = (part.column(c).to_numpy() for c in ("a", "b"))
+                if n_held > HELD_SHINGLES:
+                    held.clear()
+                    n_held = 0
+                ids, first = np.unique(np.concatenate([a, b]), return_index=True)
+                new = [(int(i), at) for i, at in zip(ids, first) if i not in held]
+                if new:
+                    both = pa.concat_arrays([part.column("x"), part.column("y")])
+                    owner, hashes, weights, _ = shingles(both.take(pa.array([at for _, at in new])))
+                    n_held += len(hashes)
+                    cut = np.searchsorted(owner, np.arange(len(new) + 1))
+                    held.update((i, (hashes[j:k], weights[j:k])) for (i, _), j, k in zip(new, cut[:-1], cut[1:]))
+                good = pa.array([similarity(held[i], held[j]) >= least for i, j in zip(a.tolist(), b.tolist())])
                 yield pa.RecordBatch.from_arrays([part.column(c).filter(good) for c in ("a", "b")], names=["a", "b"])
 
     x = texts.select(F.col("id").alias("a"), F.col("text").alias("x"))
@@ -299,27 +320,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = linked(nearest, "links")
     classes = components(links)
-    of_a = classes.select(F.col("id").alias("a"), F.col("class_id").alias("a_class"))
-    of_b = classes.select(F.col("id").alias("b"), F.col("class_id").alias("b_class"))
-    open_ = (
-        pairs.join(of_a, "a", "left")
-        .join(of_b, "b", "left")
-        .where(F.coalesce("a_class", "a") != F.coalesce("b_class", "b"))
-        .select("a", "b")
-    )
-    tried, used, turn = nearest, None, 0
-    while True:
-        turn += 1
-        met, centres = with_centres(one, classes, used, alike, f"{work}/turn-{turn}")
-        met = met if used is not None else met.unionByName(open_).distinct()
-        met = materialize(met.join(tried, ["a", "b"], "left_anti"), f"{work}/met-{turn}")
-        more = None if met.isEmpty() else linked(met, f"more-{turn}")
-        if more is None or more.isEmpty():
-            break
-        links = links.unionByName(more)
-        classes = components(links)
-        tried = tried.unionByName(met)
-        used = centres if used is None else used.unionByName(centres)
+    tried = nearest
+    for strongest in (True, False):
+        name = "strongest" if strongest else "rest"
+        met = between_classes(one, classes, alike, strongest, f"{work}/{name}")
+        met = materialize(met.join(tried, ["a", "b"], "left_anti"), f"{work}/{name}-pairs")
+        if not met.isEmpty():
+            links = links.unionByName(linked(met, f"{name}-links"))
+            classes = components(links)
+            tried = tried.unionByName(met)
 
     ids = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("id")).distinct()
     texts = drawn.join(by_words, ["c1", "c2"]).groupBy("id").agg(F.min("text_id").alias("text_id"))
