@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from tristat.operators.joins import may_match
 from tristat.operators.misprints import find_misprints
 
 
@@ -37,3 +38,12 @@ def test_equals_comparing_all(spark):
 
 def test_nothing_frequent(spark):
     assert find_misprints(spark.createDataFrame([("a b c", 1), ("a b d", 2)], "ngram string, records long")).count() == 0
+
+
+def test_keys_without_partner_are_dropped_before_the_join(spark):
+    side = spark.range(2000).selectExpr("xxhash64(id) AS key")
+    lists = spark.range(0, 40_000, 4).selectExpr("id", "transform(sequence(id, id + 3), x -> xxhash64(x)) AS keys")
+    with may_match(side, "key", 2000) as cut:
+        kept = {r.id: r.keys for r in lists.select("id", cut("keys").alias("keys")).collect()}
+    assert len(kept) == 10_000 and all(len(kept[i]) == 4 for i in range(0, 2000, 4))
+    assert sum(map(len, kept.values())) < 2000 + 38_000 / 40
