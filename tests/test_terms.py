@@ -43,3 +43,12 @@ def test_terms_by_source_shares(spark):
     df = spark.createDataFrame([(1, "x", "a,b"), (2, "x", "a"), (3, "y", "c")], "line_no bigint, source string, line string")
     got = {(r.source, r.term): (r.n, r.share) for r in terms.term_counts_by_source(df).collect()}
     assert got == {("x", "A"): (2, 2 / 3), ("x", "B"): (1, 1 / 3), ("y", "C"): (1, 1.0)}
+
+
+def test_record_tokens_are_shuffled_once_per_term_not_per_record(spark, capsys):
+    rows = [("s", 1, "a b b c"), ("s", 2, "b  b\tc"), ("s", 3, ""), ("s", 4, "a"), ("t", 1, "x c é 😀 é")]
+    found = terms.record_field_tokens(spark.createDataFrame(rows, "shard string, record_id long, line string"))
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert {(r.term, r.n, r.records) for r in found.collect()} == {("b", 3, 2), ("c", 3, 3), ("é", 2, 1), ("😀", 1, 1)}

@@ -74,15 +74,14 @@ def term_counts_by_source(lines: DataFrame) -> DataFrame:
 def record_field_tokens(lines: DataFrame) -> DataFrame:
     """Tail-token counts of distinct records: occurrences and records containing each token.
 
-    ``lines`` must hold one row per record (``shard, record_id, line``).  The
-    first aggregation is per (record, token), the second per token; both
-    combine map-side.
+    ``lines`` must hold one row per record (``shard, record_id, line``).  A
+    record's tokens are sorted within its row, where the first of equal ones
+    stands for the record, so only totals per token are kept and shuffled.
     """
-    toks = explode_tail_tokens(lines, keys=("shard", "record_id"))
-    per_record = toks.groupBy("term", "shard", "record_id").agg(F.count("*").alias("n"))
-    return per_record.groupBy("term").agg(
-        F.sum("n").cast("bigint").alias("n"), F.count("*").alias("records")
-    )
+    tail = lines.select(F.sort_array(F.slice(whitespace_tokens("line"), 2, F.length("line") + 1)).alias("tail"))
+    first = F.transform("tail", lambda t, i: F.struct(t.alias("term"), (~t.eqNullSafe(F.get("tail", i - 1))).cast("int").alias("first")))
+    toks = tail.select(first.alias("toks")).select(F.explode_outer("toks").alias("t")).where(F.col("t.term").isNotNull())
+    return toks.groupBy("t.term").agg(F.count("*").alias("n"), F.sum("t.first").cast("bigint").alias("records"))
 
 
 def with_initial(freqs: DataFrame) -> DataFrame:
