@@ -50,3 +50,10 @@ def test_document_model_totals(spark, scale, n, fold0, fold1, rows, classes, sco
     count, total = model.agg(F.count("*"), F.sum("probability")).first()
     assert count == rows and round(total, 4) == score_sum
     assert model.orderBy(F.desc("probability"), "ngram").first().ngram == top
+
+
+def test_large_texts_are_dealt_over_more_tasks(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat('a b c d ', 100) AS text").coalesce(1)
+    parts = documents.in_small_parts(docs, part_bytes=4000)
+    assert parts.rdd.getNumPartitions() == 8 and documents.in_small_parts(docs).rdd.getNumPartitions() == 1
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, docs.collect()))

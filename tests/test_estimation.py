@@ -164,3 +164,9 @@ def test_running_total_across_sort_partitions(spark):
         assert got[key] == running
         running += w
     spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_only_contexts_above_the_limit_are_large(spark, tmp_path):
+    model = spark.range(3000).selectExpr("CASE WHEN id < 60 THEN 'a b' WHEN id < 110 THEN 'c d' ELSE concat('x ', id) END AS context")
+    assert [r.context for r in ordering.large_contexts(model, 50, f"{tmp_path}/some").collect()] == ["a b"]
+    assert ordering.large_contexts(model, 100, f"{tmp_path}/none").count() == 0

@@ -33,6 +33,17 @@ def trigrams_from_documents(documents: DataFrame, carry: tuple[str, ...] = ()) -
     )
 
 
+# Text whose trigrams one task counts in memory before they are shuffled.
+PART_BYTES = 16 << 20
+
+
+def in_small_parts(documents: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """``documents`` in parts of about ``part_bytes`` of text, as its trigrams take many times its size."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = -(-size // part_bytes)
+    return documents if parts <= documents.rdd.getNumPartitions() else documents.repartition(parts, "doc_id")
+
+
 def document_lines(documents: DataFrame) -> DataFrame:
     """The LF-separated lines of every document (a final LF gives a final empty line)."""
     return documents.select(

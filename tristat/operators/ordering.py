@@ -140,6 +140,24 @@ def rank_by_position(positioned: DataFrame, ties_share_rank: bool = True) -> Dat
 # rather than a per-context window, so no task ever holds a larger group.
 HOT_CONTEXT_ROWS = 1_000_000
 
+# Contexts are first counted in this many groups by their hash.
+CONTEXT_GROUPS = 65_536
+
+
+def large_contexts(model: DataFrame, hot_rows: int, path: str) -> DataFrame:
+    """The contexts of more than ``hot_rows`` rows.
+
+    Only contexts of groups that are as large themselves are counted one by one,
+    so mostly no context is shuffled.
+    """
+    grouped = model.select("context", F.pmod(F.xxhash64("context"), F.lit(CONTEXT_GROUPS)).alias("_group"))
+    sizes = grouped.groupBy("_group").agg(F.count("*").alias("_rows"))
+    groups = materialize(sizes.where(F.col("_rows") > hot_rows).select("_group"), f"{path}-groups.parquet")
+    if groups.isEmpty():
+        return groups.select(F.lit("").alias("context"))
+    counted = grouped.join(F.broadcast(groups), "_group", "left_semi").groupBy("context").agg(F.count("*").alias("_rows"))
+    return materialize(counted.where(F.col("_rows") > hot_rows).select("context"), f"{path}.parquet")
+
 
 def rank_in_context(
     model: DataFrame, work: str, ties_share_rank: bool = True, hot_rows: int = HOT_CONTEXT_ROWS
@@ -154,8 +172,7 @@ def rank_in_context(
     positions of a range-partitioned sort, which spreads one context over many
     tasks (see ``rank_by_position``).
     """
-    sizes = model.groupBy("context").agg(F.count("*").alias("_rows"))
-    hot = materialize(sizes.where(F.col("_rows") > hot_rows).select("context"), f"{work}/hot-list.parquet")
+    hot = large_contexts(model, hot_rows, f"{work}/hot-list")
     n_hot = hot.count()
     w = Window.partitionBy("context").orderBy(F.col("probability").desc(), F.col("w3").asc())
     fn = F.rank() if ties_share_rank else F.row_number()
