@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tristat.operators import terms
@@ -90,6 +91,23 @@ def test_part_files_come_from_one_global_sort(spark):
     assert got == [(i, f"{g}\t{p}") for i, (g, p) in enumerate(rows, 1)]
 
 
+def test_one_model_file_is_sorted_by_many_tasks(spark):
+    elsewhere = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def key(ngram):
+        elsewhere.add(TaskContext.get().partitionId())
+        return ngram
+
+    model = spark.range(1_000).repartition(4).select(F.format_string("a b w%04d", "id").alias("ngram"), F.lit(0.5).alias("probability"))
+    out = os.path.join(_tmp(), "model")
+    tsv.write_sorted_model(model, [key("ngram")], out, True)
+    assert elsewhere.value > 0
+    (part,) = glob.glob(os.path.join(out, "part-*"))
+    with open(part, encoding="utf-8") as f:
+        assert f.read().splitlines() == [f"a b w{i:04d}\t0.5" for i in range(1_000)]
+
+
 def test_probabilities_print_like_java(spark):
     df = spark.createDataFrame([("a b c", 1e-4), ("a b d", 0.05), ("a b e", 0.0)], "ngram string, probability double")
     got = [r.v for r in df.select(tsv.tsv_line("ngram", "probability").alias("v")).collect()]
