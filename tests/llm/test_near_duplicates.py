@@ -139,3 +139,33 @@ def test_all_pairs_of_a_band_value_meet(spark, tmp_path, monkeypatch):
     for i in {i for pair in want for i in pair}:
         most = max(n for pair, n in agree.items() if i in pair)
         assert any(i in pair and agree[pair] == most for pair in strongest)
+
+
+def test_few_pairs_are_left_within_a_large_group(spark, monkeypatch):
+    rng = random.Random(9)
+    base = [f"v{i}" for i in range(150)]
+    texts = []
+    for _ in range(300):
+        w = list(base)
+        for _ in range(rng.randint(1, 6)):
+            w[rng.randrange(150)] = f"n{rng.random()}"
+        texts.append(" ".join(w))
+    compared = []
+    check = near.verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return check(pairs, *rest)
+
+    monkeypatch.setattr(near, "verified", counted)
+    owner, hashes, weights, _ = shingles(pa.array(texts))
+    sets = [(hashes[owner == i], weights[owner == i]) for i in range(len(texts))]
+    want = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if want[i] != want[j] and similarity(sets[i], sets[j]) >= 0.8:
+                low, high = sorted((want[i], want[j]))
+                want = [low if c == high else c for c in want]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(documents).collect()} == dict(enumerate(want))
+    assert sum(compared) < 10 * len(texts)

@@ -13,10 +13,11 @@ similarity (for unweighted shingles, the Jaccard similarity itself).
    sort splits even a value that a third of all texts share over many tasks.
 3. Pairs whose sketches agree enough are verified on the whole texts.
 4. Verified links, one for each text at most, are joined to classes.
-5. Where texts of one band value are still in different classes, each is compared
-   with all of the other classes, and paired with the one most like it.  This joins
-   copies that resemble only their original.  Then every pair left between two
-   classes is verified, so no link is lost.
+5. Texts that share a band value with another class get a finer sketch.  Each is
+   compared with all texts of the other classes, and paired with the one most like
+   it.  This joins copies that resemble only their original, and is done again if
+   it joins many: a large group then is one class, within which no pair is left.
+   Then every pair left between two classes is verified, so no link is lost.
 """
 
 from __future__ import annotations
@@ -46,6 +47,17 @@ REGISTERS = BANDS * BAND_ROWS
 # Sketches of a pair of similarity 0.8 agree less than this once in 30,000 cases.
 SKETCH_SIMILARITY = 0.63
 
+# Texts that share a band value with another class are compared by this many registers.
+# A pair of similarity 0.8 agrees less than this once in 30,000 cases.
+FINE_REGISTERS = 1024
+FINE_SIMILARITY = 0.75
+
+# Text that gets finer sketches at once, as these take about ten times the memory.
+FINE_BYTES = 1 << 18
+
+# Each text's most similar one is looked for again if at least one text in so many found a link.
+WORTHWHILE = 20
+
 # Texts of one band value are compared in chunks of about this size, each with each.
 CHUNK = 16384
 
@@ -195,36 +207,66 @@ def candidates(texts: DataFrame) -> DataFrame:
     return found.where("b is not null").select("a", "b").unionByName(joined).distinct()
 
 
-def between_classes(texts: DataFrame, classes: DataFrame, least: float, strongest: bool, work: str) -> DataFrame:
+def contested(texts: DataFrame, classes: DataFrame, work: str) -> DataFrame:
+    """``id`` of the texts that share a band value with a text of another class."""
+    rows = _by_band(texts, classes)
+    values = rows.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    values = materialize(values.where("low != high").select("band"), f"{work}/contested-values")
+    with may_hold(values, "band") as shared:
+        ids = rows.where(shared("band")).join(values, "band", "left_semi").select("id").distinct()
+        return materialize(ids, f"{work}/contested")
+
+
+def _by_band(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    return texts.join(classes, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"), F.explode("bands").alias("band"))
+
+
+def fine_sketches(texts: DataFrame) -> DataFrame:
+    """``id, bands, sketch`` of texts (``id, bands, text``), with one byte of each of ``FINE_REGISTERS``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column("text"), FINE_BYTES):
+                part = batch.slice(a, b - a)
+                owner, hashes, weights, _ = shingles(part.column("text"))
+                small = (sketch(owner, hashes, weights, b - a, FINE_REGISTERS) & np.uint64(255)).astype(np.uint8)
+                drawn = pa.array([x.tobytes() for x in small], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("bands"), drawn], names=["id", "bands", "sketch"])
+
+    return texts.select("id", "bands", "text").mapInArrow(run, "id bigint, bands array<bigint>, sketch binary")
+
+
+def between_classes(texts: DataFrame, classes: DataFrame, least: float, strongest: bool, work: str, first: float = 0.0) -> DataFrame:
     """Pairs ``a, b`` (a < b) of texts that share a band value but no class, and whose sketches agree enough.
 
     With ``strongest`` each text is only paired with the one that agrees most with it.
+    Of long sketches, only those are compared whole whose first registers agree by ``first``.
     Values whose texts are all of one class are left out.  The others are dealt into
     chunks, and each two chunks meet in one block, so no task holds a very frequent value.
     """
-    rows = texts.join(classes, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"), "sketch", F.explode("bands").alias("band"))
+    rows = _by_band(texts, classes)
     values = rows.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.ceil(F.count("*") / CHUNK).alias("chunks"))
     values = materialize(values.where("low != high").select("band", "chunks"), f"{work}-values")
-    with may_hold(values, "band") as shared:
-        rows = materialize(rows.where(shared("band")).join(values, "band"), f"{work}-rows")
-    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    dealt = rows.join(values, "band").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     block = F.least("chunk", "other") * F.col("chunks") + F.greatest("chunk", "other")
-    blocks = dealt.select("band", block.alias("block"), "chunk", (F.col("chunk") == F.col("other")).alias("own"), "id", "class_id", "sketch")
-    blocks = blocks.repartition("band", "block").sortWithinPartitions("band", "block")
-    met = blocks.mapInArrow(_meeting(least, strongest), "a bigint, b bigint, agree int")
+    blocks = dealt.select("band", block.alias("block"), "chunk", (F.col("chunk") == F.col("other")).alias("own"), "id", "class_id")
+    blocks = blocks.join(texts.select("id", "sketch"), "id").repartition("band", "block").sortWithinPartitions("band", "block")
+    met = blocks.mapInArrow(_meeting(least, strongest, first), "a bigint, b bigint, agree int")
     if strongest:
         met = met.groupBy("a").agg(F.max_by("b", F.struct("agree", "b")).alias("b"))
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _meeting(least: float, strongest: bool):
+def _meeting(least: float, strongest: bool, first: float):
     """Pairs within each block whose classes differ and whose sketches agree, with the number of equal registers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_runs(batches, "band", "block"):
             band, block, chunk, ids, group = (batch.column(c).to_numpy() for c in ("band", "block", "chunk", "id", "class_id"))
             own = batch.column("own").to_numpy(zero_copy_only=False)
-            drawn = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+            drawn = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(len(band), -1)
+            head = np.ascontiguousarray(drawn[:, :REGISTERS])
             starts = np.flatnonzero(np.concatenate([[True], (band[1:] != band[:-1]) | (block[1:] != block[:-1])]))
             sizes = np.diff(np.append(starts, len(band)))
             left = np.repeat(starts + sizes, sizes) - np.arange(len(band))  # rows from here to the block's end
@@ -235,8 +277,11 @@ def _meeting(least: float, strongest: bool):
                 y = x + distance
                 apart = (group[x] != group[y]) & (own[x] | (chunk[x] != chunk[y]))
                 x, y = x[apart], y[apart]
+                if first:
+                    maybe = np.count_nonzero(head[x] == head[y], axis=1) >= first * REGISTERS
+                    x, y = x[maybe], y[maybe]
                 agree = np.count_nonzero(drawn[x] == drawn[y], axis=1)
-                good = agree >= least * REGISTERS
+                good = agree >= least * drawn.shape[1]
                 x, y, agree = x[good], y[good], agree[good]
                 if not strongest:
                     if len(x):
@@ -309,26 +354,32 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     )
     pairs = materialize(agree.mapInArrow(_agreeing(alike), "a bigint, b bigint"), f"{work}/pairs")
 
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        asked = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+    def whole_texts(asked: DataFrame, name: str) -> DataFrame:
         whole = documents.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-        with may_hold(asked, "id") as in_pairs:
-            whole = whole.where(in_pairs("id")).join(asked, "id", "left_semi").dropDuplicates(["id"])
-            whole = materialize(whole, f"{work}/{name}-texts")
-        return materialize(verified(pairs, whole, least), f"{work}/{name}")
+        with may_hold(asked, "id") as wanted:
+            whole = whole.where(wanted("id")).join(asked, "id", "left_semi").dropDuplicates(["id"])
+            return materialize(whole, f"{work}/{name}")
 
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = linked(nearest, "links")
+    asked = nearest.select(F.col("a").alias("id")).unionByName(nearest.select(F.col("b").alias("id"))).distinct()
+    links = materialize(verified(nearest, whole_texts(asked, "nearest-texts"), least), f"{work}/links")
     classes = components(links)
+
+    whole = whole_texts(contested(one, classes, work), "contested-texts")
+    fine = materialize(fine_sketches(one.select("id", "bands").join(whole, "id")), f"{work}/fine-sketches")
+    n_fine = n_found = fine.count()
     tried = nearest
-    for strongest in (True, False):
-        name = "strongest" if strongest else "rest"
-        met = between_classes(one, classes, alike, strongest, f"{work}/{name}")
-        met = materialize(met.join(tried, ["a", "b"], "left_anti"), f"{work}/{name}-pairs")
-        if not met.isEmpty():
-            links = links.unionByName(linked(met, f"{name}-links"))
+    for turn, strongest in enumerate((True, True, False)):
+        if not n_fine or strongest and n_found * WORTHWHILE < n_fine:
+            continue
+        met = between_classes(fine, classes, FINE_SIMILARITY * least / SIMILARITY, strongest, f"{work}/{turn}", alike)
+        met = materialize(met.join(tried, ["a", "b"], "left_anti"), f"{work}/{turn}-pairs")
+        found = materialize(verified(met, whole, least), f"{work}/{turn}-links")
+        n_found = found.count()
+        if n_found:
+            links = links.unionByName(found)
             classes = components(links)
-            tried = tried.unionByName(met)
+        tried = tried.unionByName(met)
 
     ids = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("id")).distinct()
     texts = drawn.join(by_words, ["c1", "c2"]).groupBy("id").agg(F.min("text_id").alias("text_id"))
