@@ -30,7 +30,7 @@ def may_hold(ids: DataFrame, name: str) -> Iterator[Callable[[str], Column]]:
     )
     # Pieces of 4 KB.  Numbers from 1 fill a piece, 0 has one of its own.
     bitmap = bytearray((BITS // 32768 + 1) * 4096)
-    for row in pieces.toLocalIterator():
+    for row in pieces.collect():
         bitmap[row.piece * 4096 : (row.piece + 1) * 4096] = row.bits
     shared = ids.sparkSession.sparkContext.broadcast(bytes(bitmap))
 
