@@ -5,7 +5,9 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
+import tristat.llm.components as graph
 from tristat.llm import near_duplicates as near
 from tristat.llm.components import components
 from tristat.llm.near_duplicates import near_duplicates, shingles, similarity, sketch
@@ -99,7 +101,9 @@ def test_copies_that_resemble_only_their_original_are_one_class(spark):
     assert {r.class_id for r in near_duplicates(documents).collect()} == {0}
 
 
-def test_components_of_paths_and_stars(spark):
+@pytest.mark.parametrize("few", [0, graph.FEW_LINKS])
+def test_components_of_paths_and_stars(spark, monkeypatch, few):
+    monkeypatch.setattr(graph, "FEW_LINKS", few)
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(200, 260)] + [(7, 7), (8, 9), (9, 8)]
     got = {r.id: r.class_id for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     want = {i: 100 for i in range(100, 161)} | {i: 5 for i in [5, *range(200, 260)]} | {8: 8, 9: 8}
@@ -134,6 +138,7 @@ def test_all_pairs_of_a_band_value_meet(spark, tmp_path, monkeypatch):
     got = near.between_classes(drawn, classes, 0.6, False, f"{tmp_path}/all")
     assert {(r.a, r.b) for r in got.collect()} == want
     assert len(want) > 100
+    assert got.count() == len(want)
     strongest = {(r.a, r.b) for r in near.between_classes(drawn, classes, 0.6, True, f"{tmp_path}/best").collect()}
     assert strongest <= want
     for i in {i for pair in want for i in pair}:
@@ -169,3 +174,21 @@ def test_few_pairs_are_left_within_a_large_group(spark, monkeypatch):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     assert {r.doc_id: r.class_id for r in near_duplicates(documents).collect()} == dict(enumerate(want))
     assert sum(compared) < 10 * len(texts)
+
+
+def test_pair_that_shares_many_values_is_returned_once():
+    bands = list(range(near.BANDS))
+    n = 2 * len(bands)
+    batch = pa.RecordBatch.from_pydict(
+        {
+            "band": [b for b in bands for _ in range(2)],
+            "block": [0] * n,
+            "chunk": [0] * n,
+            "own": [True] * n,
+            "id": [1, 2] * len(bands),
+            "class_id": [1, 2] * len(bands),
+            "bands": [bands] * n,
+            "sketch": [bytes(near.REGISTERS)] * n,
+        }
+    )
+    assert sum(met.num_rows for met in near._meeting(0.6, False, 0.0)(iter([batch]))) == 1

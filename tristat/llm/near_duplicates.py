@@ -241,6 +241,7 @@ def between_classes(texts: DataFrame, classes: DataFrame, least: float, stronges
 
     With ``strongest`` each text is only paired with the one that agrees most with it.
     Of long sketches, only those are compared whole whose first registers agree by ``first``.
+    A pair that shares several values is compared and returned for the first of them only.
     Values whose texts are all of one class are left out.  The others are dealt into
     chunks, and each two chunks meet in one block, so no task holds a very frequent value.
     """
@@ -251,11 +252,12 @@ def between_classes(texts: DataFrame, classes: DataFrame, least: float, stronges
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     block = F.least("chunk", "other") * F.col("chunks") + F.greatest("chunk", "other")
     blocks = dealt.select("band", block.alias("block"), "chunk", (F.col("chunk") == F.col("other")).alias("own"), "id", "class_id")
-    blocks = blocks.join(texts.select("id", "sketch"), "id").repartition("band", "block").sortWithinPartitions("band", "block")
+    blocks = blocks.join(texts.select("id", "bands", "sketch"), "id").repartition("band", "block").sortWithinPartitions("band", "block")
     met = blocks.mapInArrow(_meeting(least, strongest, first), "a bigint, b bigint, agree int")
     if strongest:
         met = met.groupBy("a").agg(F.max_by("b", F.struct("agree", "b")).alias("b"))
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return met.distinct() if strongest else met
 
 
 def _meeting(least: float, strongest: bool, first: float):
@@ -267,6 +269,8 @@ def _meeting(least: float, strongest: bool, first: float):
             own = batch.column("own").to_numpy(zero_copy_only=False)
             drawn = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(len(band), -1)
             head = np.ascontiguousarray(drawn[:, :REGISTERS])
+            bands = batch.column("bands").flatten().to_numpy().reshape(len(band), BANDS)
+            place = (bands == band[:, None]).argmax(axis=1)  # which of a text's values this is
             starts = np.flatnonzero(np.concatenate([[True], (band[1:] != band[:-1]) | (block[1:] != block[:-1])]))
             sizes = np.diff(np.append(starts, len(band)))
             left = np.repeat(starts + sizes, sizes) - np.arange(len(band))  # rows from here to the block's end
@@ -280,6 +284,8 @@ def _meeting(least: float, strongest: bool, first: float):
                 if first:
                     maybe = np.count_nonzero(head[x] == head[y], axis=1) >= first * REGISTERS
                     x, y = x[maybe], y[maybe]
+                new = (bands[x] == bands[y]).argmax(axis=1) == place[x]
+                x, y = x[new], y[new]
                 agree = np.count_nonzero(drawn[x] == drawn[y], axis=1)
                 good = agree >= least * drawn.shape[1]
                 x, y, agree = x[good], y[good], agree[good]
