@@ -134,3 +134,19 @@ def test_unknown_word_at_the_end_leaves_the_score(spark):
     assert got[1].log2_p == pytest.approx(got[2].log2_p) and (got[2].tokens, got[2].unknown) == (4, 1)
     assert [(got[i].tokens, got[i].log2_p, got[i].perplexity) for i in (3, 4, 5)] == [(0, 0.0, None), (0, 0.0, None), (1, 0.0, None)]
     assert got[6].tokens == 3_000 and got[6].perplexity > 1
+
+
+def test_bonuses_of_grams_add_up_to_their_probability(spark):
+    model = backoff.backoff_model(frame(spark, corpus(random.Random(11), 100)), new_work_dir(spark, "backoff"))
+    keys = {1: backoff._gram(1, "context"), 2: backoff._gram(2, "context", "word"), 3: backoff._gram(3, "context", "word")}
+    rows = model.select("*", *[g.alias(f"g{n}") for n, g in keys.items()]).collect()
+    bonus = {(r.h, r.check): r.bonus for r in backoff.gram_bonuses(model).collect()}
+    alone = {r.word: math.log2(r.p) for r in rows if r.n == 1}
+    left = {r.context: math.log2(r.backoff) for r in rows if r.n == 2}
+    pairs = {(r.context, r.word): left[r.context] + alone[r.word] + bonus[r.g2] for r in rows if r.n == 2}
+    for r in rows:
+        if r.n == 2:
+            assert math.isclose(pairs[r.context, r.word], math.log2(r.p), abs_tol=1e-9)
+        if r.n == 3:
+            got = pairs[r.context.split(" ")[1], r.word] + bonus[r.g1] + bonus[r.g3]
+            assert math.isclose(got, math.log2(r.p), abs_tol=1e-9)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tristat.functions.text import whitespace_tokens
 from tristat.operators.interpolation import split_grams
+from tristat.operators.joins import broadcast_checked, may_match
 from tristat.workspace import materialize
 
 
@@ -33,66 +34,77 @@ def with_backoff(counts: DataFrame, shorter: DataFrame, context: str, on: list[s
 
 
 def backoff_model(records: DataFrame, work: str) -> DataFrame:
-    """``n, context, word, p, backoff`` for every seen word after two words, one word and none.
+    """``n, context, word, p, backoff, shorter`` for every seen word after two words, one word and none.
 
     A word without a row after a context has ``backoff`` times its probability
-    after the context less its first word.  ``backoff`` is null for ``n = 1``.
+    after the context less its first word, which ``shorter`` holds for words that
+    have a row.  Both are null for ``n = 1``.
     """
     three = materialize(split_grams(records).groupBy("context", "b", "w").agg(F.count("*").alias("c")), f"{work}/three")
     two = materialize(three.groupBy("b", "w").agg(F.count("*").alias("c")), f"{work}/two")
     one = two.groupBy("w").agg(F.count("*").alias("c"))
     total = F.broadcast(one.agg(F.sum("c").alias("s")))
     one = materialize(one.crossJoin(total).select("w", (F.col("c") / F.col("s")).alias("p")), f"{work}/one")
-    two = with_backoff(two, one.withColumnRenamed("p", "q"), "b", ["w"]).select("b", "w", "p", "backoff")
+    two = with_backoff(two, one.withColumnRenamed("p", "q"), "b", ["w"]).select("b", "w", "p", "backoff", "q")
     two = materialize(two, f"{work}/after-one")
     three = with_backoff(three, two.select("b", "w", F.col("p").alias("q")), "context", ["b", "w"])
 
-    def rows(df: DataFrame, n: int, context: Column, backoff: Column) -> DataFrame:
-        return df.select(F.lit(n).alias("n"), context.alias("context"), F.col("w").alias("word"), "p", backoff.alias("backoff"))
+    def rows(df: DataFrame, n: int, context: Column) -> DataFrame:
+        return df.select(F.lit(n).alias("n"), context.alias("context"), F.col("w").alias("word"), "p", "backoff", F.col("q").alias("shorter"))
 
     return (
-        rows(three, 3, F.col("context"), F.col("backoff"))
-        .unionByName(rows(two, 2, F.col("b"), F.col("backoff")))
-        .unionByName(rows(one, 1, F.lit(""), F.lit(None).cast("double")))
+        rows(three, 3, F.col("context"))
+        .unionByName(rows(two, 2, F.col("b")))
+        .unionByName(rows(one.withColumns({c: F.lit(None).cast("double") for c in ("backoff", "q")}), 1, F.lit("")))
     )
 
 
-def gram_scores(grams: DataFrame, model: DataFrame) -> DataFrame:
-    """``a, b, w, p`` of distinct grams; ``a`` and ``b`` are null where a line has no such word.  Unknown words have no ``p``."""
-    by_length = {n: model.where(F.col("n") == n) for n in (1, 2, 3)}
-    alone = by_length[1].select(F.col("word").alias("w"), F.col("p").alias("p1"))
-    seen = [
-        by_length[n].select(F.col("context").alias(c), F.col("word").alias("w"), F.col("p").alias(f"p{n}")) for n, c in ((2, "b"), (3, "ab"))
-    ]
-    backoffs = [
-        by_length[n].groupBy(F.col("context").alias(c)).agg(F.first("backoff").alias(f"backoff{n}")) for n, c in ((2, "b"), (3, "ab"))
-    ]
-    found = grams.withColumn("ab", F.when(F.col("a").isNotNull(), F.concat_ws(" ", "a", "b"))).join(alone, "w", "left")
-    for side, on in ((seen[0], ["b", "w"]), (backoffs[0], ["b"]), (seen[1], ["ab", "w"]), (backoffs[1], ["ab"])):
-        found = found.join(side, on, "left")
-    after_one = F.coalesce("p2", F.coalesce("backoff2", F.lit(1.0)) * F.col("p1"))
-    return found.select("a", "b", "w", F.coalesce("p3", F.coalesce("backoff3", F.lit(1.0)) * after_one).alias("p"))
+def _gram(length: int, *parts: str) -> Column:
+    """``h, check``: 96 bits that stand for a gram, so that its text need not be shuffled."""
+    return F.struct(F.xxhash64(F.lit(length), *parts).alias("h"), F.hash(*parts, F.lit(length)).alias("check"))
+
+
+def gram_bonuses(model: DataFrame) -> DataFrame:
+    """``h, check, bonus``: what each gram of the model adds to the log2 probability that shorter ones give a word.
+
+    A word's log2 probability is that of the word alone, plus the backoff of each
+    of its contexts, plus what is left to add if the word was seen there.
+    """
+    seen = F.log2("p") - F.log2("backoff") - F.log2("shorter")
+    contexts = model.where("n = 3").groupBy("context").agg(F.log2(F.first("backoff")).alias("bonus"))
+    words = model.where("n > 1").select(F.when(F.col("n") == 2, _gram(2, "context", "word")).otherwise(_gram(3, "context", "word")).alias("g"), seen.alias("bonus"))
+    return words.unionByName(contexts.select(_gram(1, "context").alias("g"), "bonus")).select("g.*", "bonus")
 
 
 def score_lines(lines: DataFrame, model: DataFrame, work: str, key: str = "line_no", text: str = "line") -> DataFrame:
     """``key, tokens, unknown, log2_p, perplexity`` of every line under a backoff model.
 
     Words are runs of anything but white space.  Those the model doesn't know
-    only serve as context.  Each distinct run of three words is scored once,
-    however many lines hold it.  A null line counts as empty.
+    only serve as context.  A null line counts as empty.  Only hashes of word
+    runs that the model may hold are shuffled, each once.
     """
     model = materialize(model, f"{work}/model")
     words = lines.select(key, whitespace_tokens(F.coalesce(text, F.lit(""))).alias("words"))
     before = F.transform("words", lambda w, i: F.struct(F.get("words", i - 2).alias("a"), F.get("words", i - 1).alias("b"), w.alias("w")))
-    grams = words.select(key, F.explode(before).alias("g")).groupBy(key, "g.a", "g.b", "g.w").agg(F.count("*").alias("times"))
-    grams = materialize(grams, f"{work}/grams")
-    scores = gram_scores(grams.select("a", "b", "w").distinct(), model)
-    same = F.lit(True)
-    for c in ("a", "b", "w"):
-        same = same & F.col(f"g.{c}").eqNullSafe(F.col(f"s.{c}"))
-    per_line = grams.alias("g").join(scores.alias("s"), same).groupBy(key).agg(
-        F.sum(F.when(F.col("p").isNull(), F.col("times")).otherwise(0)).alias("unknown"),
-        F.sum(F.col("times") * F.log2("p")).alias("log2_p"),
+    alone = model.where("n = 1").select(F.col("word").alias("w"), F.log2("p").alias("alone"))
+    after_one = model.where("n = 2").groupBy(F.col("context").alias("b")).agg(F.log2(F.first("backoff")).alias("left"))
+    tokens = words.select(key, F.explode(before).alias("g")).select(key, "g.*").join(broadcast_checked(alone), "w", "left")
+    by_word = tokens.join(broadcast_checked(after_one), "b", "left").groupBy(key).agg(
+        F.count_if(F.col("alone").isNull()).alias("unknown"), F.sum(F.col("alone") + F.coalesce("left", F.lit(0.0))).alias("log2_p")
+    )
+
+    bonuses = gram_bonuses(model)
+    context = tokens.where("alone is not null and b is not null").withColumn("ab", F.concat_ws(" ", "a", "b"))
+    pair = F.array(_gram(2, "b", "w"))
+    grams = context.select(key, F.when(F.col("a").isNull(), pair).otherwise(F.concat(pair, F.array(_gram(1, "ab"), _gram(3, "ab", "w")))).alias("grams"))
+    with may_match(bonuses, "h", 2 * model.count()) as held:
+        grams = grams.withColumn("held", held(F.col("grams.h")))
+        asked = grams.select(key, F.explode(F.filter("grams", lambda g: F.array_contains("held", g["h"]))).alias("g")).select(key, "g.*")
+        by_gram = asked.join(bonuses, ["h", "check"]).groupBy(key).agg(F.sum("bonus").alias("log2_p"))
+        by_gram = materialize(by_gram, f"{work}/by-gram")
+
+    per_line = by_word.unionByName(by_gram.withColumn("unknown", F.lit(0).cast("bigint"))).groupBy(key).agg(
+        F.sum("unknown").alias("unknown"), F.sum("log2_p").alias("log2_p")
     )
     known = F.col("tokens") - F.col("unknown")
     return (
