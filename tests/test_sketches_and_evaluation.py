@@ -57,3 +57,12 @@ def test_staged_model_equals_fused_model(spark):
     fused = over_tables.build_trigram_model(spark, data_dir("odd"))
     staged = over_tables.build_trigram_model_staged(spark, data_dir("odd"))
     assert fused.exceptAll(staged).count() == 0 and staged.exceptAll(fused).count() == 0
+
+
+def test_perplexity_by_language_saves_no_document_windows(spark, tmp_path, monkeypatch):
+    rows = [(i, "a b c d e f a b c", "en" if i % 2 else "de") for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(over_tables, "materialize", lambda df, path: pytest.fail(f"{path} was saved"))
+    got = over_tables.held_out_perplexity_by_language(spark, str(tmp_path)).collect()
+    assert {r.lang for r in got} == {"en", "de"}
+    assert all(r.scored == r.test_records > 0 for r in got)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tristat.functions.text import context_of, fold_of, hash_bucket, third_piece
 from tristat.operators.estimation import probability
-from tristat.operators.joins import BROADCAST_MAX_ROWS
+from tristat.operators.joins import BROADCAST_MAX_ROWS, may_match
+from tristat.workspace import materialize, new_work_dir
 
 
 def multi_seed_counts(records: DataFrame, seeds: list[int]) -> DataFrame:
@@ -130,16 +131,21 @@ def perplexity_by_group(test_records: DataFrame, model: DataFrame, group: str) -
     """Per ``group``: held-out records, those with a positive score, mean log2 score and perplexity.
 
     Test records are reduced to ``(group, ngram)`` counts before the join with
-    the model, so a frequent trigram is one row per group.
+    the model, so a frequent trigram is one row per group.  Of the model, only
+    trigrams that may be among them are shuffled.
     """
-    tests = test_records.groupBy(group, "ngram").agg(F.count("*").alias("n"))
-    j = tests.join(model.select("ngram", "probability"), "ngram", "left")
-    scored = F.col("probability") > 0
-    out = j.groupBy(group).agg(
-        F.sum("n").cast("bigint").alias("test_records"),
-        F.coalesce(F.sum(F.when(scored, F.col("n"))), F.lit(0)).cast("bigint").alias("scored"),
-        F.sum(F.when(scored, F.col("n") * F.log2("probability"))).alias("_sum_log"),
-    )
+    work = new_work_dir(test_records.sparkSession, "perplexity-by-group")
+    tests = materialize(test_records.groupBy(group, "ngram").agg(F.count("*").alias("n")), f"{work}/tests")
+    with may_match(tests.select(F.xxhash64("ngram").alias("h")), "h", tests.count()) as held:
+        asked = model.select("ngram", "probability").where(F.size(held(F.array(F.xxhash64("ngram")))) > 0)
+        j = tests.join(asked, "ngram", "left")
+        scored = F.col("probability") > 0
+        out = j.groupBy(group).agg(
+            F.sum("n").cast("bigint").alias("test_records"),
+            F.coalesce(F.sum(F.when(scored, F.col("n"))), F.lit(0)).cast("bigint").alias("scored"),
+            F.sum(F.when(scored, F.col("n") * F.log2("probability"))).alias("_sum_log"),
+        )
+        out = materialize(out, f"{work}/groups")
     mean = F.when(F.col("scored") > 0, F.col("_sum_log") / F.col("scored").cast("double"))
     return out.select(
         group, "test_records", "scored", mean.alias("mean_log2_p"), F.pow(F.lit(2.0), -mean).alias("perplexity")
