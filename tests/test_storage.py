@@ -10,6 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tristat.plans import model_jobs
 from tristat.operators import terms
 from tristat.sources import tsv
 
@@ -195,3 +196,11 @@ def test_scores_of_two_calls_merge_into_one_table(spark):
     two = merge_scores(spark.createDataFrame(old, schema), table)
     one = merge_scores(spark.createDataFrame(old + new, schema), table + "-once")
     assert sorted(map(tuple, two.collect())) == sorted(map(tuple, one.collect())) == [("a b c", 0.25, 2), ("a b d", 0.1, 1)]
+
+
+def test_each_saved_tag_stage_is_written_on_its_own(spark, tmp_path):
+    rows = [("s", i, f"a b {'cde'[i % 3]}\t2000\t1") for i in range(12)]
+    lines = spark.createDataFrame(rows, "shard string, record_id long, line string")
+    assert model_jobs.build_trigram_model_staged(lines, f"{tmp_path}/job").count() == 3
+    for name in ("NR", "TR"):
+        assert (tmp_path / "job/tags" / f"stage={name}" / "_SUCCESS").exists()

@@ -152,8 +152,8 @@ def build_trigram_model_staged(
     """The same model through separately saved ``NR`` and ``TR`` tag stages.
 
     Saves the counts, ``N``, a stage of ``NR0``/``NR1`` rows and a stage of
-    ``TR01``/``TR10`` rows as TSV (both written by one pass, into
-    ``tags/stage=NR`` and ``tags/stage=TR``); reads both back, unions them,
+    ``TR01``/``TR10`` rows as TSV (in ``tags/stage=NR`` and
+    ``tags/stage=TR``); reads both back, unions them,
     gathers the four values per trigram (failing on a missing one) and scores
     against the saved ``N``.
     """
@@ -164,13 +164,10 @@ def build_trigram_model_staged(
     write_total(spark.createDataFrame([(stage.n,)], "n bigint"), f"{out_dir}/N.txt")
     hint = F.broadcast if stage.broadcast else None
     tagged = tag_stats(wide_stats(stage.counts, stage.stats, hint=hint))
-    # One pass writes both saved stages: tags/stage=NR and tags/stage=TR.
-    (
-        tagged.select(F.substring("tag", 1, 2).alias("stage"), tsv_line("ngram", "value", "tag").alias("value"))
-        .write.mode("errorifexists")
-        .partitionBy("stage")
-        .text(f"{out_dir}/tags")
-    )
+    # One write for each stage: a single one into both folders would sort every task's rows by folder.
+    for name in ("NR", "TR"):
+        saved = tagged.where(F.col("tag").startswith(name)).select(tsv_line("ngram", "value", "tag").alias("value"))
+        saved.write.mode("errorifexists").text(f"{out_dir}/tags/stage={name}")
     nr = read_stage(spark, f"{out_dir}/tags/stage=NR", "tagged")
     tr = read_stage(spark, f"{out_dir}/tags/stage=TR", "tagged")
     both = union_stats(nr, tr)
