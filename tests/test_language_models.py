@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tristat.operators import backoff, interpolation, phrases
-from tristat.workspace import new_work_dir
+from tristat.workspace import materialize, materialize_measured, new_work_dir
 
 
 def corpus(rng: random.Random, n: int, words: int = 12) -> list[tuple[str, str, str]]:
@@ -150,3 +151,29 @@ def test_bonuses_of_grams_add_up_to_their_probability(spark):
         if r.n == 3:
             got = pairs[r.context.split(" ")[1], r.word] + bonus[r.g1] + bonus[r.g3]
             assert math.isclose(got, math.log2(r.p), abs_tol=1e-9)
+
+
+def test_bonuses_come_from_one_scan_of_the_model(spark):
+    work = new_work_dir(spark, "backoff")
+    model = materialize(backoff.backoff_model(frame(spark, corpus(random.Random(12), 100)), work), f"{work}/model")
+    leads = model.where("n > 1").groupBy("n", "context").agg({"leads": "count_if"})
+    assert {r[2] for r in leads.collect()} == {1}
+    plan = backoff.gram_bonuses(model)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_lines_without_number_or_with_the_same_one_are_all_kept(spark):
+    model = backoff.backoff_model(frame(spark, corpus(random.Random(9), 100)), new_work_dir(spark, "backoff"))
+    lines = [(1, "w0 w1 w0"), (2, "w0 w1 w0"), (2, "w0 w1 w0"), (None, "w0 w1"), (None, None)]
+    rows = backoff.score_lines(spark.createDataFrame(lines, "line_no long, line string"), model, new_work_dir(spark, "lines")).collect()
+    got = sorted((r.line_no or 0, r.tokens, r.log2_p) for r in rows)
+    once = next(p for n, _, p in got if n == 1)
+    assert got == [(0, 0, 0.0), (0, 2, 0.0), (1, 3, once), *[(2, 3, pytest.approx(2 * once))] * 2]
+
+
+def test_measures_are_those_of_the_rows_written(spark):
+    rows = spark.range(10).groupBy((F.col("id") % 3).alias("k")).agg(F.count("*").alias("c"))
+    saved, seen = materialize_measured(rows, f"{new_work_dir(spark, 'measured')}/rows", n=F.count("*"), most=F.max("c"))
+    assert (saved.count(), seen) == (3, {"n": 3, "most": 4})
+    _, seen = materialize_measured(rows.where("c > 9"), f"{new_work_dir(spark, 'measured')}/rows", n=F.count("*"), most=F.max("c"))
+    assert seen == {"n": 0, "most": None}
