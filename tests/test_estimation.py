@@ -151,6 +151,17 @@ def test_model_job_over_document_windows(spark):
     assert len(glob.glob(os.path.join(out, "model", "part-*"))) == 1
 
 
+def test_model_job_keeps_odd_keys_whole(spark, tmp_path):
+    from tristat.plans import model_jobs
+
+    # Made-up records: one delivered twice, one without a line, and one whose key holds a line break.
+    lines = [(1, "s", "a b c\t1999"), (1, "s", "a b c\t1999"), (2, "s", None), (3, "s", "a b\nx c\t1999"), (4, "s", "a b")]
+    model = model_jobs.build_trigram_model(spark.createDataFrame(lines, "record_id bigint, shard string, line string"), f"{tmp_path}/model")
+    assert [(r.position, r.context, r.w3) for r in model.orderBy("position").collect()] == [(1, "a b", "c"), (2, "a b\nx", "c")]
+    nothing = spark.createDataFrame([], "record_id bigint, shard string, line string")
+    assert model_jobs.build_trigram_model(nothing, f"{tmp_path}/nothing").count() == 0
+
+
 def test_running_total_across_sort_partitions(spark):
     import tempfile
 

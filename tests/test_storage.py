@@ -80,6 +80,21 @@ def test_sorted_model_files_in_name_order(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
+def test_lines_of_one_model_file_are_numbered_without_reading_it(spark):
+    # Made-up keys: two equal rows, and one that ends in a carriage return.
+    rows = [("a b d", 0.5), ("a b c", 0.25), ("a b c", 0.25), ("a b e\r", 1e-7)]
+    for given in (rows, []):
+        out, work = os.path.join(_tmp(), "model"), os.path.join(_tmp(), "lines")
+        model = spark.createDataFrame(given, "ngram string, probability double")
+        read = tsv.write_sorted_model(model, [F.col("ngram")], out, True, work)
+        plan = read._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1 and "Window" not in plan and "Join" not in plan
+        expected = ["a b c\t0.25", "a b c\t0.25", "a b d\t0.5", "a b e\r\t1.0E-7"] if given else []
+        assert [tuple(r) for r in read.orderBy("position").collect()] == list(enumerate(expected, 1))
+        again = tsv.lines_in_order(spark, out, os.path.join(_tmp(), "lines")).orderBy("position").collect()
+        assert [tuple(r) for r in again] == list(enumerate(expected, 1))
+
+
 def test_part_files_come_from_one_global_sort(spark):
     """Blocks of a file that several tasks read keep their order, too."""
     rows = [(f"a b w{i:05d}", i / 7) for i in range(5_000)]

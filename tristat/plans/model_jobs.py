@@ -10,7 +10,7 @@ Plan of ``build_trigram_model``, with exchanges by record, by trigram and by sor
 3. broadcast-join the class table twice onto the counts, score, check that
    every trigram has its four statistics;
 4. range-partition and sort by (context, probability desc, w3) and write the
-   model's lines, which are then numbered as they stand in its files.
+   model's lines, which are numbered as they stand in its files.
 """
 
 from __future__ import annotations
@@ -34,7 +34,6 @@ from tristat.operators.ordering import lookup_order, number_rows, sort_keys
 from tristat.functions.text import context_of, is_trigram, third_piece
 from tristat.operators.records import accepted_records, assign_folds
 from tristat.sources.tsv import (
-    lines_in_order,
     parse_stage_line,
     read_stage,
     read_total,
@@ -92,8 +91,7 @@ def positioned_model(model: DataFrame, work: str) -> DataFrame:
 def write_model(model: DataFrame, out_dir: str, single_file: bool = True) -> DataFrame:
     """Export scored trigrams as TSV in lookup order to ``out_dir/model``; return ``position, line`` of its lines."""
     keyed = sort_keys(model.select("ngram", "probability"))
-    write_sorted_model(keyed, lookup_order(), f"{out_dir}/model", single_file)
-    return lines_in_order(model.sparkSession, f"{out_dir}/model", f"{out_dir}/work/lines.parquet")
+    return write_sorted_model(keyed, lookup_order(), f"{out_dir}/model", single_file, f"{out_dir}/work/lines.parquet")
 
 
 def exported_model(lines: DataFrame) -> DataFrame:
