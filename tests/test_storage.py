@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tristat.plans import model_jobs
-from tristat.operators import terms
+from tristat.operators import estimation, terms
 from tristat.sources import tsv
 
 
@@ -49,6 +49,17 @@ def test_extra_field_is_ignored(spark):
     assert [tuple(r) for r in tsv.read_stage(spark, path, "counts").collect()] == [("a b c", 1, 2)]
 
 
+def test_stage_lines_are_split_once(spark):
+    path = os.path.join(_tmp(), "tags")
+    rows = [("a b c", 3, "NR0"), ("a b c", 4, "TR0"), ("a b c", 5, "other"), ("", 6, "NR1")]
+    tsv.write_tsv(spark.createDataFrame(rows, "ngram string, value bigint, tag string"), path)
+    read = tsv.read_stage(spark, path, "tagged")
+    assert sorted(tuple(r) for r in read.collect()) == sorted(rows)
+    wide = estimation.assemble_stats(estimation.union_stats(read, read))
+    assert wide._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
+    assert sorted(tuple(r) for r in wide.collect()) == [("", None, 6, None, None), ("a b c", 3, None, 4, None)]
+
+
 def test_total_is_bare_digits(spark):
     path = os.path.join(_tmp(), "N.txt")
     tsv.write_total(spark.createDataFrame([(20,)], "n bigint"), path)

build_trigram_model_staged: split each saved tag line once

Symptom: Reading the saved tag stages back took over half of the job's time.
Evidence: Spark moved the filters on tags below the parsing and split each of the 8.6 M lines again for every condition; that stage took 55 of about 105 task seconds.
Fix: A line's fields are split off once, in a step that filters can't be moved below. Lines with missing or unreadable fields still fail the job.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1270 -> 1072 s, shuffle 3.36 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 5.71 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5369 -> 3828 s, shuffle 18.74 -> 18.74 GB, spill 0.00 -> 0.00 GB, read 33.94 -> 30.39 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1435 -> 939 s, shuffle 3.36 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 5.71 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -49,7 +49,11 @@ def read_stage_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_stage_line(line: Column | str, kind: str) -> list[Column]:
     """Typed fields of one stage line; unreadable fields come out null."""
-    parts = F.split(F.col(line) if isinstance(line, str) else line, "\t")
+    return stage_fields(F.split(F.col(line) if isinstance(line, str) else line, "\t"), kind)
+
+
+def stage_fields(parts: Column, kind: str) -> list[Column]:
+    """Typed fields of a stage line that is split into ``parts``; unreadable fields come out null."""
     out = []
     for i, (name, typ) in enumerate(STAGE_FIELDS[kind]):
         raw = F.get(parts, i)
@@ -67,8 +71,9 @@ def read_stage(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
     Extra fields after the declared ones are ignored.
     """
-    fields = parse_stage_line("line", kind)
-    df = read_stage_lines(spark, path).select(*fields)
+    # Exploding keeps the split apart from later filters; Spark would move those below it and split a line anew for each.
+    lines = read_stage_lines(spark, path).select(F.explode(F.array(F.split("line", "\t"))).alias("parts"))
+    df = lines.select(*stage_fields(F.col("parts"), kind))
     ok = F.lit(True)
     for name, _ in STAGE_FIELDS[kind]:
         ok = ok & F.col(name).isNotNull()
